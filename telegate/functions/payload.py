@@ -70,12 +70,11 @@ def field(obj: Column | str, key: str) -> Column:
     return F.try_variant_get(_col(obj), json_path(key), "variant")
 
 
-def json_kind(v: Column) -> Column:
-    """JSON type of a VARIANT value: string, number, boolean, null, array or object."""
-    schema = F.schema_of_variant(v)
+def kind_of_schema(schema: Column) -> Column:
+    """JSON type named by a ``schema_of_variant`` text; null for an absent value."""
     return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(F.is_variant_null(v), F.lit("null"))
+        F.when(schema.isNull(), F.lit(None).cast("string"))
+        .when(schema == "VOID", F.lit("null"))
         .when(schema == "STRING", F.lit("string"))
         .when(schema == "BOOLEAN", F.lit("boolean"))
         .when(schema.startswith("OBJECT"), F.lit("object"))
@@ -84,22 +83,31 @@ def json_kind(v: Column) -> Column:
     )
 
 
+def json_kind(v: Column) -> Column:
+    """JSON type of a VARIANT value: string, number, boolean, null, array or object."""
+    return kind_of_schema(F.schema_of_variant(v))
+
+
 def variant_text(v: Column) -> Column:
     """The scalar as text: a string's characters, a number's digits."""
     return F.try_variant_get(v, "$", "string")
 
 
-def value_or_default(v: Column, default: str = "UNKNOWN") -> Column:
+def value_or_default(
+    v: Column, default: str = "UNKNOWN", kind: Column | None = None, text: Column | None = None
+) -> Column:
     """Lookup with a default for an absent key; JSON null stays null.
 
     A JSON string gives its characters unchanged; any other value gives its JSON
-    text, so the number 7 gives ``'7'``.
+    text, so the number 7 gives ``'7'``. ``kind`` and ``text`` may be passed when
+    already computed.
     """
-    kind = json_kind(v)
+    kind = json_kind(v) if kind is None else kind
+    text = variant_text(v) if text is None else text
     return (
         F.when(v.isNull(), F.lit(default))
         .when(kind == "null", F.lit(None).cast("string"))
-        .when(kind == "string", variant_text(v))
+        .when(kind == "string", text)
         .otherwise(F.to_json(v))
     )
 
@@ -129,14 +137,16 @@ def text_to_double(s: Column) -> Column:
     )
 
 
-def lax_double(v: Column) -> Column:
+def lax_double(v: Column, kind: Column | None = None, text: Column | None = None) -> Column:
     """A VARIANT value coerced to double under lax rules, null when not numeric.
 
     JSON numbers as doubles, true as 1.0 and false as 0.0, numeric text as the
     number it spells. JSON null, arrays, objects and other text give null.
+    ``kind`` and ``text`` may be passed when already computed.
     """
-    kind = json_kind(v)
+    kind = json_kind(v) if kind is None else kind
+    text = variant_text(v) if text is None else text
     return (
         F.when(kind.isin("number", "boolean"), F.try_variant_get(v, "$", "double"))
-        .when(kind == "string", text_to_double(variant_text(v)))
+        .when(kind == "string", text_to_double(text))
     )

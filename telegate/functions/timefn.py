@@ -31,9 +31,9 @@ MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def iso_text_to_timestamp(s: Column) -> Column:
-    """ISO-8601 text to a UTC instant; null unless the text has the accepted shape
-    and names a real date and time. Text without a zone is read as UTC."""
+def iso_text_normalized(s: Column) -> Column:
+    """ISO-8601 text of the accepted shape rewritten to a complete form with seconds
+    and an explicit zone (none means UTC), ready for a cast; null for any other text."""
     dated = F.when(s.rlike(DATE_ONLY_TEXT), F.concat(s, F.lit("T00:00:00"))).otherwise(s)
     with_seconds = F.regexp_replace(
         dated, r"^([0-9-]{10}[T ][0-9]{2}:[0-9]{2})(?=Z|[+-]|$)", "$1:00"
@@ -41,18 +41,29 @@ def iso_text_to_timestamp(s: Column) -> Column:
     zoned = F.when(with_seconds.rlike(ZONE_SUFFIX), with_seconds).otherwise(
         F.concat(with_seconds, F.lit("Z"))
     )
-    return F.when(s.rlike(ISO_TIMESTAMP_TEXT), zoned.try_cast("timestamp"))
+    return F.when(s.rlike(ISO_TIMESTAMP_TEXT), zoned)
 
 
-def epoch_text_to_timestamp(s: Column) -> Column:
+def iso_text_to_timestamp(s: Column) -> Column:
+    """ISO-8601 text to a UTC instant; null unless the text has the accepted shape
+    and names a real date and time. Text without a zone is read as UTC."""
+    return iso_text_normalized(s).try_cast("timestamp")
+
+
+def epoch_text_to_micros(s: Column) -> Column:
     """A decimal number as epoch seconds, or milliseconds above 2e10 in absolute
-    value, kept to microseconds by truncation toward the past."""
+    value, in microseconds truncated toward the past; null outside years 1-9999."""
     dec = s.try_cast("decimal(30,9)")
     scaled = F.when(F.abs(dec) > F.lit(EPOCH_MILLIS_ABOVE), dec * F.lit(1000)).otherwise(
         dec * F.lit(1_000_000)
     )
     micros = F.floor(scaled).try_cast("bigint")
-    return F.when(micros.between(MIN_MICROS, MAX_MICROS), F.timestamp_micros(micros))
+    return F.when(micros.between(MIN_MICROS, MAX_MICROS), micros)
+
+
+def epoch_text_to_timestamp(s: Column) -> Column:
+    """A decimal number as epoch seconds (milliseconds above 2e10) as an instant."""
+    return F.timestamp_micros(epoch_text_to_micros(s))
 
 
 def in_supported_years(ts: Column) -> Column:
@@ -75,6 +86,23 @@ def lax_timestamp(v: Column) -> Column:
     return F.when(in_supported_years(ts), ts)
 
 
+def timestamp_parts(kind: Column, text: Column) -> tuple[Column, Column]:
+    """The two ways a payload time can be read, for staged evaluation: epoch
+    microseconds of a number or numeric text, and normalised ISO text."""
+    numeric = (kind == "number") | ((kind == "string") & text.rlike(DECIMAL_TEXT))
+    micros = F.when(numeric, epoch_text_to_micros(text))
+    iso = F.when((kind == "string") & ~numeric, iso_text_normalized(text))
+    return micros, iso
+
+
+def timestamp_from_parts(micros: Column, iso: Column) -> Column:
+    """Combine ``timestamp_parts`` into the instant; null when neither reads."""
+    from_iso = iso.try_cast("timestamp")
+    return F.coalesce(
+        F.timestamp_micros(micros), F.when(in_supported_years(from_iso), from_iso)
+    )
+
+
 def _floor_micros(ts: Column, unit: int) -> Column:
     micros = F.unix_micros(ts)
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(unit)))

@@ -12,13 +12,20 @@ entry.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from dataclasses import field as dataclass_field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telegate.functions.payload import lax_double, string_value
-from telegate.functions.timefn import lax_timestamp
+from telegate.functions.payload import (
+    field,
+    kind_of_schema,
+    lax_double,
+    string_value,
+    variant_text,
+)
+from telegate.functions.timefn import lax_timestamp, timestamp_from_parts, timestamp_parts
 
 
 @dataclass(frozen=True)
@@ -78,7 +85,7 @@ class FieldSpec:
     name: str
     output: str
     kind: str
-    rules: tuple[Rule, ...] = field(default_factory=tuple)
+    rules: tuple[Rule, ...] = dataclass_field(default_factory=tuple)
 
 
 @dataclass(frozen=True)
@@ -155,6 +162,41 @@ def check_table_field(spec: FieldSpec, column: Column) -> FieldCheck:
     return check_field(spec, column.isNotNull(), column, F.lit(True))
 
 
+def staged_payload_checks(
+    contract: Contract, payload: str = "payload"
+) -> tuple[list[dict[str, Column]], list[FieldCheck]]:
+    """The contract's checks on a JSON object, split into stages.
+
+    Each stage is a set of named columns computed from the previous stages only,
+    to be added with one ``select`` each. Every VARIANT lookup, type test and
+    coercion is then evaluated once per row and field, and the final checks refer
+    to plain columns. The stages are: the field's VARIANT (``_r<i>``); its type
+    name and text (``_t<i>``, ``_s<i>``); its JSON kind (``_k<i>``); the read parts of
+    a time (``_tm<i>``, ``_ti<i>``); the coerced value (``_x<i>``).
+    """
+    stages: list[dict[str, Column]] = [{}, {}, {}, {}, {}]
+    checks = []
+    for i, spec in enumerate(contract.fields):
+        r, t, s, k, x = (F.col(f"_{p}{i}") for p in "rtskx")
+        stages[0][f"_r{i}"] = field(F.col(payload), spec.name)
+        stages[1][f"_t{i}"] = F.schema_of_variant(r)
+        stages[1][f"_s{i}"] = variant_text(r)
+        stages[2][f"_k{i}"] = kind_of_schema(t)
+        if spec.kind == "timestamp":
+            micros, iso = timestamp_parts(k, s)
+            stages[3][f"_tm{i}"] = micros
+            stages[3][f"_ti{i}"] = iso
+            stages[4][f"_x{i}"] = timestamp_from_parts(F.col(f"_tm{i}"), F.col(f"_ti{i}"))
+        elif spec.kind == "double":
+            stages[3][f"_x{i}"] = lax_double(r, k, s)
+        elif spec.kind == "string":
+            stages[3][f"_x{i}"] = F.when(k == "string", s)
+        else:
+            raise ValueError(f"unknown field kind {spec.kind}")
+        checks.append(check_field(spec, r.isNotNull(), x, x.isNotNull()))
+    return [stage for stage in stages if stage], checks
+
+
 def errors_of(checks: Sequence[FieldCheck]) -> tuple[Column, Column]:
     """The error codes and readable reason of a row, fields in contract order."""
     codes = F.array_compact(F.array(*[c.error_code for c in checks]))

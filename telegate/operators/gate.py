@@ -6,11 +6,13 @@ caller adds later:
 
 * the parsed object is produced by a generator (``explode`` of a one-element
   array), so the optimizer cannot copy the parse into several expressions;
-* the validation result is produced by a second generator (``inline``), so a
-  filter such as ``is_valid`` runs on the result instead of being pushed below it
-  and evaluated twice.
+* the checks are evaluated in stages of plain projections (see
+  ``staged_payload_checks``): each VARIANT lookup, type test and coercion is a
+  column computed once per row, and later stages refer to it by name. A filter
+  such as ``is_valid`` that the optimizer pushes below the last projection only
+  reads those columns.
 
-Both generators stay inside whole-stage codegen, and every step is narrow: the
+All of it stays inside whole-stage codegen, and every step is narrow: the
 gate itself never shuffles.
 
 Copies of one message (rows equal in ``seq``) are validated alike, so routing may
@@ -30,7 +32,7 @@ from telegate.functions.payload import (
     repaired_text,
     value_or_default,
 )
-from telegate.operators.contract import TELEMETRY, Contract, check_payload_field, errors_of
+from telegate.operators.contract import TELEMETRY, Contract, staged_payload_checks
 
 MALFORMED = "payload:malformed_payload"
 MALFORMED_MESSAGE = "payload:malformed_payload (body is not one UTF-8 JSON object)"
@@ -58,15 +60,6 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def _tag_struct(payload: Column, contract: Contract) -> tuple[Column, list]:
-    checks = [check_payload_field(spec, field(payload, spec.name)) for spec in contract.fields]
-    codes, reason = errors_of(checks)
-    parsed = payload.isNotNull()
-    error_codes = F.when(parsed, codes).otherwise(F.array(F.lit(MALFORMED)))
-    error_reason = F.when(parsed, reason).otherwise(F.lit(MALFORMED_MESSAGE))
-    return error_codes, error_reason, checks
-
-
 def tag_messages(messages: DataFrame, contract: Contract = TELEMETRY) -> DataFrame:
     """Validate every message and tag it with all of its errors and coerced values.
 
@@ -77,22 +70,48 @@ def tag_messages(messages: DataFrame, contract: Contract = TELEMETRY) -> DataFra
     ``dead_letter_device_id`` (the device as a dead-letter row records it).
     Copies are not removed here.
     """
-    parsed = parse_messages(messages)
-    payload = F.col("payload")
-    error_codes, error_reason, checks = _tag_struct(payload, contract)
-    device_field = field(payload, "device_id")
-    tags = F.struct(
-        payload.isNotNull().alias("parse_ok"),
-        (F.size(error_codes) == 0).alias("is_valid"),
-        error_codes.alias("error_codes"),
-        error_reason.alias("error_reason"),
-        *[F.when(payload.isNotNull(), c.clean_value).alias(c.spec.output) for c in checks],
-        F.when(payload.isNull(), F.lit(UNKNOWN_DEVICE))
-        .otherwise(value_or_default(device_field, UNKNOWN_DEVICE))
-        .alias("dead_letter_device_id"),
+    envelope = list(messages.columns)
+    df = parse_messages(messages)
+    stages, checks = staged_payload_checks(contract, "payload")
+    for stage in stages:
+        df = df.select("*", *[c.alias(name) for name, c in stage.items()])
+    parsed = F.col("payload").isNotNull()
+    df = df.select(
+        "*",
+        *[c.error_code.alias(f"_e{i}") for i, c in enumerate(checks)],
+        *[c.error_message.alias(f"_m{i}") for i, c in enumerate(checks)],
+    )
+    codes = F.array_compact(F.array(*[F.col(f"_e{i}") for i in range(len(checks))]))
+    reason = F.array_join(F.array_compact(F.array(*[F.col(f"_m{i}") for i in range(len(checks))])), "; ")
+    all_ok = F.lit(True)
+    for i in range(len(checks)):
+        all_ok = all_ok & F.col(f"_e{i}").isNull()
+    device = _device_index(contract)
+    if device is None:
+        dead_device = F.when(parsed, value_or_default(field(F.col("payload"), "device_id")))
+    else:
+        dead_device = value_or_default(
+            F.col(f"_r{device}"), UNKNOWN_DEVICE, F.col(f"_k{device}"), F.col(f"_s{device}")
+        )
+    return df.select(
+        *envelope,
+        parsed.alias("parse_ok"),
+        (parsed & all_ok).alias("is_valid"),
+        F.when(parsed, codes).otherwise(F.array(F.lit(MALFORMED))).alias("error_codes"),
+        F.when(parsed, reason).otherwise(F.lit(MALFORMED_MESSAGE)).alias("error_reason"),
+        *[
+            F.when(parsed & F.col(f"_e{i}").isNull(), F.col(f"_x{i}")).alias(c.spec.output)
+            for i, c in enumerate(checks)
+        ],
+        F.when(parsed, dead_device).otherwise(F.lit(UNKNOWN_DEVICE)).alias("dead_letter_device_id"),
     )
-    envelope = [c for c in messages.columns]
-    return parsed.select(*envelope, F.inline(F.array(tags)))
+
+
+def _device_index(contract: Contract) -> int | None:
+    for i, spec in enumerate(contract.fields):
+        if spec.name == "device_id":
+            return i
+    return None
 
 
 def distinct_by_seq(df: DataFrame) -> DataFrame:

@@ -75,9 +75,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed raw topic, projected to the gate's envelope."""
-    return read_table(spark, tables_dir, "telemetry_messages").select(
+    envelope = read_table(spark, tables_dir, "telemetry_messages").select(
         *ENVELOPE_SCHEMA.fieldNames()
     )
+    return spread_small_input(spark, envelope, "seq")
+
+
+def spread_small_input(spark: SparkSession, df: DataFrame, key: str) -> DataFrame:
+    """Spread an input that scans as fewer partitions than the cluster has cores.
+
+    Parsing is CPU-bound, so a table stored as one large row group would be
+    parsed by one task. Such an input is hash-partitioned on ``key`` across the
+    default parallelism; since copies of a message share ``seq``, later removal of
+    copies reuses this partitioning instead of shuffling again. A large input
+    scans as many partitions and is left as it is: its parse is already spread
+    and only compact validated rows are shuffled later.
+    """
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
 
 
 def read_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
