@@ -62,10 +62,11 @@ def batch_state_function(max_size: int, timeout_us: int):
         device = key[0]
         out = []
         if state.hasTimedOut:
+            # Close the open batch; keep the device's batch count and last row.
             index, first, last, n, last_t = state.get
             if n > 0:
                 out.append(_out(device, index, first, last, n, "timeout"))
-            state.remove()
+            state.update((index, None, last, 0, last_t))
             yield pd.DataFrame(out, columns=OUTPUT_SCHEMA.fieldNames())
             return
         rows = pd.concat(list(frames), ignore_index=True)
@@ -89,7 +90,8 @@ def batch_state_function(max_size: int, timeout_us: int):
         if n > 0:
             out.append(_out(device, index, first, last, n, OPEN))
         state.update((index, first, last, n, last_t))
-        state.setTimeoutTimestamp(int((last_t + timeout_us) // 1000))
+        if n > 0:
+            state.setTimeoutTimestamp(int((last_t + timeout_us) // 1000))
         yield pd.DataFrame(out, columns=OUTPUT_SCHEMA.fieldNames())
 
     return step
