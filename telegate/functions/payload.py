@@ -45,12 +45,17 @@ def repaired_text(value: Column | str) -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
-def parse_json_object(text: Column | str) -> Column:
-    """The body as a VARIANT when it is exactly one JSON object, else null."""
+def parse_wrapped(text: Column | str) -> Column:
+    """The body parsed as the one element of a JSON array (see the module notes)."""
+    return F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
+
+
+def object_of_wrapped(wrapped: Column, text: Column | str) -> Column:
+    """The body as a VARIANT object from ``parse_wrapped``, null unless the whole
+    text is exactly one JSON object."""
     t = _col(text)
-    as_array = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
-    first = F.try_variant_get(as_array, "$[0]", "variant")
-    single = F.try_variant_get(as_array, "$[1]", "variant").isNull()
+    first = F.try_variant_get(wrapped, "$[0]", "variant")
+    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
     starts_object = t.rlike(OBJECT_START)
     tail_ok = F.when(
         F.instr(t, "]") > 0,
@@ -59,6 +64,14 @@ def parse_json_object(text: Column | str) -> Column:
     return F.when(first.isNotNull() & single & starts_object & tail_ok, first)
 
 
+def parse_json_object(text: Column | str) -> Column:
+    """The body as a VARIANT when it is exactly one JSON object, else null.
+
+    One expression for ad-hoc use; ``telegate.operators.gate.parse_messages``
+    evaluates the same steps so that the parse runs once per row."""
+    return object_of_wrapped(parse_wrapped(text), text)
+
+
 def json_path(key: str) -> str:
     """A VARIANT path selecting one top-level key, exactly as written."""
     escaped = key.replace("\\", "\\\\").replace("'", "\\'")

@@ -4,13 +4,15 @@
 work to one JSON parse per message and keeps the validation out of any filter a
 caller adds later:
 
-* the parsed object is produced by a generator (``explode`` of a one-element
-  array), so the optimizer cannot copy the parse into several expressions;
+* the decoded text, the parse and the parsed object are each produced by a
+  generator (``explode`` of a one-element array), so the optimizer cannot copy
+  the parse into several expressions;
 * the checks are evaluated in stages of plain projections (see
   ``staged_payload_checks``): each VARIANT lookup, type test and coercion is a
-  column computed once per row, and later stages refer to it by name. A filter
-  such as ``is_valid`` that the optimizer pushes below the last projection only
-  reads those columns.
+  column computed once per row, and later stages refer to it by name;
+* the tags come out of a last generator (``inline``), so a filter such as
+  ``is_valid`` runs on the result instead of being pushed below it and
+  re-evaluating the checks.
 
 All of it stays inside whole-stage codegen, and every step is narrow: the
 gate itself never shuffles.
@@ -28,7 +30,8 @@ from pyspark.sql import functions as F
 from telegate.functions.payload import (
     body_text,
     field,
-    parse_json_object,
+    object_of_wrapped,
+    parse_wrapped,
     repaired_text,
     value_or_default,
 )
@@ -52,11 +55,20 @@ TAG_COLUMNS = (
 )
 
 
+def _one(c: Column) -> Column:
+    """``c`` as the single output of a generator: evaluated once per row, and a
+    barrier the optimizer does not copy expressions or filters across."""
+    return F.explode(F.array(c))
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Envelope plus ``payload``: the body as a VARIANT object, null when the body
     is not one readable JSON object."""
-    return messages.select(
-        "*", F.explode(F.array(parse_json_object(body_text("value")))).alias("payload")
+    text = messages.select("*", body_text("value").alias("_text"))
+    wrapped = text.select("*", _one(parse_wrapped(F.col("_text"))).alias("_wrapped"))
+    return wrapped.select(
+        *messages.columns,
+        _one(object_of_wrapped(F.col("_wrapped"), F.col("_text"))).alias("payload"),
     )
 
 
@@ -93,8 +105,7 @@ def tag_messages(messages: DataFrame, contract: Contract = TELEMETRY) -> DataFra
         dead_device = value_or_default(
             F.col(f"_r{device}"), UNKNOWN_DEVICE, F.col(f"_k{device}"), F.col(f"_s{device}")
         )
-    return df.select(
-        *envelope,
+    tags = F.struct(
         parsed.alias("parse_ok"),
         (parsed & all_ok).alias("is_valid"),
         F.when(parsed, codes).otherwise(F.array(F.lit(MALFORMED))).alias("error_codes"),
@@ -105,6 +116,7 @@ def tag_messages(messages: DataFrame, contract: Contract = TELEMETRY) -> DataFra
         ],
         F.when(parsed, dead_device).otherwise(F.lit(UNKNOWN_DEVICE)).alias("dead_letter_device_id"),
     )
+    return df.select(*envelope, F.inline(F.array(tags)))
 
 
 def _device_index(contract: Contract) -> int | None:
