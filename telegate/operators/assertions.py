@@ -35,9 +35,14 @@ def accepted_values(df: DataFrame, column: str, values: Sequence) -> DataFrame:
 
 
 def outside_range(column: str, lo: float, hi: float) -> Column:
-    """True below ``lo`` or above ``hi``; NaN counts as above; null is not outside."""
+    """True below ``lo`` or above ``hi``; NaN is outside; null is not.
+
+    The explicit ``isnan`` keeps this predicate out of Parquet row-group
+    skipping: writers may leave NaN out of a column chunk's min/max statistics,
+    and a pushed-down ``> hi`` would then skip a row group whose only violation
+    is a NaN."""
     c = F.col(column)
-    return (c < F.lit(float(lo))) | (c > F.lit(float(hi)))
+    return (c < F.lit(float(lo))) | (c > F.lit(float(hi))) | F.isnan(c)
 
 
 def in_range(df: DataFrame, column: str, lo: float, hi: float, select: Sequence[str]) -> DataFrame:

@@ -14,9 +14,12 @@ every row of a chatty device into one task, so the scan is split in two levels:
    busiest device yields one small row per chunk;
 3. each row combines its in-chunk result with the carried-in summary.
 
-Rows are shuffled once, on ``(key, chunk)``; only summaries are shuffled by key,
-and they are joined back on ``(key, chunk)`` (adaptive execution broadcasts them
-when they turn out small).
+Rows are shuffled on ``(key, chunk)``; only summaries are shuffled by key, and
+they are joined back on ``(key, chunk)`` (adaptive execution broadcasts them when
+they turn out small). Each level reads the rows the previous level wrote with a
+reliable ``checkpoint()`` to the cluster's checkpoint folder, so the summaries
+and the rows of a level are computed from one materialised input instead of
+re-running everything upstream (parsing and validation included) per branch.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from telegate import session
+
 BATCH_COLUMNS = ["device_id", "batch_index", "first_seq", "last_seq", "n_rows", "flushed_by"]
 
 
@@ -38,10 +43,12 @@ def assign_batches(
 ) -> DataFrame:
     """Every row of ``df`` with ``batch_index`` (1-based per key, in order),
     and ``batch_pos`` (0-based position within its batch)."""
+    session.checkpoint_root(df.sparkSession)
     timeout_us = int(timeout_seconds * 1_000_000)
     chunk_us = int(chunk_seconds * 1_000_000)
     t_us = F.unix_micros(F.col(time))
     rows = df.withColumn("_t", t_us).withColumn("_chunk", F.floor(F.col("_t") / F.lit(chunk_us)))
+    rows = rows.checkpoint()
     in_chunk = Window.partitionBy(key, "_chunk").orderBy("_t", order)
     running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -66,6 +73,7 @@ def assign_batches(
     rows = rows.withColumn("_idx", F.col("_idx_offset") + F.col("_rn")).withColumn(
         "_new_run", prev_t.isNull() | ((F.col("_t") - prev_t) >= F.lit(timeout_us))
     )
+    rows = rows.drop("_rn", "_prev_t_local", "_idx_offset", "_prev_chunk_t").checkpoint()
 
     # Level 2: index of the run each row belongs to (its first row's index).
     start_idx = F.when(F.col("_new_run"), F.col("_idx"))
@@ -80,6 +88,7 @@ def assign_batches(
     rows = rows.withColumn("_pos_in_run", F.col("_idx") - F.col("_run_start")).withColumn(
         "_batch_start", (F.pmod(F.col("_pos_in_run"), F.lit(max_size)) == 0).cast("long")
     )
+    rows = rows.drop("_run_start_local", "_run_start_carry", "_run_start", "_new_run").checkpoint()
 
     # Level 3: batch number = batch starts so far for the key.
     rows = rows.withColumn("_starts_local", F.sum("_batch_start").over(running))

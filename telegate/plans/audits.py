@@ -68,13 +68,17 @@ def assert_temperature_in_range(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 ASSERTION_REPORT_SQL = f"""
-SELECT 'device_id_not_null' AS assertion, COUNT(*) AS failures FROM ({ASSERT_DEVICE_NOT_NULL_SQL})
-UNION ALL
-SELECT 'event_timestamp_not_null', COUNT(*) FROM ({ASSERT_TIMESTAMP_NOT_NULL_SQL})
-UNION ALL
-SELECT 'is_valid_record_accepted_values', COUNT(*) FROM ({ASSERT_ACCEPTED_VALUES_SQL})
-UNION ALL
-SELECT 'temperature_in_range', COUNT(*) FROM ({ASSERT_TEMPERATURE_IN_RANGE_SQL})
+SELECT assertion, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM (
+    SELECT 'device_id_not_null' AS assertion, COUNT(*) AS failures
+    FROM ({ASSERT_DEVICE_NOT_NULL_SQL})
+    UNION ALL
+    SELECT 'event_timestamp_not_null', COUNT(*) FROM ({ASSERT_TIMESTAMP_NOT_NULL_SQL})
+    UNION ALL
+    SELECT 'is_valid_record_accepted_values', COUNT(*) FROM ({ASSERT_ACCEPTED_VALUES_SQL})
+    UNION ALL
+    SELECT 'temperature_in_range', COUNT(*) FROM ({ASSERT_TEMPERATURE_IN_RANGE_SQL})
+)
 """
 
 

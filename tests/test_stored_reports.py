@@ -37,8 +37,6 @@ def test_matches_sql(spark, request, which, query, sql):
     tables_dir = request.getfixturevalue(which)
     actual = query(spark, tables_dir)
     expected = duck(tables_dir, sql)
-    if query is audits.assertion_report:
-        actual = actual.select("assertion", "failures")
     assert_same_bag(actual.collect(), expected)
 
 
