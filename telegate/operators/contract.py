@@ -18,14 +18,8 @@ from dataclasses import field as dataclass_field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telegate.functions.payload import (
-    field,
-    kind_of_schema,
-    lax_double,
-    string_value,
-    variant_text,
-)
-from telegate.functions.timefn import lax_timestamp, timestamp_from_parts, timestamp_parts
+from telegate.functions.payload import field, kind_of_schema, lax_double, variant_text
+from telegate.functions.timefn import timestamp_from_parts, timestamp_parts
 
 
 @dataclass(frozen=True)
@@ -64,13 +58,6 @@ def one_of_rule(values: Sequence[str], code: str = "invalid_value") -> Rule:
     )
 
 
-# How a payload field of each declared kind is read from a VARIANT value.
-_COERCE = {
-    "string": string_value,
-    "timestamp": lax_timestamp,
-    "double": lax_double,
-}
-
 _KIND_NAMES = {
     "string": "a JSON string",
     "timestamp": "an ISO-8601 time or epoch number",
@@ -151,12 +138,6 @@ def check_field(spec: FieldSpec, present: Column, value: Column, type_ok: Column
     )
 
 
-def check_payload_field(spec: FieldSpec, raw: Column) -> FieldCheck:
-    """Check a field read from a JSON object; ``raw`` is its VARIANT (null if absent)."""
-    value = _COERCE[spec.kind](raw)
-    return check_field(spec, raw.isNotNull(), value, value.isNotNull())
-
-
 def check_table_field(spec: FieldSpec, column: Column) -> FieldCheck:
     """Check a typed table column; a null counts as missing."""
     return check_field(spec, column.isNotNull(), column, F.lit(True))

@@ -41,20 +41,6 @@ MALFORMED = "payload:malformed_payload"
 MALFORMED_MESSAGE = "payload:malformed_payload (body is not one UTF-8 JSON object)"
 UNKNOWN_DEVICE = "UNKNOWN"
 
-# Columns ``tag_messages`` adds to the envelope.
-TAG_COLUMNS = (
-    "parse_ok",
-    "is_valid",
-    "error_codes",
-    "error_reason",
-    "device_id",
-    "event_timestamp",
-    "temperature_value",
-    "humidity_value",
-    "dead_letter_device_id",
-)
-
-
 def _one(c: Column) -> Column:
     """``c`` as the single output of a generator: evaluated once per row, and a
     barrier the optimizer does not copy expressions or filters across."""
@@ -72,6 +58,33 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def staged_fields(messages: DataFrame, contract: Contract = TELEMETRY):
+    """Parsed messages with every contract field read and coerced once.
+
+    Returns the frame (envelope, ``payload`` and the stage columns) and the
+    field checks; ``raw_column`` and ``value_column`` name a field's VARIANT and
+    coerced value in it."""
+    df = parse_messages(messages)
+    stages, checks = staged_payload_checks(contract, "payload")
+    for stage in stages:
+        df = df.select("*", *[c.alias(name) for name, c in stage.items()])
+    return df, checks
+
+
+def _field_index(contract: Contract, name: str) -> int:
+    return contract.field_names.index(name)
+
+
+def raw_column(name: str, contract: Contract = TELEMETRY) -> Column:
+    """A field's VARIANT in ``staged_fields`` output; null when the key is absent."""
+    return F.col(f"_r{_field_index(contract, name)}")
+
+
+def value_column(name: str, contract: Contract = TELEMETRY) -> Column:
+    """A field's coerced value in ``staged_fields`` output; null when its type fails."""
+    return F.col(f"_x{_field_index(contract, name)}")
+
+
 def tag_messages(messages: DataFrame, contract: Contract = TELEMETRY) -> DataFrame:
     """Validate every message and tag it with all of its errors and coerced values.
 
@@ -83,10 +96,7 @@ def tag_messages(messages: DataFrame, contract: Contract = TELEMETRY) -> DataFra
     Copies are not removed here.
     """
     envelope = list(messages.columns)
-    df = parse_messages(messages)
-    stages, checks = staged_payload_checks(contract, "payload")
-    for stage in stages:
-        df = df.select("*", *[c.alias(name) for name, c in stage.items()])
+    df, checks = staged_fields(messages, contract)
     parsed = F.col("payload").isNotNull()
     df = df.select(
         "*",

@@ -13,15 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telegate import session
-from telegate.functions.payload import (
-    body_text,
-    field,
-    is_utf8,
-    json_kind,
-    lax_double,
-    value_or_default,
-)
-from telegate.functions.timefn import lax_timestamp, minute_bucket, processing_time
+from telegate.functions.payload import body_text, field, is_utf8, json_kind, value_or_default
+from telegate.functions.timefn import minute_bucket, processing_time
 from telegate.operators import gate, metrics
 from telegate.operators.contract import TELEMETRY
 from telegate.sources.tables import read_messages
@@ -67,21 +60,25 @@ def check_required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readable messages with every contract field read and coerced once."""
+    df, _ = gate.staged_fields(_messages(spark, tables_dir))
+    return df.where(F.col("payload").isNotNull())
+
+
 def check_field_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per readable message and present field: does its type pass lax coercion."""
-    p = F.col("payload")
-    coerce = {"device_id": lambda v: F.when(json_kind(v) == "string", F.lit(1)),
-              "timestamp": lax_timestamp, "temperature": lax_double, "humidity": lax_double}
-    cols = []
-    for name in CONTRACT_FIELDS:
-        v = field(p, name)
-        cols.append(F.when(v.isNotNull(), coerce[name](v).isNotNull()).alias(f"{name}_ok"))
-    return gate.distinct_by_seq(_parsed(spark, tables_dir).select("seq", *cols))
+    cols = [
+        F.when(gate.raw_column(name).isNotNull(), gate.value_column(name).isNotNull()).alias(
+            f"{name}_ok"
+        )
+        for name in CONTRACT_FIELDS
+    ]
+    return gate.distinct_by_seq(_fields(spark, tables_dir).select("seq", *cols))
 
 
 def _reading_range(spark: SparkSession, tables_dir: str, name: str, lo: float, hi: float):
-    value = lax_double(field(F.col("payload"), name))
-    rows = _parsed(spark, tables_dir).select("seq", value.alias(f"{name}_value"))
+    rows = _fields(spark, tables_dir).select("seq", gate.value_column(name).alias(f"{name}_value"))
     rows = rows.where(F.col(f"{name}_value").isNotNull())
     return gate.distinct_by_seq(
         rows.withColumn("in_range", F.col(f"{name}_value").between(F.lit(lo), F.lit(hi)))
@@ -134,30 +131,29 @@ def fn_utf8_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fn_field_or_default(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The device field of each readable payload, 'UNKNOWN' when absent."""
-    v = field(F.col("payload"), "device_id")
     return gate.distinct_by_seq(
-        _parsed(spark, tables_dir).select("seq", value_or_default(v).alias("device_id_or_default"))
+        _fields(spark, tables_dir).select(
+            "seq", value_or_default(gate.raw_column("device_id")).alias("device_id_or_default")
+        )
     )
 
 
 def fn_parse_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The payload time of each readable payload that has one, as a UTC instant."""
-    v = field(F.col("payload"), "timestamp")
     return gate.distinct_by_seq(
-        _parsed(spark, tables_dir)
-        .where(v.isNotNull())
-        .select("seq", lax_timestamp(v).alias("event_timestamp"))
+        _fields(spark, tables_dir)
+        .where(gate.raw_column("timestamp").isNotNull())
+        .select("seq", gate.value_column("timestamp").alias("event_timestamp"))
     )
 
 
 def fn_coerce_double(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Temperature and humidity of each readable payload as doubles, no range check."""
-    p = F.col("payload")
     return gate.distinct_by_seq(
-        _parsed(spark, tables_dir).select(
+        _fields(spark, tables_dir).select(
             "seq",
-            lax_double(field(p, "temperature")).alias("temperature_value"),
-            lax_double(field(p, "humidity")).alias("humidity_value"),
+            gate.value_column("temperature").alias("temperature_value"),
+            gate.value_column("humidity").alias("humidity_value"),
         )
     )
 
@@ -343,32 +339,3 @@ def batch_gate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gate.distinct_by_seq(gate.gate_rows(_tagged(spark, tables_dir))).select(
         *gate.GATE_COLUMNS
     )
-
-
-__all__ = [
-    "parse_json_payload",
-    "check_required_fields",
-    "check_field_types",
-    "check_temperature_range",
-    "check_humidity_range",
-    "validate_and_tag",
-    "route_clean",
-    "route_rejected",
-    "project_clean_record",
-    "project_dead_letter",
-    "fn_utf8_decode",
-    "fn_field_or_default",
-    "fn_parse_timestamp",
-    "fn_coerce_double",
-    "fn_processing_time",
-    "fn_error_reason",
-    "gate_error_rate_per_minute",
-    "gate_reconciliation",
-    "custom_transform",
-    "reject_codes_per_minute",
-    "device_error_rate",
-    "late_arrival_profile",
-    "clock_shift_rejects",
-    "payload_key_profile",
-    "repeated_payloads",
-]

@@ -48,11 +48,6 @@ def without_copies(stream: DataFrame, dedup_horizon: str | None = None) -> DataF
     return stream.withWatermark("ingest_ts", dedup_horizon).dropDuplicatesWithinWatermark(["seq"])
 
 
-def gate_outputs(batch: DataFrame, contract: Contract = TELEMETRY) -> tuple[DataFrame, DataFrame]:
-    """Clean-table and dead-letter-table rows of a batch of envelopes."""
-    return gate_outputs_from_rows(gate_rows(tag_messages(batch, contract)))
-
-
 def write_gate_batch(
     batch: DataFrame,
     batch_id: int,
@@ -63,7 +58,7 @@ def write_gate_batch(
     """Validate one micro-batch once and replace its share of both tables."""
     validated = gate_rows(tag_messages(batch, contract)).persist()
     try:
-        clean, dead = gate_outputs_from_rows(validated)
+        clean, dead = split_routes(validated)
         if not clean.isEmpty():
             write_batch(clean, clean_location, batch_id)
         if not dead.isEmpty():
@@ -72,7 +67,8 @@ def write_gate_batch(
         validated.unpersist()
 
 
-def gate_outputs_from_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_routes(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clean-table and dead-letter-table rows (message id kept) of ``gate_rows``."""
     clean = rows.where(F.col("route") == "clean").select(
         "seq", "device_id", "event_timestamp", "temperature_value", "humidity_value",
         F.lit(1).alias("is_valid_record"),
