@@ -4,10 +4,12 @@ The two tables use two clocks: a clean row counts at its payload event time, a
 rejected row at the time it was rejected. Only rows with a non-null device are
 counted in the error-rate metric; throughput counts every row.
 
-Every metric is one aggregation after a ``unionByName`` of both sides, so it costs
-one shuffle of per-partition partial counts (map-side combine), however many
-rows the tables hold. Grouping keys are minutes, hours or devices; a hot device or
-minute only means a larger partial count, never a larger task.
+Every metric is one aggregation, so it costs one shuffle of per-partition partial
+counts (map-side combine), however many rows the tables hold. Two stored tables
+are combined with ``unionByName`` of 0/1 indicator columns; the two routes of
+one gate run arrive as one frame and get the indicators directly, so the
+messages are validated once. Grouping keys are minutes, hours or devices; a hot
+device or minute only means a larger partial count, never a larger task.
 """
 
 from __future__ import annotations
@@ -94,12 +96,31 @@ def error_rate(
     null bucket last, when ``ordered``.
     """
     bucket_of = BUCKETS[grain]
-    key = f"metric_{grain}"
     both = _counted(clean, bucket_of(clean_time), True).unionByName(
         _counted(dead, bucket_of(error_time), False)
     )
+    return _rate_per_bucket(both, grain, ordered)
+
+
+def error_rate_of_outcomes(
+    outcomes: DataFrame, is_clean: str, time: str, grain: str = "minute", ordered: bool = False
+) -> DataFrame:
+    """``error_rate`` over one frame holding both routes: ``is_clean`` tells the
+    route, ``time`` the instant the row counts at. One pass, no union."""
+    counted = F.col("device_id").isNotNull()
+    clean = F.col(is_clean)
+    indicators = outcomes.select(
+        BUCKETS[grain](time).alias("bucket"),
+        (clean & counted).cast("long").alias("clean_n"),
+        (~clean & counted).cast("long").alias("error_n"),
+    )
+    return _rate_per_bucket(indicators, grain, ordered)
+
+
+def _rate_per_bucket(indicators: DataFrame, grain: str, ordered: bool) -> DataFrame:
+    key = f"metric_{grain}"
     out = (
-        both.groupBy("bucket")
+        indicators.groupBy("bucket")
         .agg(F.sum("clean_n").alias("final_clean_count"), F.sum("error_n").alias("final_error_count"))
         .select(
             F.col("bucket").alias(key),
@@ -115,15 +136,6 @@ def error_rate(
     return out.orderBy(F.col(key).desc_nulls_last()) if ordered else out
 
 
-def with_safe_percentage(totals: DataFrame) -> DataFrame:
-    return totals.select(
-        "metric_minute",
-        safe_percentage(F.col("final_error_count"), F.col("total_events_processed")).alias(
-            "error_rate_percentage"
-        ),
-    )
-
-
 def latest_minutes(rates: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` newest minutes of an error-rate result, ranked from 1."""
     top = rates.where(F.col("metric_minute").isNotNull()).orderBy(F.col("metric_minute").desc()).limit(n)
@@ -183,13 +195,12 @@ def top_error_devices(dead: DataFrame, k: int = 10) -> DataFrame:
     return top_devices(counts, "reject_count", k)
 
 
-def device_error_rate(clean: DataFrame, dead: DataFrame) -> DataFrame:
-    """Per device: clean messages, rejected messages and the reject percentage."""
-    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-    both = clean.where(F.col("device_id").isNotNull()).select(
-        "device_id", one.alias("c"), zero.alias("r")
-    ).unionByName(
-        dead.where(F.col("device_id").isNotNull()).select("device_id", zero.alias("c"), one.alias("r"))
+def device_error_rate(outcomes: DataFrame, is_clean: str = "is_clean") -> DataFrame:
+    """Per device: clean messages, rejected messages and the reject percentage,
+    from one frame holding both routes (rows without a device are left out)."""
+    clean = F.col(is_clean)
+    both = outcomes.where(F.col("device_id").isNotNull()).select(
+        "device_id", clean.cast("long").alias("c"), (~clean).cast("long").alias("r")
     )
     return (
         both.groupBy("device_id")

@@ -197,9 +197,7 @@ def gate_error_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFram
 
     Clean messages count at their payload time, rejects at their arrival time."""
     outcome = _gate_outcome(spark, tables_dir)
-    clean = outcome.where(F.col("is_clean")).select("device_id", F.col("metric_time").alias("t"))
-    dead = outcome.where(~F.col("is_clean")).select("device_id", F.col("metric_time").alias("t"))
-    return metrics.error_rate(clean, dead, "minute", clean_time="t", error_time="t", ordered=False)
+    return metrics.error_rate_of_outcomes(outcome, "is_clean", "metric_time", "minute")
 
 
 def gate_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,10 +260,7 @@ def reject_codes_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def device_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device: clean and rejected messages and the reject percentage."""
-    outcome = _gate_outcome(spark, tables_dir)
-    clean = outcome.where(F.col("is_clean")).select("device_id")
-    dead = outcome.where(~F.col("is_clean")).select("device_id")
-    return metrics.device_error_rate(clean, dead)
+    return metrics.device_error_rate(_gate_outcome(spark, tables_dir), "is_clean")
 
 
 # Lag buckets of late_arrival_profile, by upper bound in microseconds.
