@@ -329,6 +329,16 @@ def repeated_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def device_silence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices that sent no accepted reading for an hour or more: each such gap in
+    arrival time between consecutive clean messages of a device."""
+    from telegate.operators.gaps import silences
+
+    tagged = _tagged(spark, tables_dir)
+    clean = gate.distinct_by_seq(tagged.where(F.col("is_valid")).select("seq", "device_id", "ingest_ts"))
+    return silences(clean, "device_id", "ingest_ts", 3600)
+
+
 def batch_gate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both routes of the gate over the whole landed table, one row per message."""
     return gate.distinct_by_seq(gate.gate_rows(_tagged(spark, tables_dir))).select(
