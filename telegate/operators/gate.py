@@ -19,7 +19,8 @@ gate itself never shuffles.
 
 Copies of one message (rows equal in ``seq``) are validated alike, so routing may
 filter before removing copies; ``distinct_by_seq`` then shuffles only the
-compact columns a result needs, hash-partitioned on ``seq``, which has no hot key.
+compact columns a result needs. Every row carries its ``seq``, so the shuffle has
+no hot key.
 """
 
 from __future__ import annotations
@@ -137,9 +138,14 @@ def _device_index(contract: Contract) -> int | None:
 
 
 def distinct_by_seq(df: DataFrame) -> DataFrame:
-    """One row per message id. Rows equal in ``seq`` are copies, so any one stands
-    for all; partial aggregation drops local copies before the shuffle."""
-    return df.dropDuplicates(["seq"])
+    """One row per message id.
+
+    Rows equal in ``seq`` are copies of one message: equal bodies give equal
+    validation results, so every projected row of one ``seq`` is the same and
+    removing duplicate rows leaves one row per message. ``distinct`` runs as a
+    hash aggregation with map-side combining (``dropDuplicates`` on ``seq`` would
+    need a sort-based aggregation for its string and array columns)."""
+    return df.distinct()
 
 
 def validated(messages: DataFrame, contract: Contract = TELEMETRY) -> DataFrame:
