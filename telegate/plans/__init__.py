@@ -1,0 +1 @@
+"""Ready-made jobs taking ``(spark, tables_dir)`` and returning a DataFrame."""
