@@ -61,24 +61,26 @@ def _ship_to_local_workers(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    On a cluster this setting must be present and point at shared storage. Only a
-    local-mode session without it gets a fresh folder of its own, as tests do.
+    On a cluster this setting must be present and point at shared storage; the
+    session's checkpoint folder (for ``DataFrame.checkpoint``) is set to it when
+    not set yet. Only a local-mode session without it gets a fresh folder of its
+    own, as tests do.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if root and not current:
+        sc.setCheckpointDir(root)
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+        root = current
     if root:
         return root.rstrip("/")
-    master = spark.conf.get("spark.master", "")
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, S3, ...)"
         )
     root = tempfile.mkdtemp(prefix="telegate-")
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     return root
 
 
