@@ -91,3 +91,21 @@ class JsonLinesFileSink(PartitionSink):
             os.replace(self.tmp, self.final)
         else:
             os.remove(self.tmp)
+
+
+def start_stream_delivery(stream: DataFrame, sink_factory, checkpoint_location: str,
+                          trigger: dict | None = None, batch_size: int = 1000):
+    """Deliver a stream through a user sink: each micro-batch goes through
+    ``deliver`` with its batch id as the epoch, so a replayed batch reaches the
+    same ``open(partition_id, epoch_id)`` calls again and an idempotent sink (such
+    as ``JsonLinesFileSink``) replaces what the failed attempt wrote."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        deliver(batch, sink_factory, epoch_id=batch_id, batch_size=batch_size)
+
+    return (
+        stream.writeStream.foreachBatch(process)
+        .option("checkpointLocation", checkpoint_location)
+        .trigger(**(trigger or {"processingTime": "5 seconds"}))
+        .start()
+    )

@@ -172,3 +172,20 @@ def test_stream_batches_equal_table_batches(spark, landed, scratch_dir):
     rows = gate.distinct_by_seq(tagged.where(F.col("is_valid")).select("seq", "device_id", "ingest_ts"))
     expected = batching.collect_batches(rows)
     assert_same_bag(streamed.collect(), expected.collect())
+
+
+def test_stream_delivery_through_partition_sink(spark, landed, scratch_dir):
+    from telegate.sinks.partition_sink import JsonLinesFileSink, start_stream_delivery
+    from telegate.sources.tables import ENVELOPE_SCHEMA
+
+    stream_dir, batch_dir, _, _ = landed
+    source = _source(spark, stream_dir).select("seq", "ingest_ts")
+    schema = source.schema
+    folder = f"{scratch_dir}/delivered"
+    query = start_stream_delivery(
+        source, lambda: JsonLinesFileSink(folder, schema), f"{scratch_dir}/cp", DRAIN
+    )
+    live.run_to_end(query, 600)
+    delivered = spark.read.schema("seq long").json(folder).collect()
+    landed_rows = spark.read.schema(ENVELOPE_SCHEMA).parquet(batch_dir).select("seq").collect()
+    assert_same_bag(delivered, landed_rows)
