@@ -189,3 +189,30 @@ def test_stream_delivery_through_partition_sink(spark, landed, scratch_dir):
     delivered = spark.read.schema("seq long").json(folder).collect()
     landed_rows = spark.read.schema(ENVELOPE_SCHEMA).parquet(batch_dir).select("seq").collect()
     assert_same_bag(delivered, landed_rows)
+
+
+def test_stream_insert_into_jdbc_is_exact_after_replay(spark, landed, scratch_dir):
+    import uuid
+
+    from telegate.sinks import jdbc
+
+    stream_dir, batch_dir, _, _ = landed
+    url = f"jdbc:derby:memory:stream_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    from telegate.streaming.gate import without_copies
+
+    clean = gate.tag_messages(without_copies(_source(spark, stream_dir))).where(
+        F.col("is_valid")
+    ).select("seq", "device_id", "event_timestamp", "temperature_value", "humidity_value")
+    cp = f"{scratch_dir}/cp"
+    live.run_to_end(jdbc.start_stream_insert(clean, url, "READINGS", cp, 10, props, DRAIN), 600)
+    # Force the last micro-batch to run again, as after a crash before its commit.
+    commits = sorted((c for c in os.listdir(f"{cp}/commits") if c.isdigit()), key=int)
+    os.remove(f"{cp}/commits/{commits[-1]}")
+    crc = f"{cp}/commits/.{commits[-1]}.crc"
+    if os.path.exists(crc):
+        os.remove(crc)
+    live.run_to_end(jdbc.start_stream_insert(clean, url, "READINGS", cp, 10, props, DRAIN), 600)
+    stored = jdbc.read_rows(spark, url, "READINGS", props).drop("batch_id")
+    expected = gate_reports.route_clean(spark, batch_dir)
+    assert_same_bag(stored.select(*expected.columns).collect(), expected.collect())
