@@ -125,11 +125,6 @@ def value_or_default(
     )
 
 
-def string_value(v: Column) -> Column:
-    """A JSON string's characters; null for any other type."""
-    return F.when(json_kind(v) == "string", variant_text(v))
-
-
 def text_to_double(s: Column) -> Column:
     """Numeric text as a double, null unless it spells a number.
 

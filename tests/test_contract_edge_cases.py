@@ -178,3 +178,39 @@ def test_gate_has_no_python_and_parses_once(spark, sf0001):
     plan = tagged._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEval" not in plan
     assert plan.count("parseJson(concat([") == 1
+
+
+def test_single_expression_helpers_agree_with_the_staged_gate(spark, odd_dir):
+    from telegate.functions.payload import body_text, field, parse_json_object
+    from telegate.functions.timefn import lax_timestamp
+    from telegate.sources.tables import read_messages
+
+    messages = read_messages(spark, odd_dir)
+    staged, _ = gate.staged_fields(messages)
+    staged = staged.select(
+        "seq",
+        F.col("payload").isNotNull().alias("ok"),
+        gate.value_column("timestamp").alias("t"),
+    )
+    direct = messages.select(
+        "seq", parse_json_object(body_text("value")).alias("p")
+    ).select(
+        "seq", F.col("p").isNotNull().alias("ok"), lax_timestamp(field(F.col("p"), "timestamp")).alias("t")
+    )
+    assert staged.exceptAll(direct).count() == 0 and direct.exceptAll(staged).count() == 0
+
+
+def test_merging_partial_counts_gives_the_totals(spark, sf001):
+    from compare import assert_same_bag
+
+    from telegate.operators import metrics
+    from telegate.plans import stored_reports
+    from telegate.sources.tables import read_clean, read_dead_letters
+
+    clean, dead = read_clean(spark, sf001), read_dead_letters(spark, sf001)
+    merged = metrics.merge_minute_counts(
+        metrics.union_minute_counts(
+            metrics.clean_count_per_minute(clean), metrics.error_count_per_minute(dead)
+        )
+    )
+    assert_same_bag(merged.collect(), stored_reports.total_events_per_minute(spark, sf001).collect())
