@@ -18,8 +18,6 @@ ISO_TIMESTAMP_TEXT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
 )
-DATE_ONLY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 # Epoch numbers whose absolute value exceeds this are milliseconds, else seconds.
 EPOCH_MILLIS_ABOVE = 20_000_000_000
@@ -33,14 +31,21 @@ MICROS_PER_HOUR = 3_600_000_000
 
 def iso_text_normalized(s: Column) -> Column:
     """ISO-8601 text of the accepted shape rewritten to a complete form with seconds
-    and an explicit zone (none means UTC), ready for a cast; null for any other text."""
-    dated = F.when(s.rlike(DATE_ONLY_TEXT), F.concat(s, F.lit("T00:00:00"))).otherwise(s)
-    with_seconds = F.regexp_replace(
-        dated, r"^([0-9-]{10}[T ][0-9]{2}:[0-9]{2})(?=Z|[+-]|$)", "$1:00"
-    )
-    zoned = F.when(with_seconds.rlike(ZONE_SUFFIX), with_seconds).otherwise(
-        F.concat(with_seconds, F.lit("Z"))
-    )
+    and an explicit zone (none means UTC), ready for a cast; null for any other text.
+
+    Once the anchored shape check has passed, every part sits at a fixed place:
+    the time's minutes end at character 16, seconds follow as ``:`` at 17, and a
+    zone is either a final ``Z`` or a sign six characters from the end."""
+    dated = F.when(F.length(s) == 10, F.concat(s, F.lit("T00:00:00"))).otherwise(s)
+    after_minutes = F.substring(dated, 17, 1)
+    with_seconds = F.when(
+        after_minutes != ":",
+        F.concat(F.substring(dated, 1, 16), F.lit(":00"), F.substring(dated, 17, 16)),
+    ).otherwise(dated)
+    zoned = F.when(
+        with_seconds.endswith("Z") | F.substring(with_seconds, -6, 1).isin("+", "-"),
+        with_seconds,
+    ).otherwise(F.concat(with_seconds, F.lit("Z")))
     return F.when(s.rlike(ISO_TIMESTAMP_TEXT), zoned)
 
 
