@@ -42,6 +42,7 @@ MALFORMED = "payload:malformed_payload"
 MALFORMED_MESSAGE = "payload:malformed_payload (body is not one UTF-8 JSON object)"
 UNKNOWN_DEVICE = "UNKNOWN"
 
+
 def _one(c: Column) -> Column:
     """``c`` as the single output of a generator: evaluated once per row, and a
     barrier the optimizer does not copy expressions or filters across."""
@@ -104,10 +105,11 @@ def tag_messages(messages: DataFrame, contract: Contract = TELEMETRY) -> DataFra
         *[c.error_code.alias(f"_e{i}") for i, c in enumerate(checks)],
         *[c.error_message.alias(f"_m{i}") for i, c in enumerate(checks)],
     )
-    codes = F.array_compact(F.array(*[F.col(f"_e{i}") for i in range(len(checks))]))
-    reason = F.array_join(F.array_compact(F.array(*[F.col(f"_m{i}") for i in range(len(checks))])), "; ")
+    n = len(checks)
+    codes = F.array_compact(F.array(*[F.col(f"_e{i}") for i in range(n)]))
+    reason = F.array_join(F.array_compact(F.array(*[F.col(f"_m{i}") for i in range(n)])), "; ")
     all_ok = F.lit(True)
-    for i in range(len(checks)):
+    for i in range(n):
         all_ok = all_ok & F.col(f"_e{i}").isNull()
     device = _device_index(contract)
     if device is None:
