@@ -141,3 +141,49 @@ def read_gate_tables(spark: SparkSession, clean_location: str, dead_letter_locat
         "error_codes",
     )
     return clean.unionByName(dead)
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Run the continuous gate until stopped (or until the input is drained with
+    ``--drain``)::
+
+        python -m telegate.streaming.gate --files /landing --clean /tables/clean \\
+            --dead-letters /tables/dead --checkpoint /checkpoints/gate
+        python -m telegate.streaming.gate --kafka broker:9092 --topic telemetry ...
+    """
+    import argparse
+
+    from telegate import session
+    from telegate.sources.streams import file_message_stream, kafka_message_stream
+
+    parser = argparse.ArgumentParser(prog="python -m telegate.streaming.gate")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--files", help="folder of landed message files (Parquet)")
+    source.add_argument("--kafka", help="Kafka bootstrap servers")
+    parser.add_argument("--topic", help="Kafka topic")
+    parser.add_argument("--clean", required=True, help="clean table location")
+    parser.add_argument("--dead-letters", required=True, help="dead-letter table location")
+    parser.add_argument("--checkpoint", required=True, help="checkpoint location")
+    parser.add_argument("--interval", default="5 seconds", help="trigger interval")
+    parser.add_argument("--dedup-horizon", default=None, help="bound copy removal to this span")
+    parser.add_argument("--drain", action="store_true", help="process what is there, then stop")
+    args = parser.parse_args(argv)
+
+    spark = session.prepare(SparkSession.builder.appName("telegate-gate").getOrCreate())
+    if args.files:
+        stream = file_message_stream(spark, args.files)
+    else:
+        stream = kafka_message_stream(spark, args.kafka, args.topic)
+    trigger = {"availableNow": True} if args.drain else {"processingTime": args.interval}
+    query = start_gate(
+        stream, args.clean, args.dead_letters, args.checkpoint, trigger,
+        dedup_horizon=args.dedup_horizon, query_name="telegate_gate",
+    )
+    query.awaitTermination()
+    return 0
+
+
+if __name__ == "__main__":
+    import sys
+
+    sys.exit(main())

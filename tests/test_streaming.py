@@ -216,3 +216,14 @@ def test_stream_insert_into_jdbc_is_exact_after_replay(spark, landed, scratch_di
     stored = jdbc.read_rows(spark, url, "READINGS", props).drop("batch_id")
     expected = gate_reports.route_clean(spark, batch_dir)
     assert_same_bag(stored.select(*expected.columns).collect(), expected.collect())
+
+
+def test_gate_command_line_drains_a_folder(spark, landed, scratch_dir):
+    from telegate.streaming.gate import main
+
+    stream_dir, batch_dir, _, _ = landed
+    clean, dead = f"{scratch_dir}/clean", f"{scratch_dir}/dead"
+    assert main(["--files", stream_dir, "--clean", clean, "--dead-letters", dead,
+                 "--checkpoint", f"{scratch_dir}/cp", "--drain"]) == 0
+    streamed = read_gate_tables(spark, clean, dead)
+    assert_same_bag(streamed.collect(), gate_reports.batch_gate_rows(spark, batch_dir).collect())
