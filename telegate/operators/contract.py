@@ -151,15 +151,17 @@ def staged_payload_checks(
     Each stage is a set of named columns computed from the previous stages only,
     to be added with one ``select`` each. Every VARIANT lookup, type test and
     coercion is then evaluated once per row and field, and the final checks refer
-    to plain columns. The stages are: the field's VARIANT (``_r<i>``); its type
-    name and text (``_t<i>``, ``_s<i>``); its JSON kind (``_k<i>``); the read parts of
-    a time (``_tm<i>``, ``_ti<i>``); the coerced value (``_x<i>``).
+    to plain columns. The stages are: the field's VARIANT (``_r<i>``); whether it
+    is present, its type name and text (``_p<i>``, ``_t<i>``, ``_s<i>``); its JSON
+    kind (``_k<i>``); the read parts of a time (``_tm<i>``, ``_ti<i>``); the coerced
+    value (``_x<i>``). The checks read only ``_p<i>`` and ``_x<i>``.
     """
     stages: list[dict[str, Column]] = [{}, {}, {}, {}, {}]
     checks = []
     for i, spec in enumerate(contract.fields):
-        r, t, s, k, x = (F.col(f"_{p}{i}") for p in "rtskx")
+        r, t, s, k, x, p = (F.col(f"_{c}{i}") for c in "rtskxp")
         stages[0][f"_r{i}"] = field(F.col(payload), spec.name)
+        stages[1][f"_p{i}"] = r.isNotNull()
         stages[1][f"_t{i}"] = F.schema_of_variant(r)
         stages[1][f"_s{i}"] = variant_text(r)
         stages[2][f"_k{i}"] = kind_of_schema(t)
@@ -174,7 +176,7 @@ def staged_payload_checks(
             stages[3][f"_x{i}"] = F.when(k == "string", s)
         else:
             raise ValueError(f"unknown field kind {spec.kind}")
-        checks.append(check_field(spec, r.isNotNull(), x, x.isNotNull()))
+        checks.append(check_field(spec, p, x, x.isNotNull()))
     return [stage for stage in stages if stage], checks
 
 

@@ -10,9 +10,10 @@ caller adds later:
 * the checks are evaluated in stages of plain projections (see
   ``staged_payload_checks``): each VARIANT lookup, type test and coercion is a
   column computed once per row, and later stages refer to it by name;
-* the tags come out of a last generator (``inline``), so a filter such as
-  ``is_valid`` runs on the result instead of being pushed below it and
-  re-evaluating the checks.
+* the error codes pass through a last generator (``inline``), so a filter such
+  as ``is_valid`` runs on them instead of being pushed below it and
+  re-evaluating the checks; the tags built after it (reason text, dead-letter
+  device) are a plain projection, pruned when a caller does not use them.
 
 All of it stays inside whole-stage codegen, and every step is narrow: the
 gate itself never shuffles.
@@ -99,26 +100,34 @@ def tag_messages(messages: DataFrame, contract: Contract = TELEMETRY) -> DataFra
     """
     envelope = list(messages.columns)
     df, checks = staged_fields(messages, contract)
-    parsed = F.col("payload").isNotNull()
-    df = df.select(
-        "*",
-        *[c.error_code.alias(f"_e{i}") for i, c in enumerate(checks)],
-        *[c.error_message.alias(f"_m{i}") for i, c in enumerate(checks)],
-    )
     n = len(checks)
+    df = df.select("*", *[c.error_code.alias(f"_e{i}") for i, c in enumerate(checks)])
+    # Barrier: a filter on the validity computed above stops here and reads the
+    # error-code columns; everything after it is a projection that the optimizer
+    # prunes to what the caller uses (reason text, dead-letter device).
+    device = _device_index(contract)
+    device_cols = [] if device is None else [f"_r{device}", f"_k{device}", f"_s{device}"]
+    carried = (
+        [F.col("payload").isNotNull().alias("_parsed")]
+        + [F.col(c) for i in range(n) for c in (f"_p{i}", f"_x{i}", f"_e{i}")]
+        + [F.col(c) for c in device_cols]
+        + ([] if device is not None else [F.col("payload")])
+    )
+    df = df.select(*envelope, F.inline(F.array(F.struct(*carried))))
+    parsed = F.col("_parsed")
     codes = F.array_compact(F.array(*[F.col(f"_e{i}") for i in range(n)]))
-    reason = F.array_join(F.array_compact(F.array(*[F.col(f"_m{i}") for i in range(n)])), "; ")
+    reason = F.array_join(F.array_compact(F.array(*[c.error_message for c in checks])), "; ")
     all_ok = F.lit(True)
     for i in range(n):
         all_ok = all_ok & F.col(f"_e{i}").isNull()
-    device = _device_index(contract)
     if device is None:
-        dead_device = F.when(parsed, value_or_default(field(F.col("payload"), "device_id")))
+        dead_device = value_or_default(field(F.col("payload"), "device_id"))
     else:
         dead_device = value_or_default(
             F.col(f"_r{device}"), UNKNOWN_DEVICE, F.col(f"_k{device}"), F.col(f"_s{device}")
         )
-    tags = F.struct(
+    return df.select(
+        *envelope,
         parsed.alias("parse_ok"),
         (parsed & all_ok).alias("is_valid"),
         F.when(parsed, codes).otherwise(F.array(F.lit(MALFORMED))).alias("error_codes"),
@@ -129,7 +138,6 @@ def tag_messages(messages: DataFrame, contract: Contract = TELEMETRY) -> DataFra
         ],
         F.when(parsed, dead_device).otherwise(F.lit(UNKNOWN_DEVICE)).alias("dead_letter_device_id"),
     )
-    return df.select(*envelope, F.inline(F.array(tags)))
 
 
 def _device_index(contract: Contract) -> int | None:
