@@ -9,17 +9,18 @@ This is an ordered scan per key. A plain window partitioned by the key would put
 every row of a chatty device into one task, so the scan is split in two levels:
 
 1. rows are windowed per ``(key, time chunk)``, a bounded slice of one key;
-2. per-chunk summaries (row count, last time, last run start, batch starts) are
+2. per-chunk summaries (row count, last time, run starts, batch starts) are
    scanned per key; a key has at most one summary per chunk, so even the
    busiest device yields one small row per chunk;
 3. each row combines its in-chunk result with the carried-in summary.
 
-Rows are shuffled on ``(key, chunk)``; only summaries are shuffled by key, and
-they are joined back on ``(key, chunk)`` (adaptive execution broadcasts them when
-they turn out small). Each level reads the rows the previous level wrote with a
-reliable ``checkpoint()`` to the cluster's checkpoint folder, so the summaries
-and the rows of a level are computed from one materialised input instead of
-re-running everything upstream (parsing and validation included) per branch.
+Two levels suffice: the first finds each row's index and run starts, the second
+the run each row belongs to and the batches before it (see ``assign_batches``).
+Rows are shuffled once, on ``(key, chunk)``; only summaries are shuffled by key,
+and they are joined back on ``(key, chunk)`` (adaptive execution broadcasts them
+when they turn out small). The input is written once with a reliable
+``checkpoint()`` to the cluster's checkpoint folder, so the branches of the scan
+never re-run what produced it (parsing and validation included).
 """
 
 from __future__ import annotations
@@ -41,66 +42,83 @@ def assign_batches(
     timeout_seconds: float = 5.0,
     chunk_seconds: int = 60,
 ) -> DataFrame:
-    """Every row of ``df`` with ``batch_index`` (1-based per key, in order),
+    """Every row of ``df`` with ``batch_index`` (1-based per key, in order)
     and ``batch_pos`` (0-based position within its batch)."""
     session.checkpoint_root(df.sparkSession)
+    m = max_size
     timeout_us = int(timeout_seconds * 1_000_000)
     chunk_us = int(chunk_seconds * 1_000_000)
-    t_us = F.unix_micros(F.col(time))
-    rows = df.withColumn("_t", t_us).withColumn("_chunk", F.floor(F.col("_t") / F.lit(chunk_us)))
-    rows = rows.checkpoint()
+    rows = (
+        df.withColumn("_t", F.unix_micros(F.col(time)))
+        .withColumn("_chunk", F.floor(F.col("_t") / F.lit(chunk_us)))
+        .checkpoint()
+    )
     in_chunk = Window.partitionBy(key, "_chunk").orderBy("_t", order)
     running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_chunk = Window.partitionBy(key).orderBy("_chunk")
+    earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
 
-    # Level 1: position and previous time within the chunk.
+    # Level 1: each row's index in its key and whether it starts a run. Within a
+    # chunk from a window; across chunks from the rows before it and the last
+    # time of the previous chunk.
     rows = rows.withColumn("_rn", F.row_number().over(in_chunk)).withColumn(
         "_prev_t_local", F.lag("_t").over(in_chunk)
     )
-    # Carry: rows in earlier chunks, and the last time of the previous chunk.
-    per_chunk = rows.groupBy(key, "_chunk").agg(
+    sizes = rows.groupBy(key, "_chunk").agg(
         F.count(F.lit(1)).alias("_n"), F.max("_t").alias("_last_t")
     )
-    by_chunk = Window.partitionBy(key).orderBy("_chunk")
-    earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_chunk.select(
+    carry1 = sizes.select(
         key,
         "_chunk",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_idx_offset"),
         F.lag("_last_t").over(by_chunk).alias("_prev_chunk_t"),
     )
-    rows = rows.join(carried, [key, "_chunk"], "left")
+    rows = rows.join(carry1, [key, "_chunk"], "left")
     prev_t = F.coalesce(F.col("_prev_t_local"), F.col("_prev_chunk_t"))
     rows = rows.withColumn("_idx", F.col("_idx_offset") + F.col("_rn")).withColumn(
         "_new_run", prev_t.isNull() | ((F.col("_t") - prev_t) >= F.lit(timeout_us))
     )
-    rows = rows.drop("_rn", "_prev_t_local", "_idx_offset", "_prev_chunk_t").checkpoint()
 
-    # Level 2: index of the run each row belongs to (its first row's index).
+    # Level 2: the run a row belongs to and the batch starts before it. Rows from
+    # the chunk's first new run on are settled within the chunk; the rows before
+    # it continue the run carried in, and their batch starts are counted by
+    # arithmetic on that run's first index.
     start_idx = F.when(F.col("_new_run"), F.col("_idx"))
-    rows = rows.withColumn("_run_start_local", F.max(start_idx).over(running))
-    run_chunks = rows.groupBy(key, "_chunk").agg(F.max(start_idx).alias("_last_start"))
-    run_carry = run_chunks.select(
-        key, "_chunk", F.max("_last_start").over(earlier).alias("_run_start_carry")
+    rows = rows.withColumn("_run_local", F.max(start_idx).over(running))
+    local_start = F.col("_run_local").isNotNull() & (
+        F.pmod(F.col("_idx") - F.col("_run_local"), F.lit(m)) == 0
     )
-    rows = rows.join(run_carry, [key, "_chunk"], "left").withColumn(
-        "_run_start", F.coalesce(F.col("_run_start_local"), F.col("_run_start_carry"))
+    summary = rows.groupBy(key, "_chunk").agg(
+        F.min(start_idx).alias("_first_run"),
+        F.max(start_idx).alias("_last_run"),
+        F.min("_idx").alias("_lo"),
+        F.max("_idx").alias("_hi"),
+        F.sum(local_start.cast("long")).alias("_local_starts"),
     )
-    rows = rows.withColumn("_pos_in_run", F.col("_idx") - F.col("_run_start")).withColumn(
-        "_batch_start", (F.pmod(F.col("_pos_in_run"), F.lit(max_size)) == 0).cast("long")
+    summary = summary.withColumn("_carry_run", F.max("_last_run").over(earlier))
+    carry, lo = F.col("_carry_run"), F.col("_lo")
+    hi_before = F.coalesce(F.col("_first_run") - 1, F.col("_hi"))
+    before = F.when(
+        carry.isNotNull() & (hi_before >= lo),
+        F.floor((hi_before - carry) / F.lit(m)) - F.floor((lo - 1 - carry) / F.lit(m)),
+    ).otherwise(F.lit(0))
+    summary = summary.withColumn("_chunk_starts", before + F.col("_local_starts"))
+    carry2 = summary.select(
+        key,
+        "_chunk",
+        "_carry_run",
+        F.coalesce(F.sum("_chunk_starts").over(earlier), F.lit(0)).alias("_starts_offset"),
     )
-    rows = rows.drop("_run_start_local", "_run_start_carry", "_run_start", "_new_run").checkpoint()
-
-    # Level 3: batch number = batch starts so far for the key.
-    rows = rows.withColumn("_starts_local", F.sum("_batch_start").over(running))
-    start_chunks = rows.groupBy(key, "_chunk").agg(F.sum("_batch_start").alias("_starts"))
-    start_carry = start_chunks.select(
-        key, "_chunk", F.coalesce(F.sum("_starts").over(earlier), F.lit(0)).alias("_starts_carry")
+    rows = rows.join(carry2, [key, "_chunk"], "left")
+    pos = F.col("_idx") - F.coalesce(F.col("_run_local"), F.col("_carry_run"))
+    rows = rows.withColumn("_pos", pos).withColumn(
+        "_is_start", (F.pmod(F.col("_pos"), F.lit(m)) == 0).cast("long")
     )
-    rows = rows.join(start_carry, [key, "_chunk"], "left")
+    rows = rows.withColumn("_starts_local", F.sum("_is_start").over(running))
     return rows.select(
         *df.columns,
-        (F.col("_starts_carry") + F.col("_starts_local")).cast("int").alias("batch_index"),
-        F.pmod(F.col("_pos_in_run"), F.lit(max_size)).cast("int").alias("batch_pos"),
+        (F.col("_starts_offset") + F.col("_starts_local")).cast("int").alias("batch_index"),
+        F.pmod(F.col("_pos"), F.lit(m)).cast("int").alias("batch_pos"),
     )
 
 

@@ -238,3 +238,22 @@ def test_source_stream_envelope(spark, sf0001):
     out = live.source_message_stream(spark, sf0001)
     expected = duck(sf0001, "SELECT DISTINCT seq, value, ingest_ts FROM telemetry_messages")
     assert_same_bag(out.collect(), expected)
+
+
+def test_batches_match_python_on_random_arrivals(spark):
+    import random
+
+    # Made-up arrivals: gaps of 0.2 to 9 seconds, so runs of every length start
+    # anywhere inside one-minute chunks and cross chunk borders; ties in time
+    # are broken by seq.
+    rng = random.Random(7)
+    start = dt.datetime(2026, 3, 2, 10, 0, 0, tzinfo=dt.timezone.utc)
+    rows, seq = [], 0
+    for device in ("a", "b", "c"):
+        t = start
+        for _ in range(700):
+            t += dt.timedelta(seconds=rng.choice([0, 0.2, 0.5, 1, 2, 4.9, 5, 6, 9]))
+            rows.append((device, seq, t))
+            seq += 1
+    df = spark.createDataFrame(rows, "device_id string, seq long, ingest_ts timestamp").repartition(5)
+    assert_same_bag(batching.collect_batches(df).collect(), _python_batches(rows))
