@@ -133,19 +133,21 @@ def collect_batches(
     """One row per batch: key, ``batch_index``, first and last ``seq``, size and
     the flush cause ('size' or 'timeout')."""
     assigned = assign_batches(df, key, time, order, max_size, timeout_seconds)
-    ordered = F.struct(F.col(time), F.col(order))
+    # Positions within a batch are known, so first and last rows come from
+    # min_by/max_by over the position: fixed-width buffers, a hash aggregation.
+    pos = F.col("batch_pos")
     return (
         assigned.groupBy(key, "batch_index")
         .agg(
-            F.min(ordered).alias("_first"),
-            F.max(ordered).alias("_last"),
+            F.min_by(F.col(order), pos).alias("first_seq"),
+            F.max_by(F.col(order), pos).alias("last_seq"),
             F.count(F.lit(1)).cast("int").alias("n_rows"),
         )
         .select(
             F.col(key).alias("device_id"),
             "batch_index",
-            F.col(f"_first.{order}").alias("first_seq"),
-            F.col(f"_last.{order}").alias("last_seq"),
+            "first_seq",
+            "last_seq",
             "n_rows",
             F.when(F.col("n_rows") == max_size, F.lit("size"))
             .otherwise(F.lit("timeout"))
