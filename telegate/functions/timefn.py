@@ -72,6 +72,7 @@ def epoch_text_to_timestamp(s: Column) -> Column:
 
 
 def in_supported_years(ts: Column) -> Column:
+    """True for instants in years 1 to 9999."""
     return F.unix_micros(ts).between(MIN_MICROS, MAX_MICROS)
 
 

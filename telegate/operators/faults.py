@@ -32,6 +32,7 @@ SLOTS = 100
 
 
 def fault_slot(seq: Column) -> Column:
+    """The fault slot of a message id, 0 to 99."""
     return F.pmod(seq * F.lit(SLOT_MULTIPLIER), F.lit(SLOTS))
 
 

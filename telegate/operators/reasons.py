@@ -33,6 +33,7 @@ def reason_items(reason: Column) -> Column:
 
 
 def item_rule(message: Column) -> Column:
+    """The rule code a reason item names: the code itself, or one read from prose."""
     rule = F.when(message.rlike(CODE_TEXT), message)
     for pattern, code in PROSE_RULES:
         rule = rule.when(message.rlike(pattern), F.lit(code))

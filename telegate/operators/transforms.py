@@ -18,6 +18,7 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 def apply_steps(df: DataFrame, steps: Iterable[Step]) -> DataFrame:
+    """Apply user steps in order."""
     for step in steps:
         df = df.transform(step)
     return df

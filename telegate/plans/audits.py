@@ -93,6 +93,7 @@ def run_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Print the suite report for a tables folder; exit status 1 when any assertion fails."""
     args = sys.argv[1:] if argv is None else argv
     if len(args) != 1:
         print("usage: python -m telegate.plans.audits TABLES_DIR", file=sys.stderr)

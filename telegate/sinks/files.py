@@ -16,6 +16,7 @@ BATCH_COLUMN = "batch_id"
 
 
 def batch_location(table_location: str, batch_id: int) -> str:
+    """The folder micro-batch ``batch_id`` owns in a table."""
     return f"{table_location.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}"
 
 

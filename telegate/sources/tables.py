@@ -57,6 +57,7 @@ TABLE_SCHEMAS = {
 
 
 def table_location(tables_dir: str, name: str) -> str:
+    """Where table ``name`` of a tables folder is stored."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -98,10 +99,12 @@ def spread_small_input(spark: SparkSession, df: DataFrame, key: str) -> DataFram
 
 
 def read_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored clean table, with its declared schema."""
     return read_table(spark, tables_dir, "clean_readings")
 
 
 def read_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored dead-letter table, with its declared schema."""
     return read_table(spark, tables_dir, "dead_letters")
 
 

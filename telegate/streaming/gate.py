@@ -111,10 +111,12 @@ def start_gate(
 
 
 def read_clean_table(spark: SparkSession, location: str) -> DataFrame:
+    """The clean table the gate wrote (message id kept)."""
     return read_batches(spark, location, CLEAN_TABLE_SCHEMA)
 
 
 def read_dead_letter_table(spark: SparkSession, location: str) -> DataFrame:
+    """The dead-letter table the gate wrote (message id and error codes kept)."""
     return read_batches(spark, location, DEAD_LETTER_TABLE_SCHEMA)
 
 

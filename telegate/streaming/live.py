@@ -104,6 +104,7 @@ def start_live_error_rate(
 
 
 def read_live_error_rate(spark: SparkSession, location: str) -> DataFrame:
+    """The live per-minute error rate as it stands: newest counts per minute."""
     latest = _latest(spark, location, MINUTE_COUNTS_SCHEMA, ["metric_minute"])
     total = F.col("final_clean_count") + F.col("final_error_count")
     return latest.select(
@@ -155,6 +156,7 @@ def start_live_throughput(
 
 
 def read_live_throughput(spark: SparkSession, location: str, width_seconds: int = 60) -> DataFrame:
+    """Live throughput as it stands: newest counts per window, events per second."""
     latest = _latest(spark, location, WINDOW_COUNTS_SCHEMA, ["window_start"])
     total = F.col("clean_events") + F.col("rejected_events")
     return latest.select(
@@ -190,6 +192,7 @@ def start_live_rejects_by_device(
 
 
 def read_live_top_error_devices(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
+    """The ``k`` devices with the most rejects as the live counts stand."""
     latest = _latest(spark, location, DEVICE_COUNTS_SCHEMA, ["device_id"])
     return top_devices(latest, "reject_count", k)
 
