@@ -98,6 +98,12 @@ def test_restart_after_stop_and_replay_is_exact(spark, landed, scratch_dir, sf00
     crc = os.path.join(cp, "commits", f".{last}.crc")
     if os.path.exists(crc):
         os.remove(crc)
+    # ... and it crashed between its two writes: the dead-letter share is missing.
+    import shutil
+
+    dead_share = os.path.join(dead, f"batch_id={last}")
+    if os.path.exists(dead_share):
+        shutil.rmtree(dead_share)
     live.run_to_end(start_gate(_source(spark, partial), clean, dead, cp, DRAIN), 600)
     streamed = read_gate_tables(spark, clean, dead)
     batch = gate_reports.batch_gate_rows(spark, batch_dir)
@@ -227,3 +233,15 @@ def test_gate_command_line_drains_a_folder(spark, landed, scratch_dir):
                  "--checkpoint", f"{scratch_dir}/cp", "--drain"]) == 0
     streamed = read_gate_tables(spark, clean, dead)
     assert_same_bag(streamed.collect(), gate_reports.batch_gate_rows(spark, batch_dir).collect())
+
+
+def test_bounded_copy_removal_on_ordered_arrivals(spark, landed, scratch_dir):
+    _, batch_dir, _, in_order_dir = landed
+    clean, dead = f"{scratch_dir}/clean", f"{scratch_dir}/dead"
+    query = start_gate(
+        _source(spark, in_order_dir), clean, dead, f"{scratch_dir}/cp", DRAIN, dedup_horizon="1 hour"
+    )
+    live.run_to_end(query, 600)
+    streamed = read_gate_tables(spark, clean, dead)
+    in_order = gate_reports.batch_gate_rows(spark, batch_dir)
+    assert_same_bag(streamed.collect(), in_order.collect())
