@@ -245,3 +245,40 @@ def test_bounded_copy_removal_on_ordered_arrivals(spark, landed, scratch_dir):
     streamed = read_gate_tables(spark, clean, dead)
     in_order = gate_reports.batch_gate_rows(spark, batch_dir)
     assert_same_bag(streamed.collect(), in_order.collect())
+
+
+def test_live_metric_and_batches_resume_after_restart(spark, landed, scratch_dir):
+    stream_dir, batch_dir, parts, in_order_dir = landed
+    landing = f"{scratch_dir}/landing"
+    in_order = [pq.read_table(os.path.join(in_order_dir, f"part-{i:03d}.parquet")) for i in range(4)]
+    _land(landing, in_order[:2])
+
+    def run_both():
+        q1 = live.start_live_error_rate(
+            _source(spark, landing), f"{scratch_dir}/rate", f"{scratch_dir}/cp_rate", DRAIN
+        )
+        live.run_to_end(q1, 600)
+        clean = gate.tag_messages(_source(spark, landing)).where(F.col("is_valid")).select(
+            "device_id", "seq", "ingest_ts"
+        )
+        q2 = stream_batches.start_batch_collector(
+            clean, f"{scratch_dir}/b", f"{scratch_dir}/cp_b", trigger=DRAIN
+        )
+        live.run_to_end(q2, 600)
+
+    run_both()
+    for i, t in enumerate(in_order[2:], start=2):
+        path = os.path.join(landing, f"part-{i:03d}.parquet")
+        pq.write_table(t, path)
+        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+    run_both()
+    expected_rate = gate_reports.gate_error_rate_per_minute(spark, batch_dir)
+    assert_same_bag(live.read_live_error_rate(spark, f"{scratch_dir}/rate").collect(), expected_rate.collect())
+    from telegate.sources.tables import read_messages
+
+    tagged = gate.tag_messages(read_messages(spark, batch_dir))
+    rows = gate.distinct_by_seq(tagged.where(F.col("is_valid")).select("seq", "device_id", "ingest_ts"))
+    assert_same_bag(
+        stream_batches.read_batches_table(spark, f"{scratch_dir}/b").collect(),
+        batching.collect_batches(rows).collect(),
+    )
