@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telegate.operators import metrics
+from telegate.sinks.snapshot import table_exists
 
 TABLE_SCHEMA = T.StructType(
     [
@@ -37,13 +38,9 @@ def _day(minute):
 
 def read_metric_table(spark: SparkSession, location: str) -> DataFrame:
     """The stored metric, one row per minute (``day`` partition column dropped)."""
-    try:
-        df = spark.read.schema(TABLE_SCHEMA).parquet(location)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        df = spark.createDataFrame([], TABLE_SCHEMA)
-    return df.select(*METRIC_COLUMNS)
+    if not table_exists(spark, location):
+        return spark.createDataFrame([], TABLE_SCHEMA).select(*METRIC_COLUMNS)
+    return spark.read.schema(TABLE_SCHEMA).parquet(location).select(*METRIC_COLUMNS)
 
 
 def upsert_increment(
@@ -54,18 +51,15 @@ def upsert_increment(
         "metric_minute", "final_clean_count", "final_error_count"
     )
     delta = delta.withColumn("day", _day(F.col("metric_minute")))
-    touched = delta.select("day").distinct()
-    stored = spark.read.schema(TABLE_SCHEMA).parquet(location) if _exists(spark, location) else None
-    parts = [delta]
-    if stored is not None:
-        parts.append(
+    merged = delta
+    if table_exists(spark, location):
+        touched = delta.select("day").distinct()
+        stored = spark.read.schema(TABLE_SCHEMA).parquet(location)
+        merged = merged.unionByName(
             stored.join(touched, "day", "left_semi").select(
                 "metric_minute", "final_clean_count", "final_error_count", "day"
             )
         )
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
     total = F.col("final_clean_count") + F.col("final_error_count")
     merged = (
         merged.groupBy("day", "metric_minute")
@@ -90,10 +84,3 @@ def upsert_increment(
         .partitionBy("day")
         .parquet(location)
     )
-
-
-def _exists(spark: SparkSession, location: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)

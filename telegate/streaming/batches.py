@@ -6,10 +6,10 @@ reaches ``max_size`` rows, when the next row arrives ``timeout`` or more after t
 previous one, or when the watermark on arrival time passes the idle timeout.
 
 Every trigger emits the batches it closed and, as a provisional row, each
-touched device's open batch; rows go to the micro-batch's own folder of a
-change-log table. The newest row per ``(device, batch)`` is the batch as it
-stands; an open batch that is never extended is closed by its timeout, so a
-reader reports it as flushed by timeout.
+touched device's open batch; they are upserted by ``(device, batch)`` into a
+snapshot table, so it holds every batch as it stands. An open batch that is
+never extended is closed by its timeout, so a reader reports it as flushed by
+timeout.
 
 Rows of one device must arrive in arrival-time order (as in a topic partition
 keyed by device); a copy of a message already placed in a batch is skipped.
@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from telegate.sinks.files import BATCH_COLUMN, read_batches, write_batch
+from telegate.sinks.snapshot import bucket_of, read_snapshot, upsert_rows
 
 OUTPUT_SCHEMA = T.StructType(
     [
@@ -120,7 +120,8 @@ def start_batch_collector(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, location, batch_id)
+        if not batch.isEmpty():
+            upsert_rows(batch, location, ["device_id", "batch_index"], bucket_of(F.col("device_id")))
 
     return (
         batches.writeStream.outputMode("update")
@@ -133,17 +134,14 @@ def start_batch_collector(
 
 def read_batches_table(spark: SparkSession, location: str, max_size: int = 10) -> DataFrame:
     """Every batch as it stands; open batches are reported as closed by timeout."""
-    rows = read_batches(spark, location, OUTPUT_SCHEMA, keep_batch_id=True)
-    values = ["first_seq", "last_seq", "n_rows", "flushed_by"]
-    newest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN))
-    latest = rows.groupBy("device_id", "batch_index").agg(newest.alias("_v"))
-    cause = F.col("_v.flushed_by")
-    return latest.select(
+    rows = read_snapshot(spark, location, OUTPUT_SCHEMA)
+    cause = F.col("flushed_by")
+    return rows.select(
         "device_id",
         "batch_index",
-        F.col("_v.first_seq").alias("first_seq"),
-        F.col("_v.last_seq").alias("last_seq"),
-        F.col("_v.n_rows").alias("n_rows"),
-        F.when(cause == OPEN, F.when(F.col("_v.n_rows") == max_size, F.lit("size"))
+        "first_seq",
+        "last_seq",
+        "n_rows",
+        F.when(cause == OPEN, F.when(F.col("n_rows") == max_size, F.lit("size"))
                .otherwise(F.lit("timeout"))).otherwise(cause).alias("flushed_by"),
     )

@@ -4,9 +4,10 @@ devices with the most rejects, refreshed on every trigger.
 Each is one streaming query: the envelope stream goes through the gate (copies
 removed by ``seq``), is reduced to one compact row per message, and feeds a
 streaming aggregation in update mode. Every trigger emits only the keys it
-changed, which ``foreachBatch`` writes to the micro-batch's own folder of a
-change-log table (replays replace that folder). A reader takes the newest row
-per key, so the table always shows current totals.
+changed, with their current totals, and ``foreachBatch`` upserts them into a
+snapshot table partitioned by day (or by a hash of the device): only the touched
+partitions are rewritten, a replayed micro-batch writes the same values again,
+and a reader scans the current rows only.
 
 No watermark is used: a late message updates its old minute. Aggregation state
 holds one row per minute (or device), which grows slowly; removing copies holds
@@ -15,7 +16,7 @@ one entry per message id unless ``dedup_horizon`` bounds it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +25,7 @@ from telegate.functions.timefn import minute_bucket
 from telegate.operators.contract import TELEMETRY, Contract
 from telegate.operators.gate import tag_messages
 from telegate.operators.metrics import safe_percentage, top_devices
-from telegate.sinks.files import BATCH_COLUMN, read_batches, write_batch
+from telegate.sinks.snapshot import bucket_of, day_of, read_snapshot, upsert_rows
 from telegate.streaming.gate import without_copies
 
 
@@ -48,11 +49,17 @@ def message_outcomes(
     return without_copies(outcome, dedup_horizon)
 
 
-def _start_changelog(
-    aggregated: DataFrame, location: str, checkpoint_location: str, trigger: dict | None
+def _start_snapshot(
+    aggregated: DataFrame,
+    location: str,
+    checkpoint_location: str,
+    trigger: dict | None,
+    keys: list[str],
+    partition: Column,
 ) -> StreamingQuery:
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, location, batch_id)
+        if not batch.isEmpty():
+            upsert_rows(batch, location, keys, partition)
 
     return (
         aggregated.writeStream.outputMode("update")
@@ -63,16 +70,6 @@ def _start_changelog(
     )
 
 
-def _latest(spark: SparkSession, location: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """Newest row per key of a change-log table."""
-    rows = read_batches(spark, location, schema, keep_batch_id=True)
-    values = [c for c in schema.fieldNames() if c not in keys]
-    newest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH_COLUMN))
-    return rows.groupBy(*keys).agg(newest.alias("_v")).select(
-        *keys, *[F.col(f"_v.{c}").alias(c) for c in values]
-    )
-
-
 MINUTE_COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("metric_minute", T.TimestampType()),
@@ -100,12 +97,14 @@ def start_live_error_rate(
             F.sum(F.when(~clean, counted).otherwise(F.lit(0).cast("long"))).alias("final_error_count"),
         )
     )
-    return _start_changelog(agg, location, checkpoint_location, trigger)
+    return _start_snapshot(
+        agg, location, checkpoint_location, trigger, ["metric_minute"], day_of(F.col("metric_minute"))
+    )
 
 
 def read_live_error_rate(spark: SparkSession, location: str) -> DataFrame:
-    """The live per-minute error rate as it stands: newest counts per minute."""
-    latest = _latest(spark, location, MINUTE_COUNTS_SCHEMA, ["metric_minute"])
+    """The live per-minute error rate as it stands."""
+    latest = read_snapshot(spark, location, MINUTE_COUNTS_SCHEMA)
     total = F.col("final_clean_count") + F.col("final_error_count")
     return latest.select(
         "metric_minute",
@@ -152,12 +151,14 @@ def start_live_throughput(
             "rejected_events",
         )
     )
-    return _start_changelog(agg, location, checkpoint_location, trigger)
+    return _start_snapshot(
+        agg, location, checkpoint_location, trigger, ["window_start"], day_of(F.col("window_start"))
+    )
 
 
 def read_live_throughput(spark: SparkSession, location: str, width_seconds: int = 60) -> DataFrame:
-    """Live throughput as it stands: newest counts per window, events per second."""
-    latest = _latest(spark, location, WINDOW_COUNTS_SCHEMA, ["window_start"])
+    """Live throughput as it stands: counts per window and events per second."""
+    latest = read_snapshot(spark, location, WINDOW_COUNTS_SCHEMA)
     total = F.col("clean_events") + F.col("rejected_events")
     return latest.select(
         "window_start",
@@ -188,12 +189,14 @@ def start_live_rejects_by_device(
         .groupBy("device_id")
         .agg(F.count(F.lit(1)).alias("reject_count"))
     )
-    return _start_changelog(agg, location, checkpoint_location, trigger)
+    return _start_snapshot(
+        agg, location, checkpoint_location, trigger, ["device_id"], bucket_of(F.col("device_id"))
+    )
 
 
 def read_live_top_error_devices(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
     """The ``k`` devices with the most rejects as the live counts stand."""
-    latest = _latest(spark, location, DEVICE_COUNTS_SCHEMA, ["device_id"])
+    latest = read_snapshot(spark, location, DEVICE_COUNTS_SCHEMA)
     return top_devices(latest, "reject_count", k)
 
 

@@ -124,7 +124,7 @@ def test_live_error_rate_ends_at_batch_metric(spark, landed, scratch_dir):
     location = f"{scratch_dir}/live"
     query = live.start_live_error_rate(_source(spark, stream_dir), location, f"{scratch_dir}/cp", DRAIN)
     live.run_to_end(query, 600)
-    assert spark.read.parquet(location).select("batch_id").distinct().count() > 1
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) > 1
     expected = gate_reports.gate_error_rate_per_minute(spark, batch_dir)
     assert_same_bag(live.read_live_error_rate(spark, location).collect(), expected.collect())
 
