@@ -120,8 +120,15 @@ def start_batch_collector(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            upsert_rows(batch, location, ["device_id", "batch_index"], bucket_of(F.col("device_id")))
+        # Read more than once below; keep it instead of re-running the state step.
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                upsert_rows(
+                    batch, location, ["device_id", "batch_index"], bucket_of(F.col("device_id"))
+                )
+        finally:
+            batch.unpersist()
 
     return (
         batches.writeStream.outputMode("update")

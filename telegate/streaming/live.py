@@ -58,8 +58,14 @@ def _start_snapshot(
     partition: Column,
 ) -> StreamingQuery:
     def process(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            upsert_rows(batch, location, keys, partition)
+        # The batch is read more than once; keep it instead of re-running the
+        # stateful aggregation for each read.
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                upsert_rows(batch, location, keys, partition)
+        finally:
+            batch.unpersist()
 
     return (
         aggregated.writeStream.outputMode("update")
