@@ -2,7 +2,7 @@
 
 Each upsert receives rows with absolute values for some keys (as an update-mode
 streaming aggregation emits them) and replaces those keys' rows. The table is
-partitioned by a column derived from the key (a day, a hash bucket); an upsert
+partitioned by a column derived from the key (a month, a hash bucket); an upsert
 reads only the partitions it touches, drops the rows it replaces, adds the new
 ones and overwrites just those partitions. Replaying an upsert gives the same
 table, and reading the table costs its current size, not the history of updates.
@@ -37,9 +37,8 @@ def upsert_rows(
         stored = spark.read.parquet(location)
         touched = stored.join(new.select(PART).distinct(), PART, "left_semi")
         kept = touched.join(new.select(*keys), list(keys), "left_anti")
-        merged = kept.unionByName(new)
-    # The new content is read from the partitions it replaces; cut the lineage.
-    merged = merged.checkpoint()
+        # The new content is read from the partitions it replaces; cut the lineage.
+        merged = kept.unionByName(new).checkpoint()
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -56,9 +55,10 @@ def read_snapshot(spark: SparkSession, location: str, schema: T.StructType) -> D
     return spark.read.schema(full).parquet(location).drop(PART)
 
 
-def day_of(ts: Column) -> Column:
-    """A day partition for a time key."""
-    return F.coalesce(F.date_format(ts, "yyyy-MM-dd"), F.lit("none"))
+def month_of(ts: Column) -> Column:
+    """A month partition for a time key: a month of minutes is at most 44,640 rows,
+    so partitions stay few and an upsert rewrites little."""
+    return F.coalesce(F.date_format(ts, "yyyy-MM"), F.lit("none"))
 
 
 def bucket_of(key: Column, buckets: int = 64) -> Column:

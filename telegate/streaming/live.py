@@ -5,7 +5,7 @@ Each is one streaming query: the envelope stream goes through the gate (copies
 removed by ``seq``), is reduced to one compact row per message, and feeds a
 streaming aggregation in update mode. Every trigger emits only the keys it
 changed, with their current totals, and ``foreachBatch`` upserts them into a
-snapshot table partitioned by day (or by a hash of the device): only the touched
+snapshot table partitioned by month (or by a hash of the device): only the touched
 partitions are rewritten, a replayed micro-batch writes the same values again,
 and a reader scans the current rows only.
 
@@ -25,7 +25,7 @@ from telegate.functions.timefn import minute_bucket
 from telegate.operators.contract import TELEMETRY, Contract
 from telegate.operators.gate import tag_messages
 from telegate.operators.metrics import safe_percentage, top_devices
-from telegate.sinks.snapshot import bucket_of, day_of, read_snapshot, upsert_rows
+from telegate.sinks.snapshot import bucket_of, month_of, read_snapshot, upsert_rows
 from telegate.streaming.gate import without_copies
 
 
@@ -104,7 +104,7 @@ def start_live_error_rate(
         )
     )
     return _start_snapshot(
-        agg, location, checkpoint_location, trigger, ["metric_minute"], day_of(F.col("metric_minute"))
+        agg, location, checkpoint_location, trigger, ["metric_minute"], month_of(F.col("metric_minute"))
     )
 
 
@@ -158,7 +158,7 @@ def start_live_throughput(
         )
     )
     return _start_snapshot(
-        agg, location, checkpoint_location, trigger, ["window_start"], day_of(F.col("window_start"))
+        agg, location, checkpoint_location, trigger, ["window_start"], month_of(F.col("window_start"))
     )
 
 
