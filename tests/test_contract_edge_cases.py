@@ -153,6 +153,7 @@ def test_custom_contract_on_made_up_rows(spark):
             FieldSpec("priority", "priority", "string", (one_of_rule(["1-URGENT", "5-LOW"]),)),
         ),
     )
+    # Made-up orders: bounds, NaN, nulls, wrong case and a padded value.
     rows = [
         (1, 1000.0, "1-URGENT"),
         (2, 450000.01, "5-LOW"),
