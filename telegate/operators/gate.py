@@ -158,6 +158,26 @@ def distinct_by_seq(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def remove_copies(rows: DataFrame, messages: DataFrame) -> DataFrame:
+    """One row per message id, shuffling only the ids that repeat.
+
+    Repeated ids are found from the ``seq`` column of ``messages`` alone (a few
+    bytes per message, read without the bodies). Rows with an id that does not
+    repeat pass through an anti-join; only rows of repeated ids go through
+    ``distinct``. Adaptive execution broadcasts the repeated ids when they turn
+    out small (the usual case: copies are a small share), so the bulk of ``rows``
+    is never shuffled; when they are many it falls back to a shuffle join.
+    ``rows`` is read twice, so callers should persist it."""
+    repeated = (
+        messages.groupBy("seq").agg(F.count(F.lit(1)).alias("_copies"))
+        .where(F.col("_copies") > 1)
+        .select("seq")
+    )
+    singles = rows.join(repeated, "seq", "left_anti")
+    copies = rows.join(repeated, "seq", "left_semi").distinct()
+    return singles.unionByName(copies)
+
+
 def validated(messages: DataFrame, contract: Contract = TELEMETRY) -> DataFrame:
     """One row per distinct message with its validation tags."""
     cols = ["seq", "is_valid", "device_id", "event_timestamp", "temperature_value",

@@ -257,3 +257,15 @@ def test_batches_match_python_on_random_arrivals(spark):
             seq += 1
     df = spark.createDataFrame(rows, "device_id string, seq long, ingest_ts timestamp").repartition(5)
     assert_same_bag(batching.collect_batches(df).collect(), _python_batches(rows))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_batch_gate_tables_hold_each_message_once(spark, request, which, scratch_dir):
+    from telegate.sources.tables import read_messages
+    from telegate.streaming.gate import read_gate_tables
+
+    tables_dir = request.getfixturevalue(which)
+    clean, dead = f"{scratch_dir}/clean", f"{scratch_dir}/dead"
+    jobs.run_batch_gate(spark, read_messages(spark, tables_dir), clean, dead)
+    written = read_gate_tables(spark, clean, dead)
+    assert_same_bag(written.collect(), gate_reports.batch_gate_rows(spark, tables_dir).collect())
