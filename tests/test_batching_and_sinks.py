@@ -157,9 +157,11 @@ def test_metric_upsert_equals_full_recompute(spark, sf001, scratch_dir):
         )
 
 
-def test_json_messages_are_accepted_exactly_when_row_is_valid(spark, sf001):
-    published = jobs.sink_json_messages(spark, sf001).collect()
-    stored = read_clean(spark, sf001).collect()
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_json_messages_are_accepted_exactly_when_row_is_valid(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    published = jobs.sink_json_messages(spark, tables_dir).collect()
+    stored = read_clean(spark, tables_dir).collect()
     assert len(published) == len(stored)
     assert all(m["msg_key"] is None for m in published)
     accepted = Counter(not bf.validate(bytes(m["value"]))[0] for m in published)
@@ -178,8 +180,9 @@ def test_json_messages_are_accepted_exactly_when_row_is_valid(spark, sf001):
         }
 
 
-def test_json_serialize_round_trips(spark, sf001):
-    for r in jobs.fn_json_serialize(spark, sf001).collect():
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_json_serialize_round_trips(spark, request, which):
+    for r in jobs.fn_json_serialize(spark, request.getfixturevalue(which)).collect():
         obj = json.loads(r["json_text"])
         assert set(obj) == {"device_id", "event_timestamp", "temperature_value", "humidity_value",
                             "is_valid_record"}
