@@ -272,3 +272,29 @@ def test_batch_gate_tables_hold_each_message_once(spark, request, which, scratch
     jobs.run_batch_gate(spark, read_messages(spark, tables_dir), clean, dead)
     written = read_gate_tables(spark, clean, dead)
     assert_same_bag(written.collect(), gate_reports.batch_gate_rows(spark, tables_dir).collect())
+
+
+def test_reason_pairs_read_both_formats(spark):
+    from telegate.operators.reasons import reason_pairs
+
+    # Made-up dead-letter reasons in the compact and the prose format.
+    rows = [
+        ("d1", "temperature:out_of_range; humidity:missing"),
+        ("d2", "2 problem(s) in reading\n  device_id: field required\n  temperature: 500.0 outside [-50, 100]"),
+        ("d3", "1 problem(s) in reading\n  timestamp: cannot read 'now' as a time"),
+        ("d4", "1 problem(s) in reading\n  payload: not a JSON object"),
+        ("d5", "1 problem(s) in reading\n  humidity: expected a number, got 'x'"),
+        ("d6", ""),
+        ("d7", "something odd"),
+    ]
+    df = spark.createDataFrame(rows, "device_id string, error_reason_description string")
+    got = sorted((r["device_id"], r["field"], r["rule"]) for r in reason_pairs(df).collect())
+    assert got == sorted([
+        ("d1", "temperature", "out_of_range"), ("d1", "humidity", "missing"),
+        ("d2", "device_id", "missing"), ("d2", "temperature", "out_of_range"),
+        ("d3", "timestamp", "invalid_type"),
+        ("d4", "payload", "malformed_payload"),
+        ("d5", "humidity", "invalid_type"),
+        ("d6", "unknown", "unparsed"),
+        ("d7", "unknown", "other"),
+    ])
