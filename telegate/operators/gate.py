@@ -26,6 +26,9 @@ no hot key.
 
 from __future__ import annotations
 
+import functools
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +64,18 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def _jvm_key() -> int:
+    """Identifies the JVM the column expressions were built in."""
+    return id(SparkContext._gateway)
+
+
+@functools.lru_cache(maxsize=16)
+def _built_checks(contract: Contract, jvm_key: int):
+    # Column expressions are unresolved trees that depend only on the contract;
+    # building them takes hundreds of calls into the JVM, so they are built once.
+    return staged_payload_checks(contract, "payload")
+
+
 def staged_fields(messages: DataFrame, contract: Contract = TELEMETRY):
     """Parsed messages with every contract field read and coerced once.
 
@@ -68,7 +83,7 @@ def staged_fields(messages: DataFrame, contract: Contract = TELEMETRY):
     field checks; ``raw_column`` and ``value_column`` name a field's VARIANT and
     coerced value in it."""
     df = parse_messages(messages)
-    stages, checks = staged_payload_checks(contract, "payload")
+    stages, checks = _built_checks(contract, _jvm_key())
     for stage in stages:
         df = df.select("*", *[c.alias(name) for name, c in stage.items()])
     return df, checks
@@ -99,12 +114,23 @@ def tag_messages(messages: DataFrame, contract: Contract = TELEMETRY) -> DataFra
     Copies are not removed here.
     """
     envelope = list(messages.columns)
-    df, checks = staged_fields(messages, contract)
-    n = len(checks)
-    df = df.select("*", *[c.error_code.alias(f"_e{i}") for i, c in enumerate(checks)])
+    df, _ = staged_fields(messages, contract)
+    codes, carried, tags = _built_tags(contract, _jvm_key())
+    df = df.select("*", *codes)
     # Barrier: a filter on the validity computed above stops here and reads the
     # error-code columns; everything after it is a projection that the optimizer
     # prunes to what the caller uses (reason text, dead-letter device).
+    df = df.select(*envelope, F.inline(F.array(F.struct(*carried))))
+    return df.select(*envelope, *tags)
+
+
+@functools.lru_cache(maxsize=16)
+def _built_tags(contract: Contract, jvm_key: int):
+    """The error-code columns, the columns carried across the barrier and the
+    final tag columns of ``tag_messages``, built once per contract and JVM."""
+    _, checks = _built_checks(contract, jvm_key)
+    n = len(checks)
+    codes = [c.error_code.alias(f"_e{i}") for i, c in enumerate(checks)]
     device = _device_index(contract)
     device_cols = [] if device is None else [f"_r{device}", f"_k{device}", f"_s{device}"]
     carried = (
@@ -113,9 +139,8 @@ def tag_messages(messages: DataFrame, contract: Contract = TELEMETRY) -> DataFra
         + [F.col(c) for c in device_cols]
         + ([] if device is not None else [F.col("payload")])
     )
-    df = df.select(*envelope, F.inline(F.array(F.struct(*carried))))
     parsed = F.col("_parsed")
-    codes = F.array_compact(F.array(*[F.col(f"_e{i}") for i in range(n)]))
+    code_list = F.array_compact(F.array(*[F.col(f"_e{i}") for i in range(n)]))
     reason = F.array_join(F.array_compact(F.array(*[c.error_message for c in checks])), "; ")
     all_ok = F.lit(True)
     for i in range(n):
@@ -126,18 +151,18 @@ def tag_messages(messages: DataFrame, contract: Contract = TELEMETRY) -> DataFra
         dead_device = value_or_default(
             F.col(f"_r{device}"), UNKNOWN_DEVICE, F.col(f"_k{device}"), F.col(f"_s{device}")
         )
-    return df.select(
-        *envelope,
+    tags = [
         parsed.alias("parse_ok"),
         (parsed & all_ok).alias("is_valid"),
-        F.when(parsed, codes).otherwise(F.array(F.lit(MALFORMED))).alias("error_codes"),
+        F.when(parsed, code_list).otherwise(F.array(F.lit(MALFORMED))).alias("error_codes"),
         F.when(parsed, reason).otherwise(F.lit(MALFORMED_MESSAGE)).alias("error_reason"),
         *[
             F.when(parsed & F.col(f"_e{i}").isNull(), F.col(f"_x{i}")).alias(c.spec.output)
             for i, c in enumerate(checks)
         ],
         F.when(parsed, dead_device).otherwise(F.lit(UNKNOWN_DEVICE)).alias("dead_letter_device_id"),
-    )
+    ]
+    return codes, carried, tags
 
 
 def _device_index(contract: Contract) -> int | None:
