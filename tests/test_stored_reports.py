@@ -102,6 +102,8 @@ def test_suite_fails_the_run_only_when_an_assertion_fails(spark, scratch_dir):
     assert audits.run_suite(spark, f"{scratch_dir}/good").count() == 4
     with pytest.raises(AssertionSuiteFailed):
         audits.run_suite(spark, f"{scratch_dir}/damaged")
+    assert audits.main([f"{scratch_dir}/good"]) == 0
+    assert audits.main([f"{scratch_dir}/damaged"]) == 1
     report = {r["assertion"]: r["failures"] for r in audits.assertion_report(spark, f"{scratch_dir}/damaged").collect()}
     assert report == {
         "device_id_not_null": 1,
