@@ -62,3 +62,8 @@ def odd_dir() -> str:
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="telegate-case-")
+
+
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return os.path.join(data_root(), "sf0.1")
