@@ -200,7 +200,7 @@ def test_iso_text_reads_back(spark, sf001):
         assert dt.datetime.fromisoformat(r["iso_text"]) == r["event_timestamp"].astimezone(dt.timezone.utc)
 
 
-@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+@pytest.mark.parametrize("which", ["sf001", "odd_dir", "sf01"])
 def test_heavy_hitters_guarantees(spark, request, which):
     tables_dir = request.getfixturevalue(which)
     exact = dict(
