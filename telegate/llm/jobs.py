@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telegate.llm import packing, quality_classifier, rule_cascade, toxicity
+from telegate.llm import mixture, packing, pivot_index, quality_classifier, rule_cascade, toxicity
 from telegate.session import prepare
 from telegate.sources.tables import read_table
 
@@ -47,3 +47,17 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     docs = read_table(spark, tables_dir, "documents")
     return toxicity.verdicts(docs, toxicity.train(docs, read_table(spark, tables_dir, "labels")))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    prepare(spark)
+    return pivot_index.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document in a mixture that holds sources in tempered proportions."""
+    prepare(spark)
+    docs = read_table(spark, tables_dir, "documents")
+    sized = docs.select("doc_id", "source", F.octet_length("text").cast("long").alias("n_bytes"))
+    return mixture.mix(sized, F.col("n_bytes"))
