@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telegate.llm import mixture, packing, pivot_index, quality_classifier, rule_cascade, toxicity
+from telegate.llm import mixture, order_minhash, packing, pivot_index, quality_classifier, rule_cascade, toxicity
 from telegate.session import prepare
 from telegate.sources.tables import read_table
 
@@ -61,3 +61,9 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     sized = docs.select("doc_id", "source", F.octet_length("text").cast("long").alias("n_bytes"))
     return mixture.mix(sized, F.col("n_bytes"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of copies and near copies that each document belongs to."""
+    prepare(spark)
+    return order_minhash.duplicate_classes(read_table(spark, tables_dir, "documents"))
