@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telegate.llm import mixture, order_minhash, packing, pivot_index, quality_classifier, rule_cascade, toxicity
+from telegate.llm import mixture, order_minhash, packing, pivot_index, quality_classifier, repeated_spans, rule_cascade, toxicity
 from telegate.session import prepare
 from telegate.sources.tables import read_table
 
@@ -67,3 +67,10 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of copies and near copies that each document belongs to."""
     prepare(spark)
     return order_minhash.duplicate_classes(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier one, and a digest of what is left."""
+    prepare(spark)
+    cleaned = repeated_spans.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
