@@ -8,7 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telegate.llm import mixture, order_minhash, packing, pivot_index, quality_classifier, repeated_spans, rule_cascade, toxicity
+from telegate.llm import (
+    license_scan,
+    mixture,
+    order_minhash,
+    packing,
+    pivot_index,
+    quality_classifier,
+    repeated_spans,
+    rule_cascade,
+    toxicity,
+)
 from telegate.session import prepare
 from telegate.sources.tables import read_table
 
@@ -74,3 +84,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     cleaned = repeated_spans.remove_repeats(read_table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with the wording it follows and how it differs."""
+    prepare(spark)
+    return license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))

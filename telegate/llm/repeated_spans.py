@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 SPAN = 50
 PIECE = 24
-CELL_BYTES = 8 << 20
+CELL_BYTES = 2 << 20
 BUCKET_BYTES = 16 << 20
 LAST = (1 << 63) - 1
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -58,10 +58,10 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     n = len(text)
     pairs = text.astype(np.uint16) << 8 | np.roll(text, -1)
     order = np.arange(n, dtype=np.int32)
+    pairs = np.roll(pairs, 2)  # the pair before each position
     for _ in range(SPAN // 2):
-        before = order - 2
-        before[before < 0] += n
-        order = before[np.argsort(pairs[before], kind="stable")]
+        order = order[np.argsort(pairs[order], kind="stable")] - 2
+        order[order < 0] += n
     return order
 
 
@@ -71,17 +71,19 @@ def merge_orders(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ``a`` and ``b`` hold the symbol pair before each row of a block. Returns the interval
     number of every row of ``a`` and of ``b``.
     """
-    symbols = np.concatenate([a, b])
-    from_b = np.arange(len(symbols)) >= len(a)
-    interval = np.zeros(len(symbols), np.int32)
+    symbols = np.sort(np.concatenate([a, b]), kind="stable")
+    new_symbol = symbols[1:] != symbols[:-1]
+    read = np.empty_like(symbols)
+    rows = (np.arange(len(symbols)) >= len(a)).astype(np.int32)  # twice the interval, plus 1 for rows of b
     for _ in range(SPAN // 2):
-        read = np.empty_like(symbols)
-        read[~from_b], read[from_b] = a, b  # each block's symbols in its own order
-        order = np.argsort(read, kind="stable")
-        from_b, read, interval = from_b[order], read[order], interval[order]
-        new = (read[1:] != read[:-1]) | (interval[1:] != interval[:-1])
-        interval = np.concatenate([[0], np.cumsum(new, dtype=np.int32)])
-    return interval[~from_b], interval[from_b]
+        from_b = (rows & 1).view(np.uint32).astype(bool)
+        read[np.flatnonzero(~from_b)], read[np.flatnonzero(from_b)] = a, b  # each block's symbols in its own order
+        rows = rows[np.argsort(read, kind="stable")]
+        interval = rows >> 1
+        interval[1:] = np.cumsum(new_symbol | (interval[1:] != interval[:-1]), dtype=np.int32)
+        interval[:1] = 0
+        rows = interval << 1 | rows & 1
+    return rows[rows & 1 == 0] >> 1, rows[rows & 1 == 1] >> 1
 
 
 def first_holders(strings: list[bytes], holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
