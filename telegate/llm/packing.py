@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
-GROUP_DOCUMENTS = 8192
+GROUP_DOCUMENTS = 2048
+ROWS_AT_ONCE = 512
 SPECIAL = {"<|endoftext|>": 50256}
 SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
@@ -57,7 +58,7 @@ def tokenise(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(ranks_file)
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, ROWS_AT_ONCE)):
             row, start, length, crc, total, ids = [], [], [], [], [], []
             for k, body in enumerate(batch.column(1).to_pylist()):
                 tokens = np.append(encoding.encode_to_numpy(body or "", allowed_special="all"), end_token).astype("<u4")
