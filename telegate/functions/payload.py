@@ -18,9 +18,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that spells a decimal number: sign, digits, fraction, exponent; no spaces.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Text that spells a non-finite double in any letter case, with an optional sign.
-NON_FINITE_TEXT = r"(?i)^[+-]?(nan|inf|infinity)$"
+NON_FINITE_TEXT = r"(?i)^[+-]?(nan|inf|infinity)\z"
 # JSON white space before the opening brace of an object.
 OBJECT_START = r"^[ \t\n\r]*\{"
 

@@ -16,9 +16,13 @@ from telegate.functions.payload import DECIMAL_TEXT, json_kind, variant_text
 # hh:mm, optional :ss with 1 to 6 fraction digits, then optionally Z or +hh:mm.
 ISO_TIMESTAMP_TEXT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
+# Decimals beyond the fourteenth: all zero, or not.
+FINE_ZEROS = r"(\.[0-9]{14})0+\z"
+FINE_DIGITS = r"(\.[0-9]{14})[0-9]+\z"
+
 # Epoch numbers whose absolute value exceeds this are milliseconds, else seconds.
 EPOCH_MILLIS_ABOVE = 20_000_000_000
 # First and last microsecond of years 1 to 9999, UTC.
@@ -58,7 +62,9 @@ def iso_text_to_timestamp(s: Column) -> Column:
 def epoch_text_to_micros(s: Column) -> Column:
     """A decimal number as epoch seconds, or milliseconds above 2e10 in absolute
     value, in microseconds truncated toward the past; null outside years 1-9999."""
-    dec = s.try_cast("decimal(30,9)")
+    # A cast rounds digits it has no room for; one digit stands for all of them instead.
+    cut = F.regexp_replace(F.regexp_replace(s, FINE_ZEROS, "$1"), FINE_DIGITS, "$11")
+    dec = cut.try_cast("decimal(30,15)")
     scaled = F.when(F.abs(dec) > F.lit(EPOCH_MILLIS_ABOVE), dec * F.lit(1000)).otherwise(
         dec * F.lit(1_000_000)
     )

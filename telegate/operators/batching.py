@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 from telegate import session
 
-BATCH_COLUMNS = ["device_id", "batch_index", "first_seq", "last_seq", "n_rows", "flushed_by"]
 
 
 def assign_batches(

@@ -240,9 +240,6 @@ def custom_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("seq", "device_id", "temperature_value", "temperature_f")
 
 
-REJECT_CODE_COLUMNS = ["metric_minute", "error_code", "n_messages"]
-
-
 def reject_codes_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected messages per minute of arrival and per error code."""
     tagged = _tagged(spark, tables_dir)

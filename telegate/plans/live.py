@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from telegate import session
 from telegate.operators.gate import CLEAN_COLUMNS, DEAD_LETTER_COLUMNS, tag_messages
 from telegate.sources.streams import file_message_stream
-from telegate.sources.tables import ENVELOPE_SCHEMA
+from telegate.sources.tables import ENVELOPE_SCHEMA, is_folder, table_location
 from telegate.streaming import batches as stream_batches
 from telegate.streaming import live
 from telegate.streaming.gate import (
@@ -27,12 +27,15 @@ from telegate.streaming.gate import (
 )
 
 DRAIN = {"availableNow": True}
-TIMEOUT_SECONDS = 3600.0
 MESSAGES_FILE = "telemetry_messages.parquet"
 
 
 def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic table as a stream, whether it is one file or a folder of files."""
     session.prepare(spark)
+    location = table_location(tables_dir, "telemetry_messages")
+    if is_folder(spark, location):
+        return file_message_stream(spark, location)
     return file_message_stream(spark, tables_dir, file_glob=MESSAGES_FILE)
 
 
@@ -40,7 +43,7 @@ def _run_gate(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
     root = session.scratch_location(spark, "stream-gate")
     clean, dead = f"{root}/clean", f"{root}/dead_letter"
     query = start_gate(_source(spark, tables_dir), clean, dead, f"{root}/checkpoint", DRAIN)
-    live.run_to_end(query, TIMEOUT_SECONDS)
+    live.run_to_end(query)
     return clean, dead
 
 
@@ -75,7 +78,7 @@ def source_message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         .trigger(**DRAIN)
         .start()
     )
-    live.run_to_end(query, TIMEOUT_SECONDS)
+    live.run_to_end(query)
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{root}/envelopes")
 
 
@@ -85,7 +88,7 @@ def stream_live_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = live.start_live_error_rate(
         _source(spark, tables_dir), f"{root}/table", f"{root}/checkpoint", DRAIN
     )
-    live.run_to_end(query, TIMEOUT_SECONDS)
+    live.run_to_end(query)
     return live.read_live_error_rate(spark, f"{root}/table")
 
 
@@ -95,7 +98,7 @@ def stream_live_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = live.start_live_throughput(
         _source(spark, tables_dir), f"{root}/table", f"{root}/checkpoint", 60, DRAIN
     )
-    live.run_to_end(query, TIMEOUT_SECONDS)
+    live.run_to_end(query)
     return live.read_live_throughput(spark, f"{root}/table", 60)
 
 
@@ -105,7 +108,7 @@ def stream_live_top_error_devices(spark: SparkSession, tables_dir: str) -> DataF
     query = live.start_live_rejects_by_device(
         _source(spark, tables_dir), f"{root}/table", f"{root}/checkpoint", DRAIN
     )
-    live.run_to_end(query, TIMEOUT_SECONDS)
+    live.run_to_end(query)
     return live.read_live_top_error_devices(spark, f"{root}/table", 10)
 
 
@@ -118,5 +121,5 @@ def stream_collect_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = stream_batches.start_batch_collector(
         clean, f"{root}/table", f"{root}/checkpoint", trigger=DRAIN
     )
-    live.run_to_end(query, TIMEOUT_SECONDS)
+    live.run_to_end(query)
     return stream_batches.read_batches_table(spark, f"{root}/table")

@@ -8,25 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 # ``{clean}`` and ``{dead}``: clean rows at event time, rejects at processing
 # time, devices counted when not null, newest minute first.
 ERROR_RATE_VIEW_SQL = """
-SELECT metric_minute,
-       SUM(clean_n) AS final_clean_count,
-       SUM(error_n) AS final_error_count,
-       SUM(clean_n) + SUM(error_n) AS total_events_processed,
-       CASE WHEN SUM(clean_n) + SUM(error_n) > 0
-            THEN (SUM(error_n) / (SUM(clean_n) + SUM(error_n))) * 100
-            ELSE CAST(0.0 AS DOUBLE) END AS error_rate_percentage
+SELECT metric_minute, n - bad AS final_clean_count, bad AS final_error_count,
+       n AS total_events_processed, coalesce(bad / nullif(n, 0) * 100, 0D) AS error_rate_percentage
 FROM (
-    SELECT timestamp_micros(unix_micros(event_timestamp)
-                            - pmod(unix_micros(event_timestamp), 60000000)) AS metric_minute,
-           CAST(device_id IS NOT NULL AS BIGINT) AS clean_n, CAST(0 AS BIGINT) AS error_n
-    FROM {clean}
-    UNION ALL
-    SELECT timestamp_micros(unix_micros(event_timestamp)
-                            - pmod(unix_micros(event_timestamp), 60000000)),
-           CAST(0 AS BIGINT), CAST(device_id IS NOT NULL AS BIGINT)
-    FROM {dead}
+    SELECT timestamp_micros(unix_micros(happened) - pmod(unix_micros(happened), 60000000)) AS metric_minute,
+           count(device_id) AS n, count(device_id) FILTER (WHERE rejected) AS bad
+    FROM (
+        SELECT event_timestamp AS happened, device_id, false AS rejected FROM {clean}
+        UNION ALL
+        SELECT event_timestamp, device_id, true FROM {dead}
+    )
+    GROUP BY 1
 )
-GROUP BY metric_minute
 ORDER BY metric_minute DESC NULLS LAST
 """
 

@@ -9,7 +9,6 @@ from telegate.sources.tables import (
     read_dead_letters,
     read_messages,
     read_table,
-    scan_table,
     table_location,
 )
 
@@ -22,6 +21,5 @@ __all__ = [
     "read_dead_letters",
     "read_messages",
     "read_table",
-    "scan_table",
     "table_location",
 ]

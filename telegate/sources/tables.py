@@ -74,28 +74,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_location(tables_dir, name))
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """True if ``location`` is a folder on whatever file system holds it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+
+
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed raw topic, projected to the gate's envelope."""
-    envelope = read_table(spark, tables_dir, "telemetry_messages").select(
-        *ENVELOPE_SCHEMA.fieldNames()
-    )
-    return spread_small_input(spark, envelope, "seq")
-
-
-def spread_small_input(spark: SparkSession, df: DataFrame, key: str) -> DataFrame:
-    """Spread an input that scans as fewer partitions than the cluster has cores.
-
-    Parsing is CPU-bound, so a table stored as one large row group would be
-    parsed by one task. Such an input is hash-partitioned on ``key`` across the
-    default parallelism; since copies of a message share ``seq``, later removal of
-    copies reuses this partitioning instead of shuffling again. A large input
-    scans as many partitions and is left as it is: its parse is already spread
-    and only compact validated rows are shuffled later.
+    """The landed raw topic, projected to the gate's envelope.
+
+    Messages are parsed where they are read. Set ``spark.telegate.messagePartitions`` to
+    deal them out by id first, for a topic stored in fewer row groups than there are cores.
     """
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, key)
+    envelope = read_table(spark, tables_dir, "telemetry_messages").select(*ENVELOPE_SCHEMA.fieldNames())
+    partitions = spark.conf.get("spark.telegate.messagePartitions", None)
+    return envelope.repartition(int(partitions), "seq") if partitions else envelope
 
 
 def read_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,8 +99,3 @@ def read_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored dead-letter table, with its declared schema."""
     return read_table(spark, tables_dir, "dead_letters")
-
-
-def scan_table(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
-    """Scan a stored table at ``location`` (a Parquet folder or file) with ``schema``."""
-    return spark.read.schema(schema).parquet(location)

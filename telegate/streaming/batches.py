@@ -2,8 +2,8 @@
 
 Time is the message's arrival time ``ingest_ts``, not the wall clock. Each
 device's open batch lives in state (a handful of numbers); a batch closes when it
-reaches ``max_size`` rows, when the next row arrives ``timeout`` or more after the
-previous one, or when the watermark on arrival time passes the idle timeout.
+reaches ``max_size`` rows or when the next row arrives ``timeout`` or more after the
+previous one.
 
 Every trigger emits the batches it closed and, as a provisional row, each
 touched device's open batch; they are upserted by ``(device, batch)`` into a
@@ -11,8 +11,8 @@ snapshot table, so it holds every batch as it stands. An open batch that is
 never extended is closed by its timeout, so a reader reports it as flushed by
 timeout.
 
-Rows of one device must arrive in arrival-time order (as in a topic partition
-keyed by device); a copy of a message already placed in a batch is skipped.
+Copies of a message are removed by exact state. No row is dropped for being late: one that
+is read after later rows of its device joins the batch open then.
 """
 
 from __future__ import annotations
@@ -61,37 +61,25 @@ def batch_state_function(max_size: int, timeout_us: int):
     def step(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         device = key[0]
         out = []
-        if state.hasTimedOut:
-            # Close the open batch; keep the device's batch count and last row.
-            index, first, last, n, last_t = state.get
-            if n > 0:
-                out.append(_out(device, index, first, last, n, "timeout"))
-            state.update((index, None, last, 0, last_t))
-            yield pd.DataFrame(out, columns=OUTPUT_SCHEMA.fieldNames())
-            return
         rows = pd.concat(list(frames), ignore_index=True)
-        rows = rows.drop_duplicates("seq").sort_values(["t", "seq"], kind="mergesort")
+        rows = rows.sort_values(["t", "seq"], kind="mergesort")
         if state.exists:
             index, first, last, n, last_t = state.get
         else:
             index, first, last, n, last_t = 0, None, None, 0, None
         for t, seq in zip(rows["t"].tolist(), rows["seq"].tolist()):
-            if last_t is not None and (t, seq) <= (last_t, last):
-                continue
             if n > 0 and t - last_t >= timeout_us:
                 out.append(_out(device, index, first, last, n, "timeout"))
                 n = 0
             if n == 0:
                 index, first = index + 1, seq
-            n, last, last_t = n + 1, seq, t
+            n, last, last_t = n + 1, seq, t if last_t is None else max(t, last_t)
             if n == max_size:
                 out.append(_out(device, index, first, last, n, "size"))
                 n = 0
         if n > 0:
             out.append(_out(device, index, first, last, n, OPEN))
         state.update((index, first, last, n, last_t))
-        if n > 0:
-            state.setTimeoutTimestamp(int((last_t + timeout_us) // 1000))
         yield pd.DataFrame(out, columns=OUTPUT_SCHEMA.fieldNames())
 
     return step
@@ -103,20 +91,17 @@ def start_batch_collector(
     checkpoint_location: str,
     max_size: int = 10,
     timeout_seconds: float = 5.0,
-    lateness: str = "10 seconds",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Collect a stream of clean rows ``(device_id, seq, ingest_ts)`` into batches."""
     timeout_us = int(timeout_seconds * 1_000_000)
-    keyed = clean_rows.select(
-        "device_id", "seq", "ingest_ts", F.unix_micros("ingest_ts").alias("t")
-    ).withWatermark("ingest_ts", lateness)
+    keyed = clean_rows.select("device_id", "seq", F.unix_micros("ingest_ts").alias("t")).dropDuplicates(["seq"])
     batches = keyed.groupBy("device_id").applyInPandasWithState(
         batch_state_function(max_size, timeout_us),
         OUTPUT_SCHEMA,
         STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.EventTimeTimeout,
+        "append",
+        GroupStateTimeout.NoTimeout,
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -131,7 +116,7 @@ def start_batch_collector(
             batch.unpersist()
 
     return (
-        batches.writeStream.outputMode("update")
+        batches.writeStream.outputMode("append")
         .foreachBatch(process)
         .option("checkpointLocation", checkpoint_location)
         .trigger(**(trigger or {"processingTime": "5 seconds"}))

@@ -1,9 +1,8 @@
 """The continuous quality gate: read the topic once, validate once, write twice.
 
-One streaming query reads the envelope stream, removes copies of a message
-(rows equal in ``seq``), and hands every micro-batch to ``foreachBatch``, which
-validates it once, keeps the result in memory or on local disk, and appends the
-accepted rows to the clean table and the rejected rows, with their reasons, to
+One streaming query reads the envelope stream, validates every message, removes
+copies (rows equal in ``seq``), and hands every micro-batch to ``foreachBatch``, which
+keeps it in memory or on local disk and appends the accepted rows to the clean table and the rejected rows, with their reasons, to
 the dead-letter table.
 
 Restarts lose nothing and add nothing:
@@ -16,8 +15,8 @@ Restarts lose nothing and add nothing:
 
 There is no watermark on event time: a message that arrives days after its
 payload time is routed like any other. Copies are recognised by exact state on
-``seq`` (grows with the number of distinct messages); give ``dedup_horizon`` to
-bound it to copies that arrive within that span of arrival time.
+``seq``, which grows with the number of distinct messages: any bound on arrival time
+would also drop messages of a partition that lags behind the others.
 """
 
 from __future__ import annotations
@@ -41,11 +40,9 @@ DEAD_LETTER_TABLE_SCHEMA = T.StructType(
 )
 
 
-def without_copies(stream: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def without_copies(stream: DataFrame) -> DataFrame:
     """Drop repeated deliveries of one message id."""
-    if dedup_horizon is None:
-        return stream.dropDuplicates(["seq"])
-    return stream.withWatermark("ingest_ts", dedup_horizon).dropDuplicatesWithinWatermark(["seq"])
+    return stream.dropDuplicates(["seq"])
 
 
 def write_gate_batch(
@@ -53,10 +50,9 @@ def write_gate_batch(
     batch_id: int,
     clean_location: str,
     dead_letter_location: str,
-    contract: Contract = TELEMETRY,
 ) -> None:
-    """Validate one micro-batch once and replace its share of both tables."""
-    validated = gate_rows(tag_messages(batch, contract)).persist()
+    """Write one micro-batch of validated rows, replacing its share of both tables."""
+    validated = batch.persist()
     try:
         clean, dead = split_routes(validated)
         if not clean.isEmpty():
@@ -87,7 +83,6 @@ def start_gate(
     checkpoint_location: str,
     trigger: dict | None = None,
     contract: Contract = TELEMETRY,
-    dedup_horizon: str | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Start the gate on an envelope stream ``(seq, value, ingest_ts)``.
@@ -95,13 +90,14 @@ def start_gate(
     ``trigger`` is passed to ``DataStreamWriter.trigger``, e.g.
     ``{"processingTime": "5 seconds"}`` (default) or ``{"availableNow": True}``.
     """
-    deduped = without_copies(source, dedup_horizon)
+    # Validated first: then only rejected rows carry a body into the shuffle by message id.
+    validated = without_copies(gate_rows(tag_messages(source, contract)))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_gate_batch(batch, batch_id, clean_location, dead_letter_location, contract)
+        write_gate_batch(batch, batch_id, clean_location, dead_letter_location)
 
     writer = (
-        deduped.writeStream.foreachBatch(process)
+        validated.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint_location)
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
     )
@@ -167,7 +163,6 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--dead-letters", required=True, help="dead-letter table location")
     parser.add_argument("--checkpoint", required=True, help="checkpoint location")
     parser.add_argument("--interval", default="5 seconds", help="trigger interval")
-    parser.add_argument("--dedup-horizon", default=None, help="bound copy removal to this span")
     parser.add_argument("--drain", action="store_true", help="process what is there, then stop")
     args = parser.parse_args(argv)
 
@@ -179,7 +174,7 @@ def main(argv: list[str] | None = None) -> int:
     trigger = {"availableNow": True} if args.drain else {"processingTime": args.interval}
     query = start_gate(
         stream, args.clean, args.dead_letters, args.checkpoint, trigger,
-        dedup_horizon=args.dedup_horizon, query_name="telegate_gate",
+        query_name="telegate_gate",
     )
     query.awaitTermination()
     return 0

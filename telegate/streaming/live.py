@@ -11,7 +11,7 @@ and a reader scans the current rows only.
 
 No watermark is used: a late message updates its old minute. Aggregation state
 holds one row per minute (or device), which grows slowly; removing copies holds
-one entry per message id unless ``dedup_horizon`` bounds it.
+one entry per message id.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from telegate.streaming.gate import without_copies
 
 
 def message_outcomes(
-    source: DataFrame, contract: Contract = TELEMETRY, dedup_horizon: str | None = None
+    source: DataFrame, contract: Contract = TELEMETRY
 ) -> DataFrame:
     """One compact row per distinct message of an envelope stream: route, the
     device a table records, and the time it counts at (payload time when clean,
@@ -46,7 +46,7 @@ def message_outcomes(
         ),
         F.when(clean, F.col("event_timestamp")).otherwise(F.col("ingest_ts")).alias("metric_time"),
     )
-    return without_copies(outcome, dedup_horizon)
+    return without_copies(outcome)
 
 
 def _start_snapshot(
@@ -90,13 +90,12 @@ def start_live_error_rate(
     location: str,
     checkpoint_location: str,
     trigger: dict | None = None,
-    dedup_horizon: str | None = None,
 ) -> StreamingQuery:
     """Per-minute clean and rejected counts (non-null devices), kept current."""
     counted = F.col("device_id").isNotNull().cast("long")
     clean = F.col("is_clean")
     agg = (
-        message_outcomes(source, dedup_horizon=dedup_horizon)
+        message_outcomes(source)
         .groupBy(minute_bucket("metric_time").alias("metric_minute"))
         .agg(
             F.sum(F.when(clean, counted).otherwise(F.lit(0).cast("long"))).alias("final_clean_count"),
@@ -137,13 +136,12 @@ def start_live_throughput(
     checkpoint_location: str,
     width_seconds: int = 60,
     trigger: dict | None = None,
-    dedup_horizon: str | None = None,
 ) -> StreamingQuery:
     """Clean and rejected events per tumbling window, kept current."""
     one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
     clean = F.col("is_clean")
     agg = (
-        message_outcomes(source, dedup_horizon=dedup_horizon)
+        message_outcomes(source)
         .where(F.col("metric_time").isNotNull())
         .groupBy(F.window("metric_time", f"{width_seconds} seconds").alias("w"))
         .agg(
@@ -186,11 +184,10 @@ def start_live_rejects_by_device(
     location: str,
     checkpoint_location: str,
     trigger: dict | None = None,
-    dedup_horizon: str | None = None,
 ) -> StreamingQuery:
     """Rejected messages per dead-letter device (null devices skipped), kept current."""
     agg = (
-        message_outcomes(source, dedup_horizon=dedup_horizon)
+        message_outcomes(source)
         .where(~F.col("is_clean") & F.col("device_id").isNotNull())
         .groupBy("device_id")
         .agg(F.count(F.lit(1)).alias("reject_count"))
@@ -206,10 +203,12 @@ def read_live_top_error_devices(spark: SparkSession, location: str, k: int = 10)
     return top_devices(latest, "reject_count", k)
 
 
-def run_to_end(query: StreamingQuery, timeout_seconds: float) -> None:
-    """Wait for an ``availableNow`` query to drain its input; raise on failure or timeout."""
+def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
+    """Wait for an ``availableNow`` query to drain its input; raise on failure.
+
+    With ``timeout_seconds``, a query that takes longer is stopped and raises too."""
     finished = query.awaitTermination(timeout_seconds)
-    if not finished:
+    if timeout_seconds is not None and not finished:
         query.stop()
         raise TimeoutError(f"streaming query {query.id} did not finish in {timeout_seconds}s")
     if query.exception() is not None:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from telegate import session
+from telegate.functions.timefn import epoch_text_to_micros
 from telegate.operators import gate
 from telegate.operators.contract import (
     Contract,
@@ -55,6 +56,11 @@ CASES = [
     ("numeric text", body(temperature='"25.5"'), []),
     ("exponent text", body(temperature='"2.5e1"'), []),
     ("true", body(humidity="true"), []),
+    ("line break after a number", body(temperature='"25.5\\n"'), ["temperature:invalid_type"]),
+    ("carriage return after a number", body(temperature='"25.5\\r"'), ["temperature:invalid_type"]),
+    ("line break after nan", body(temperature='"nan\\n"'), ["temperature:invalid_type"]),
+    ("line break after epoch seconds", body(timestamp='"1773000000\\n"'), ["timestamp:invalid_type"]),
+    ("line break after a time", body(timestamp='"2026-03-02T10:00:00\\n"'), ["timestamp:invalid_type"]),
     ("null temperature", body(temperature="null"), ["temperature:invalid_type"]),
     ("array temperature", body(temperature="[1]"), ["temperature:invalid_type"]),
     ("suffix text", body(temperature='"25d"'), ["temperature:invalid_type"]),
@@ -215,3 +221,18 @@ def test_merging_partial_counts_gives_the_totals(spark, sf001):
         )
     )
     assert_same_bag(merged.collect(), stored_reports.total_events_per_minute(spark, sf001).collect())
+
+
+@pytest.mark.parametrize(
+    ("text", "micros"),
+    [
+        ("1773000000.0000009999", 1773000000000000),
+        ("0.99999999999", 999999),
+        ("0.9999999999999999999999", 999999),
+        ("-0.0000000000000000000001", -1),
+        ("-1.50000000000000000000", -1500000),
+        ("1773000000123.4569", 1773000000123456),
+    ],
+)
+def test_finer_parts_of_epoch_times_are_dropped_toward_the_past(spark, text, micros):
+    assert spark.range(1).select(epoch_text_to_micros(F.lit(text))).first()[0] == micros

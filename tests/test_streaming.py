@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from compare import assert_same_bag
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from telegate import session
 from telegate.operators import batching, gate
 from telegate.plans import gate_reports
+from telegate.plans import live as plans_live
 from telegate.sources.streams import file_message_stream
 from telegate.streaming import batches as stream_batches
 from telegate.streaming import live
@@ -235,16 +237,38 @@ def test_gate_command_line_drains_a_folder(spark, landed, scratch_dir):
     assert_same_bag(streamed.collect(), gate_reports.batch_gate_rows(spark, batch_dir).collect())
 
 
-def test_bounded_copy_removal_on_ordered_arrivals(spark, landed, scratch_dir):
-    _, batch_dir, _, in_order_dir = landed
-    clean, dead = f"{scratch_dir}/clean", f"{scratch_dir}/dead"
-    query = start_gate(
-        _source(spark, in_order_dir), clean, dead, f"{scratch_dir}/cp", DRAIN, dedup_horizon="1 hour"
-    )
-    live.run_to_end(query, 600)
-    streamed = read_gate_tables(spark, clean, dead)
-    in_order = gate_reports.batch_gate_rows(spark, batch_dir)
-    assert_same_bag(streamed.collect(), in_order.collect())
+@pytest.fixture(scope="module")
+def lagging_topic(sf0001, tmp_path_factory):
+    """The topic as a folder of four files, the last with a partition hours behind the rest."""
+    table = pq.read_table(os.path.join(sf0001, "telemetry_messages.parquet"))
+    behind = pc.equal(table["kafka_partition"], 0)
+    rest = table.filter(pc.invert(behind))
+    third = rest.num_rows // 3 + 1
+    folder = tmp_path_factory.mktemp("lagging")
+    _land(str(folder / "telemetry_messages.parquet"), [*(rest.slice(i * third, third) for i in range(3)), table.filter(behind)])
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("streamed", "batch"),
+    [
+        (plans_live.stream_quality_gate, gate_reports.batch_gate_rows),
+        (plans_live.sink_clean_table, gate_reports.project_clean_record),
+        (plans_live.sink_dead_letter_table, gate_reports.project_dead_letter),
+        (plans_live.stream_live_metrics, gate_reports.gate_error_rate_per_minute),
+    ],
+)
+def test_streams_over_a_folder_with_a_lagging_partition_lose_nothing(spark, lagging_topic, streamed, batch):
+    assert_same_bag(streamed(spark, lagging_topic).collect(), batch(spark, lagging_topic).collect())
+
+
+def test_stream_batches_hold_every_clean_row_of_a_lagging_partition(spark, lagging_topic, scratch_dir):
+    source = file_message_stream(spark, f"{lagging_topic}/telemetry_messages.parquet", max_files_per_trigger=1)
+    clean = gate.tag_messages(source).where("is_valid").select("device_id", "seq", "ingest_ts")
+    live.run_to_end(stream_batches.start_batch_collector(clean, f"{scratch_dir}/b", f"{scratch_dir}/cp", trigger=DRAIN))
+    rows = stream_batches.read_batches_table(spark, f"{scratch_dir}/b").agg(F.sum("n_rows"), F.max("n_rows")).first()
+    assert rows[0] == gate_reports.route_clean(spark, lagging_topic).count()
+    assert rows[1] == 10
 
 
 def test_live_metric_and_batches_resume_after_restart(spark, landed, scratch_dir):
