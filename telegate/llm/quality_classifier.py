@@ -130,8 +130,8 @@ def fit(texts: list[str | None], labels: np.ndarray) -> QualityModel:
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
     """Fit on at most ``rows`` labelled documents, none of them held out."""
-    sample = training_rows(docs, labels, "quality", rows).orderBy("doc_id").toPandas()
-    return fit(sample["text"].tolist(), sample["label"].to_numpy(int))
+    sample = training_rows(docs, labels, "quality", rows).orderBy("doc_id").toArrow()
+    return fit(sample["text"].to_pylist(), np.array(sample["label"].to_pylist(), int))
 
 
 def score_documents(docs: DataFrame, model: QualityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
