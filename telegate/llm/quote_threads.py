@@ -42,7 +42,7 @@ def _keys(shift: int) -> Column:
     """
     text, context = _normal(_level_text(shift)), _normal(_level_text(shift + 1))
     lines = F.filter(F.transform(F.split(_level_text(shift), "\n"), _normal), lambda line: line != "")
-    entry = lambda kind, value: F.struct(F.lit(kind).alias("kind"), F.md5(value).alias("hash"))
+    entry = lambda kind, value: F.struct(F.lit(kind).alias("kind"), F.unhex(F.md5(value)).alias("hash"))
     found = F.concat(
         F.array(entry(0, F.concat(text, F.lit("\n"), context)), entry(1, text)),
         F.transform(F.array_distinct(lines), lambda line: entry(2, line)),
@@ -50,29 +50,37 @@ def _keys(shift: int) -> Column:
     return F.when(text != "", found).otherwise(F.slice(found, 1, 0))
 
 
-def find_parents(messages: DataFrame, key: str = "message_id", text: str = "text") -> DataFrame:
-    """One row per message: key, ``parent_id`` (null for none) and its own ``text`` without quotes.
+def parse_messages(messages: DataFrame, key: str = "message_id", text: str = "text") -> DataFrame:
+    """One row per message: key, own ``text`` without quotes, and what it ``wrote`` and ``quoted``.
+
+    Checkpointed, so bodies are shuffled and parsed once. Rows without a key are left out and
+    repeated rows of a key count once.
+    """
+    checkpoint_root(messages.sparkSession)
+    parsed = parse_levels(messages.where(F.col(key).isNotNull()).select(key, text).dropDuplicates([key]), text)
+    at_level = lambda n: F.transform(_keys(n), lambda k: F.struct(F.lit(n).alias("level"), k.alias("k")))
+    quotes = F.exists("lines", lambda line: line["level"] > 0)
+    return parsed.select(
+        key, F.trim(_level_text(0)).alias("text"), _keys(0).alias("wrote"), F.when(quotes, F.concat(at_level(1), at_level(2))).alias("quoted")
+    ).checkpoint()
+
+
+def find_parents(parsed: DataFrame, key: str = "message_id") -> DataFrame:
+    """The message that each of the parsed messages replies to: key and ``parent_id``.
 
     The first message that wrote a passage counts as its author. A message replies to the
     author of what it quotes at the first level or, if nobody wrote that, at the second; only
-    smaller keys are earlier messages. Empty and null texts quote nothing. Repeated rows of a
-    key count once.
+    smaller keys are earlier messages. Messages that reply to none have no row.
     """
-    parsed = parse_levels(messages.where(F.col(key).isNotNull()).select(key, text).dropDuplicates([key]), text)
-    written = parsed.select(key, F.explode(_keys(0)).alias("k")).groupBy("k").agg(F.min(key).alias("author"))
-    quoted = parsed.where(F.exists("lines", lambda line: line["level"] > 0)).select(
-        key,
-        F.explode(F.concat(*(F.transform(_keys(n), lambda k, n=n: F.struct(F.lit(n).alias("level"), k.alias("k"))) for n in (1, 2)))).alias("q"),
-    )
-    parents = (
-        quoted.select(key, "q.level", "q.k")
+    written = parsed.select(key, F.explode("wrote").alias("k")).groupBy("k").agg(F.min(key).alias("author"))
+    return (
+        parsed.select(key, F.explode("quoted").alias("q"))
+        .select(key, "q.level", "q.k")
         .join(written, "k")
         .where(F.col("author") < F.col(key))
         .groupBy(key)
         .agg(F.min_by("author", F.struct("level", "k.kind", -F.col("author"))).alias("parent_id"))
     )
-    own = parsed.select(key, F.trim(_level_text(0)).alias("text"))
-    return own.join(parents, key, "left").select(key, "parent_id", "text")
 
 
 def build_conversations(messages: DataFrame, key: str = "message_id", text: str = "text") -> DataFrame:
@@ -81,8 +89,8 @@ def build_conversations(messages: DataFrame, key: str = "message_id", text: str
     Columns: ``conversation_id`` (the first message), ``depth`` (replies between the two), the
     key, ``parent_id``, ``text``. A message comes after the one it replies to.
     """
-    checkpoint_root(messages.sparkSession)
-    replies = find_parents(messages, key, text).checkpoint()
+    parsed = parse_messages(messages, key, text)
+    replies = parsed.select(key).join(find_parents(parsed, key), key, "left").checkpoint()
     # Each round doubles the way up that every message has gone.
     climb = replies.select(F.col(key).alias("id"), F.coalesce("parent_id", key).alias("top"), F.col("parent_id").isNotNull().cast("long").alias("depth"))
     while True:
@@ -94,7 +102,8 @@ def build_conversations(messages: DataFrame, key: str = "message_id", text: str
         if joined.where("moved").isEmpty():
             break
     return (
-        replies.join(climb.withColumnRenamed("id", key), key)
+        parsed.join(replies, key)
+        .join(climb.withColumnRenamed("id", key), key)
         .select(F.col("top").alias("conversation_id"), "depth", key, "parent_id", "text")
         .orderBy("conversation_id", "depth", key)
     )
