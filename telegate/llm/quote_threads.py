@@ -91,19 +91,18 @@ def build_conversations(messages: DataFrame, key: str = "message_id", text: str
     """
     parsed = parse_messages(messages, key, text)
     replies = parsed.select(key).join(find_parents(parsed, key), key, "left").checkpoint()
-    # Each round doubles the way up that every message has gone.
-    climb = replies.select(F.col(key).alias("id"), F.coalesce("parent_id", key).alias("top"), F.col("parent_id").isNotNull().cast("long").alias("depth"))
-    while True:
-        above = climb.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more")).where("more > 0")
-        joined = climb.join(above, "top", "left").select(
-            "id", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")
-        ).checkpoint()
-        climb = joined.drop("moved")
-        if joined.where("moved").isEmpty():
-            break
+    # Each round doubles the way up that messages have gone; those at the top drop out.
+    start = replies.select(F.col(key).alias("id"), F.coalesce("parent_id", key).alias("top"), F.col("parent_id").isNotNull().cast("long").alias("depth"))
+    arrived, climbing = start.where("depth = 0"), start.where("depth > 0")
+    while not climbing.isEmpty():
+        below_top = arrived.unionByName(climbing).where("depth > 0")
+        above = below_top.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
+        climbed = climbing.join(above, "top", "left").checkpoint()
+        arrived = arrived.unionByName(climbed.where("next is null").select("id", "top", "depth"))
+        climbing = climbed.where("next is not null").select("id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"))
     return (
         parsed.join(replies, key)
-        .join(climb.withColumnRenamed("id", key), key)
+        .join(arrived.withColumnRenamed("id", key), key)
         .select(F.col("top").alias("conversation_id"), "depth", key, "parent_id", "text")
         .orderBy("conversation_id", "depth", key)
     )
