@@ -23,6 +23,8 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 NON_FINITE_TEXT = r"(?i)^[+-]?(nan|inf|infinity)\z"
 # JSON white space before the opening brace of an object.
 OBJECT_START = r"^[ \t\n\r]*\{"
+# The pieces of a JSON text: strings, punctuation, white space, and numbers or literals.
+JSON_PIECE = r'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"|[{}\[\]:,]|[ \t\n\r]++|[^ \t\n\r"{}\[\]:,]++'
 
 
 def _col(c: Column | str) -> Column:
@@ -106,14 +108,42 @@ def variant_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
+def written_value(body: Column, key: str) -> Column:
+    """The JSON text of a top-level key's value exactly as ``body`` spells it.
+
+    ``body`` must be one JSON object. A parsed value has lost its spelling (``7.10``, ``1e2``,
+    inner white space), so the pieces of the text are walked through. Meant for few rows:
+    guard it with ``when``. With duplicate keys the last value is given.
+    """
+    start = F.struct(
+        F.lit(0).alias("depth"), F.lit("").alias("name"), F.lit(None).cast("string").alias("open"),
+        F.lit(None).cast("string").alias("found"),
+    )
+
+    def step(state: Column, piece: Column) -> Column:
+        top = state["depth"] == 1
+        ends = top & piece.isin(",", "}")
+        named = F.try_variant_get(F.try_parse_json(state["name"]), "$", "string") == F.lit(key)
+        return F.struct(
+            (state["depth"] + F.when(piece.isin("{", "["), 1).when(piece.isin("}", "]"), -1).otherwise(0)).alias("depth"),
+            F.when(top & piece.startswith('"'), piece).otherwise(state["name"]).alias("name"),
+            F.when(ends, F.lit(None)).when(state["open"].isNotNull(), F.concat(state["open"], piece))
+            .when(top & (piece == ":") & named, F.lit("")).alias("open"),
+            F.when(ends, F.coalesce(state["open"], state["found"])).otherwise(state["found"]).alias("found"),
+        )
+
+    pieces = F.regexp_extract_all(body, F.lit(JSON_PIECE), F.lit(0))
+    return F.trim(F.aggregate(pieces, start, step)["found"], F.lit(" \t\n\r"))
+
+
 def value_or_default(
-    v: Column, default: str = "UNKNOWN", kind: Column | None = None, text: Column | None = None
+    v: Column, written: Column, default: str = "UNKNOWN", kind: Column | None = None, text: Column | None = None
 ) -> Column:
     """Lookup with a default for an absent key; JSON null stays null.
 
-    A JSON string gives its characters unchanged; any other value gives its JSON
-    text, so the number 7 gives ``'7'``. ``kind`` and ``text`` may be passed when
-    already computed.
+    A JSON string gives its characters unchanged; any other value gives ``written``, its
+    JSON text, so the number 7.10 gives ``'7.10'``. ``kind`` and ``text`` may be passed
+    when already computed.
     """
     kind = json_kind(v) if kind is None else kind
     text = variant_text(v) if text is None else text
@@ -121,7 +151,7 @@ def value_or_default(
         F.when(v.isNull(), F.lit(default))
         .when(kind == "null", F.lit(None).cast("string"))
         .when(kind == "string", text)
-        .otherwise(F.to_json(v))
+        .otherwise(written)
     )
 
 

@@ -61,17 +61,23 @@ class Check:
     lo: float = 0.0
     hi: float = 0.0
 
-    def failures(self) -> Column:
-        """Aggregate expression: the number of rows the assertion's query returns."""
+    def violated(self) -> Column:
+        """True for a row that breaks the assertion; null or false otherwise."""
         c = F.col(self.column)
         if self.kind == "not_null":
-            return F.count_if(c.isNull())
+            return c.isNull()
         if self.kind == "accepted_values":
-            return F.count_distinct(F.when(~c.isin(list(self.values)), c))
+            return ~c.isin(list(self.values))
         if self.kind == "in_range":
-            return F.count_if(outside_range(self.column, self.lo, self.hi))
+            return outside_range(self.column, self.lo, self.hi)
         raise ValueError(f"unknown assertion kind {self.kind}")
 
+    def failures(self) -> Column:
+        """Aggregate expression: the number of rows the assertion's query returns."""
+        if self.kind == "accepted_values":
+            return F.count_distinct(F.when(self.violated(), F.col(self.column)))
+        return F.count_if(self.violated())
+
 
 # The suite that audits the stored clean table.
 CLEAN_TABLE_SUITE = (

@@ -18,7 +18,7 @@ from dataclasses import field as dataclass_field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telegate.functions.payload import field, kind_of_schema, lax_double, variant_text
+from telegate.functions.payload import body_text, field, kind_of_schema, lax_double, variant_text, written_value
 from telegate.functions.timefn import timestamp_from_parts, timestamp_parts
 
 
@@ -60,6 +60,7 @@ def one_of_rule(values: Sequence[str], code: str = "invalid_value") -> Rule:
 
 _KIND_NAMES = {
     "string": "a JSON string",
+    "text": "a JSON string or number",
     "timestamp": "an ISO-8601 time or epoch number",
     "double": "a number",
 }
@@ -67,7 +68,11 @@ _KIND_NAMES = {
 
 @dataclass(frozen=True)
 class FieldSpec:
-    """One required field: where it is read from, its kind and its rules."""
+    """One required field: where it is read from, its kind and its rules.
+
+    Kinds are ``string``, ``text`` (a string, or a number as the message spells it),
+    ``timestamp`` and ``double``.
+    """
 
     name: str
     output: str
@@ -174,6 +179,9 @@ def staged_payload_checks(
             stages[3][f"_x{i}"] = lax_double(r, k, s)
         elif spec.kind == "string":
             stages[3][f"_x{i}"] = F.when(k == "string", s)
+        elif spec.kind == "text":
+            written = written_value(body_text("value"), spec.name)
+            stages[3][f"_x{i}"] = F.when(k == "string", s).when(k == "number", written)
         else:
             raise ValueError(f"unknown field kind {spec.kind}")
         checks.append(check_field(spec, p, x, x.isNotNull()))

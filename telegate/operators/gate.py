@@ -39,6 +39,7 @@ from telegate.functions.payload import (
     parse_wrapped,
     repaired_text,
     value_or_default,
+    written_value,
 )
 from telegate.operators.contract import TELEMETRY, Contract, staged_payload_checks
 
@@ -145,11 +146,12 @@ def _built_tags(contract: Contract, jvm_key: int):
     all_ok = F.lit(True)
     for i in range(n):
         all_ok = all_ok & F.col(f"_e{i}").isNull()
+    written = written_value(body_text("value"), "device_id")
     if device is None:
-        dead_device = value_or_default(field(F.col("payload"), "device_id"))
+        dead_device = value_or_default(field(F.col("payload"), "device_id"), written)
     else:
         dead_device = value_or_default(
-            F.col(f"_r{device}"), UNKNOWN_DEVICE, F.col(f"_k{device}"), F.col(f"_s{device}")
+            F.col(f"_r{device}"), written, UNKNOWN_DEVICE, F.col(f"_k{device}"), F.col(f"_s{device}")
         )
     tags = [
         parsed.alias("parse_ok"),

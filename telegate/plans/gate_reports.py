@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telegate import session
-from telegate.functions.payload import body_text, field, is_utf8, json_kind, value_or_default
+from telegate.functions.payload import body_text, field, is_utf8, json_kind, value_or_default, written_value
 from telegate.functions.timefn import minute_bucket, processing_time
 from telegate.operators import gate, metrics
 from telegate.operators.contract import TELEMETRY
+from telegate.operators.reconciliation import reconcile
+from telegate.plans.jobs import run_batch_gate
 from telegate.sources.tables import read_messages
 
 CONTRACT_FIELDS = TELEMETRY.field_names
@@ -122,20 +124,16 @@ def project_dead_letter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fn_utf8_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each body decoded from UTF-8, with a flag for bodies that are not UTF-8."""
-    return gate.distinct_by_seq(
-        _messages(spark, tables_dir).select(
-            "seq", is_utf8("value").alias("is_utf8"), body_text("value").alias("body_text")
-        )
-    )
+    messages = _messages(spark, tables_dir)
+    rows = messages.select("seq", is_utf8("value").alias("is_utf8"), body_text("value").alias("body_text"))
+    return gate.remove_copies(rows, messages)
 
 
 def fn_field_or_default(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The device field of each readable payload, 'UNKNOWN' when absent."""
-    return gate.distinct_by_seq(
-        _fields(spark, tables_dir).select(
-            "seq", value_or_default(gate.raw_column("device_id")).alias("device_id_or_default")
-        )
-    )
+    written = written_value(body_text("value"), "device_id")
+    device = value_or_default(gate.raw_column("device_id"), written)
+    return gate.distinct_by_seq(_fields(spark, tables_dir).select("seq", device.alias("device_id_or_default")))
 
 
 def fn_parse_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,33 +199,12 @@ def gate_error_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def gate_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row reconciling input rows, distinct messages and the two routes."""
-    tagged = _tagged(spark, tables_dir)
-    per_message = tagged.groupBy("seq").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("is_valid").alias("is_valid"),
-        F.first(F.array_contains("error_codes", gate.MALFORMED)).alias("malformed"),
-    )
-    totals = per_message.agg(
-        F.sum("copies").alias("input_rows"),
-        F.count(F.lit(1)).alias("distinct_messages"),
-        F.count_if(F.col("is_valid")).alias("clean_rows"),
-        F.count_if(~F.col("is_valid")).alias("dead_letter_rows"),
-        F.count_if(F.col("malformed")).alias("malformed_rows"),
-    )
-    return totals.select(
-        F.coalesce(F.col("input_rows"), F.lit(0)).cast("long").alias("input_rows"),
-        F.col("distinct_messages").cast("long"),
-        (F.coalesce(F.col("input_rows"), F.lit(0)) - F.col("distinct_messages"))
-        .cast("long")
-        .alias("repeated_rows"),
-        F.col("clean_rows").cast("long"),
-        F.col("dead_letter_rows").cast("long"),
-        F.col("malformed_rows").cast("long"),
-        (F.col("distinct_messages") - F.col("clean_rows") - F.col("dead_letter_rows"))
-        .cast("long")
-        .alias("unaccounted"),
-    )
+    """Run the gate over the landed topic and reconcile its input with the two tables it wrote."""
+    messages = _messages(spark, tables_dir)
+    root = session.scratch_location(spark, "reconciliation")
+    clean, dead = f"{root}/clean", f"{root}/dead_letter"
+    run_batch_gate(spark, messages, clean, dead)
+    return reconcile(messages, spark.read.parquet(clean), spark.read.parquet(dead))
 
 
 def custom_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,21 +278,22 @@ def clock_shift_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payload_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which top-level keys messages carry, with which JSON type, in how many messages."""
-    keys = F.try_variant_get(F.col("payload"), "$", "map<string,variant>")
-    pairs = _parsed(spark, tables_dir).select("seq", F.explode(keys).alias("key_name", "v"))
-    return (
-        pairs.select("seq", "key_name", json_kind(F.col("v")).alias("json_type"))
-        .groupBy("key_name", "json_type")
-        .agg(F.count_distinct("seq").alias("n_messages"))
+    keys = F.map_entries(F.try_variant_get(F.col("payload"), "$", "map<string,variant>"))
+    typed = F.transform(keys, lambda e: F.struct(e["key"].alias("key_name"), json_kind(e["value"]).alias("json_type")))
+    # Copies go while a message is one row of names and types; its values stay behind.
+    messages = gate.distinct_by_seq(_parsed(spark, tables_dir).select("seq", typed.alias("keys")))
+    return messages.select(F.inline("keys")).groupBy("key_name", "json_type").agg(
+        F.count(F.lit(1)).alias("n_messages")
     )
 
 
 def repeated_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bodies sent more than once under different ids, byte for byte."""
     messages = _messages(spark, tables_dir).where(F.col("value").isNotNull())
-    distinct = gate.distinct_by_seq(messages.select("seq", "value"))
+    # A digest stands for the body, so that no body is shuffled.
+    digests = gate.distinct_by_seq(messages.select("seq", F.sha2("value", 256).alias("digest")))
     return (
-        distinct.groupBy("value")
+        digests.groupBy("digest")
         .agg(
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),

@@ -49,10 +49,23 @@ DEAD_LETTER_SCHEMA = T.StructType(
     ]
 )
 
+# What the continuous gates wrote, one line per message of each write.
+WRITE_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("gate_id", T.LongType()),
+        T.StructField("run_id", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("route", T.StringType()),
+        T.StructField("written_at", T.TimestampType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "telemetry_messages": MESSAGE_SCHEMA,
     "clean_readings": CLEAN_SCHEMA,
     "dead_letters": DEAD_LETTER_SCHEMA,
+    "gate_write_log": WRITE_LOG_SCHEMA,
 }
 
 

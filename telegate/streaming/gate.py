@@ -21,6 +21,9 @@ would also drop messages of a partition that lags behind the others.
 
 from __future__ import annotations
 
+import time
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +43,28 @@ DEAD_LETTER_TABLE_SCHEMA = T.StructType(
 )
 
 
+@dataclass(frozen=True)
+class WriteLog:
+    """Where a gate records its writes, message by message, to audit its restarts.
+
+    Make a new one for each start: ``run_id`` is the time of its making.
+    """
+
+    location: str
+    gate_id: int
+    run_id: int = field(default_factory=lambda: time.time_ns() // 1000)
+
+    def record(self, rows: DataFrame, batch_id: int, route: str) -> None:
+        rows.select(
+            F.lit(self.gate_id).cast("long").alias("gate_id"),
+            F.lit(self.run_id).alias("run_id"),
+            F.lit(batch_id).cast("long").alias("batch_id"),
+            "seq",
+            F.lit(route).alias("route"),
+            F.current_timestamp().alias("written_at"),
+        ).write.mode("append").parquet(self.location)
+
+
 def without_copies(stream: DataFrame) -> DataFrame:
     """Drop repeated deliveries of one message id."""
     return stream.dropDuplicates(["seq"])
@@ -50,15 +75,18 @@ def write_gate_batch(
     batch_id: int,
     clean_location: str,
     dead_letter_location: str,
+    log: WriteLog | None = None,
 ) -> None:
     """Write one micro-batch of validated rows, replacing its share of both tables."""
     validated = batch.persist()
     try:
         clean, dead = split_routes(validated)
-        if not clean.isEmpty():
-            write_batch(clean, clean_location, batch_id)
-        if not dead.isEmpty():
-            write_batch(dead, dead_letter_location, batch_id)
+        targets = (("clean", clean, clean_location), ("dead_letter", dead, dead_letter_location))
+        for route, rows, location in targets:
+            if not rows.isEmpty():
+                write_batch(rows, location, batch_id)
+                if log:
+                    log.record(rows, batch_id, route)
     finally:
         validated.unpersist()
 
@@ -84,17 +112,19 @@ def start_gate(
     trigger: dict | None = None,
     contract: Contract = TELEMETRY,
     query_name: str | None = None,
+    log: WriteLog | None = None,
 ) -> StreamingQuery:
     """Start the gate on an envelope stream ``(seq, value, ingest_ts)``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``, e.g.
     ``{"processingTime": "5 seconds"}`` (default) or ``{"availableNow": True}``.
+    ``log`` records what each micro-batch wrote, for ``telegate.operators.restarts``.
     """
     # Validated first: then only rejected rows carry a body into the shuffle by message id.
     validated = without_copies(gate_rows(tag_messages(source, contract)))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_gate_batch(batch, batch_id, clean_location, dead_letter_location)
+        write_gate_batch(batch, batch_id, clean_location, dead_letter_location, log)
 
     writer = (
         validated.writeStream.foreachBatch(process)
