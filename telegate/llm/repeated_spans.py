@@ -4,8 +4,8 @@ A repeated string of ``SPAN`` bytes has the same smallest hash of its pieces whe
 stands, its anchor. Only surroundings of anchors that several documents hold can repeat; they
 are dealt by anchor into cells of bounded size, so equal strings always meet. In a cell the
 surroundings form two blocks whose Burrows-Wheeler transforms are merged: starting from one
-block behind the other, each round reads the next symbol of every row and sorts the
-interleave stably by it, which orders it by one more symbol of context. The boundaries kept
+block behind the other, each round reads the next symbol (four bytes) of every row and sorts
+the interleave stably by it, which orders it by one more symbol of context. The boundaries kept
 on the way tell which rows have how much in common; after ``SPAN`` bytes they enclose the
 intervals of equal strings, without sorting the suffixes of both blocks together again.
 """
@@ -53,37 +53,50 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return least[first], first
 
 
+def _words(text: np.ndarray) -> np.ndarray:
+    """The four bytes from each position of a circular text on, as one number that sorts like them."""
+    pairs = text.astype(np.uint32) << 8 | np.roll(text, -1)
+    return pairs << 16 | np.roll(pairs, -2)
+
+
 def suffix_order(text: np.ndarray) -> np.ndarray:
-    """Positions of a circular text in the order of the ``SPAN`` bytes that follow them."""
-    n = len(text)
-    pairs = text.astype(np.uint16) << 8 | np.roll(text, -1)
-    order = np.arange(n, dtype=np.int32)
-    pairs = np.roll(pairs, 2)  # the pair before each position
-    for _ in range(SPAN // 2):
-        order = order[np.argsort(pairs[order], kind="stable")] - 2
-        order[order < 0] += n
-    return order
+    """Positions of a circular text in the order of the ``SPAN`` bytes that follow them.
+
+    The rank of a position among strings of one length, and that of a later position, give
+    its rank among longer strings.
+    """
+    rank, width = _words(text), 4
+    while True:
+        further = min(width, SPAN - width)
+        keys = rank.astype(np.uint64) << np.uint64(32) | np.roll(rank, -further)
+        order, width = np.argsort(keys), width + further
+        if width == SPAN:
+            return order
+        keys = keys[order]
+        rank = np.zeros(len(text), np.uint32)
+        rank[order[1:]] = np.cumsum(keys[1:] != keys[:-1])
 
 
 def merge_orders(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which rows of two blocks' sorted suffixes are equal over ``SPAN`` bytes.
 
-    ``a`` and ``b`` hold the symbol pair before each row of a block. Returns the interval
-    number of every row of ``a`` and of ``b``.
+    ``a`` and ``b`` hold the four bytes before each row of a block as one number. Returns the
+    interval number of every row of ``a`` and of ``b``.
     """
-    symbols = np.sort(np.concatenate([a, b]), kind="stable")
-    new_symbol = symbols[1:] != symbols[:-1]
-    read = np.empty_like(symbols)
-    rows = (np.arange(len(symbols)) >= len(a)).astype(np.int32)  # twice the interval, plus 1 for rows of b
-    for _ in range(SPAN // 2):
-        from_b = (rows & 1).view(np.uint32).astype(bool)
-        read[np.flatnonzero(~from_b)], read[np.flatnonzero(from_b)] = a, b  # each block's symbols in its own order
-        rows = rows[np.argsort(read, kind="stable")]
-        interval = rows >> 1
-        interval[1:] = np.cumsum(new_symbol | (interval[1:] != interval[:-1]), dtype=np.int32)
+    rows = np.repeat(np.array([0, 1], np.uint64), [len(a), len(b)])  # twice the interval, plus 1 for rows of b
+    read = np.empty(len(rows), np.uint64)
+    for width in (SPAN % 4, *[4] * (SPAN // 4)):
+        from_b = (rows & np.uint64(1)).astype(bool)
+        read[~from_b], read[from_b] = a, b  # each block's symbols in its own order
+        rows |= (read & np.uint64((1 << 8 * width) - 1)) << np.uint64(32)
+        rows.sort()  # by symbol, then by the interval so far
+        interval = rows >> np.uint64(1)
+        interval[1:] = np.cumsum(interval[1:] != interval[:-1])
         interval[:1] = 0
-        rows = interval << 1 | rows & 1
-    return rows[rows & 1 == 0] >> 1, rows[rows & 1 == 1] >> 1
+        rows = interval << np.uint64(1) | rows & np.uint64(1)
+    from_b = (rows & np.uint64(1)).astype(bool)
+    interval = (rows >> np.uint64(1)).astype(np.int64)
+    return interval[~from_b], interval[from_b]
 
 
 def first_holders(strings: list[bytes], holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,8 +113,7 @@ def first_holders(strings: list[bytes], holders: np.ndarray) -> tuple[np.ndarray
     orders = [suffix_order(block) for block in blocks]
     before = []
     for block, order in zip(blocks, orders, strict=True):
-        pairs = block.astype(np.uint16) << 8 | np.roll(block, -1)
-        before.append(pairs[(order - 2) % max(1, len(block))])
+        before.append(np.roll(_words(block), 4)[order])
     intervals = merge_orders(*before)
     rows = np.concatenate([orders[0], orders[1] + len(blocks[0])])
     interval = np.concatenate(intervals)
@@ -157,7 +169,7 @@ def find_repeats(docs: DataFrame, cells: int, buckets: int) -> DataFrame:
         return pd.DataFrame([(b, ids[k].tobytes(), found[k].tobytes()) for b, k in _by_group(ids % buckets)], columns=["bucket", "ids", "anchors"])
 
     def cut_surroundings(texts: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
-        columns = ["cell", "ids", "starts", "counts", "lengths", "data"]
+        columns = ["cell", "ids", "starts", "counts", "data"]
         if texts.empty or shared.empty:
             return pd.DataFrame(columns=columns)
         ids, wanted = _joined(shared["ids"], np.int64), _joined(shared["anchors"], np.uint32)
@@ -173,8 +185,8 @@ def find_repeats(docs: DataFrame, cells: int, buckets: int) -> DataFrame:
             ends = np.append(starts[1:], len(data) - SPAN + 1)
             kept = np.isin(rest, wanted[low:high])
             out["cell"].append(cell[kept])
-            out["starts"].append(starts[kept])
-            out["counts"].append((ends - starts)[kept])
+            out["starts"].append(starts[kept].astype(np.int32))  # a text is shorter than 2 GB
+            out["counts"].append((ends - starts)[kept].astype(np.int32))
             out["ids"].append(np.full(int(kept.sum()), own, np.int64))
             out["data"] += [data[a : b + SPAN - 1] for a, b in zip(starts[kept].tolist(), ends[kept].tolist(), strict=True)]
         if not out["cell"]:
@@ -182,12 +194,14 @@ def find_repeats(docs: DataFrame, cells: int, buckets: int) -> DataFrame:
         cell, own, starts, counts = (np.concatenate(out[c]) for c in ("cell", "ids", "starts", "counts"))
         data = out["data"]
         return pd.DataFrame(
-            [(c, own[k].tobytes(), starts[k].tobytes(), counts[k].tobytes(), (counts[k] + SPAN - 1).tobytes(), b"".join([data[i] for i in k.tolist()])) for c, k in _by_group(cell)],
+            [(c, own[k].tobytes(), starts[k].tobytes(), counts[k].tobytes(), b"".join([data[i] for i in k.tolist()])) for c, k in _by_group(cell)],
             columns=columns,
         )
 
     def mark_repeats(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, starts, counts, lengths = (_joined(rows[c], np.int64) for c in ("ids", "starts", "counts", "lengths"))
+        ids = _joined(rows["ids"], np.int64)
+        starts, counts = (_joined(rows[c], np.int32).astype(np.int64) for c in ("starts", "counts"))
+        lengths = counts + SPAN - 1
         data = b"".join(rows["data"])
         ends = np.cumsum(lengths)
         numbers: dict[bytes, int] = {}
@@ -214,7 +228,7 @@ def find_repeats(docs: DataFrame, cells: int, buckets: int) -> DataFrame:
     surroundings = (
         docs.groupBy("bucket")
         .cogroup(shared.groupBy("bucket"))
-        .applyInPandas(cut_surroundings, "cell long, ids binary, starts binary, counts binary, lengths binary, data binary")
+        .applyInPandas(cut_surroundings, "cell long, ids binary, starts binary, counts binary, data binary")
     )
     return surroundings.groupBy("cell").applyInPandas(mark_repeats, "bucket long, ids binary, starts binary, ends binary")
 
