@@ -1,10 +1,11 @@
 """Packing tokenised documents into fixed-length training sequences.
 
 Documents are tokenised and cut into pieces of at most one sequence length where they are
-read. Pieces are dealt into random groups of a fixed expected size, and each group is packed
-on its own by first-fit decreasing: the next longest piece goes to the first sequence with
-room for it, found in a tournament tree that keeps the largest free capacity of each subtree
-in its root. A group never grows with the corpus; only the number of groups does.
+read. Pieces are dealt into random groups of a fixed expected size or, where documents have a
+position in a training order, into short stretches of it. Each group is packed on its own by
+first-fit decreasing: the next longest piece goes to the first sequence with room for it,
+found in a tournament tree that keeps the largest free capacity of each subtree in its root.
+A group never grows with the corpus; only the number of groups does.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 GROUP_DOCUMENTS = 2048
+STRETCH_BYTES = 1 << 22
 ROWS_AT_ONCE = 512
 SPECIAL = {"<|endoftext|>": 50256}
 SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
@@ -47,12 +49,14 @@ def tokenise(
     sequence_tokens: int = SEQUENCE_TOKENS,
     end_token: int = END_OF_DOCUMENT,
     keep_ids: bool = True,
+    position: str | None = None,
 ) -> DataFrame:
     """One row per piece of at most ``sequence_tokens`` ids of a document.
 
     Each document's ids end with ``end_token``; a null or empty text has that id alone.
     Columns: the key, ``start``, ``length``, ``ids_crc32`` (of the ids as little-endian
-    unsigned 32-bit numbers), ``doc_tokens`` and, with ``keep_ids``, ``input_ids``.
+    unsigned 32-bit numbers), ``doc_tokens`` and, with ``keep_ids``, ``input_ids``; last the
+    column that ``position`` names, if any.
     """
     key_type = docs.schema[key].dataType.simpleString()
 
@@ -76,10 +80,16 @@ def tokenise(
             if keep_ids:
                 columns.append(pa.array(ids, pa.list_(pa.int32())))
                 names.append("input_ids")
+            if position:
+                columns.append(batch.column(2).take(pa.array(row, pa.int32())))
+                names.append(position)
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     schema = f"`{key}` {key_type}, start long, length long, ids_crc32 long, doc_tokens long"
-    return docs.select(key, text).mapInArrow(run, schema + ", input_ids array<int>" * keep_ids)
+    schema += ", input_ids array<int>" * keep_ids
+    if position is None:
+        return docs.select(key, text).mapInArrow(run, schema)
+    return docs.select(key, text, F.col(position).cast("long")).mapInArrow(run, f"{schema}, `{position}` long")
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,14 +132,46 @@ def pack(pieces: DataFrame, groups: int, key: str = "doc_id", sequence_tokens: i
     return dealt.groupBy("pack_group").applyInPandas(run, f"{fields}, sequence_id long, offset long")
 
 
+def pack_in_order(pieces: DataFrame, position: str, key: str = "doc_id", sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+    """``pieces`` packed as by :func:`pack`, with ``sequence_id`` rising along ``position``.
+
+    ``position`` counts the bytes before a document in the order to keep; the column is left
+    out of the result. A piece moves at most within its stretch of ``STRETCH_BYTES``, where
+    sequences are in the order of their longest pieces. A document longer than a stretch goes
+    on in the next ones.
+    """
+    keep = [c for c in pieces.columns if c != position]
+    at = F.col(position) + F.col("start")
+    dealt = pieces.withColumn("pack_group", F.floor(at / F.lit(STRETCH_BYTES)))
+
+    def run(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values([position, key, "start", "ids_crc32"], kind="stable")
+        bins, offsets = first_fit_decreasing(rows["length"].to_numpy(), sequence_tokens)
+        longest = bins[offsets == 0]
+        place = np.empty(len(longest), np.int64)
+        place[longest] = np.arange(len(longest))
+        return rows[keep].assign(sequence_id=(int(group[0]) << 32) + place[bins], offset=offsets)
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema if f.name != position)
+    return dealt.groupBy("pack_group").applyInPandas(run, f"{fields}, sequence_id long, offset long")
+
+
 def pack_documents(
-    docs: DataFrame, ranks_file: str | None = None, keep_ids: bool = True, group_documents: int = GROUP_DOCUMENTS
+    docs: DataFrame,
+    ranks_file: str | None = None,
+    keep_ids: bool = True,
+    group_documents: int = GROUP_DOCUMENTS,
+    position: str | None = None,
 ) -> DataFrame:
     """Tokenise and pack whole documents; see :func:`tokenise` and :func:`pack` for the columns.
 
+    With ``position``, sequences keep the order of that column; see :func:`pack_in_order`.
+
     ``ranks_file`` defaults to ``byte_bpe_50k.tiktoken`` in the folder ``TOKENIZER_DIR`` names;
     it must exist on every executor.
     """
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    if position:
+        return pack_in_order(tokenise(docs, ranks_file, keep_ids=keep_ids, position=position), position)
     groups = -(-docs.count() // group_documents) or 1
     return pack(tokenise(docs, ranks_file, keep_ids=keep_ids), groups)

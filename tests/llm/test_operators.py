@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from telegate import session
 from telegate.llm import (
     license_scan,
@@ -153,6 +154,22 @@ def test_packing_keeps_every_token_once(docs, texts, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_packed_sequences_hold_sources_in_mixed_proportions(spark, monkeypatch):
+    monkeypatch.setattr(mixture, "BLOCK_BYTES", 4000)
+    monkeypatch.setattr(packing, "STRETCH_BYTES", 80000)
+    rows = [(i, prose(i, 150), "small" if i % 10 == 0 else "large") for i in range(1500)] + [(1500, prose(1500, 30000), "large")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    packed = corpus_pipeline.pack_sequences(spark, mixed, "").join(docs.select("doc_id", "source"), "doc_id").orderBy("sequence_id", "offset").collect()
+    taken = Counter()
+    for r in packed:
+        taken[r["doc_id"]] += r["length"]
+    assert taken == {r["doc_id"]: r["doc_tokens"] for r in packed} and len(taken) == len(rows)
+    # The small source has a tenth of the text, but a quarter of the mixture until it runs out.
+    opening = [r for r in packed if r["doc_id"] != 1500][:450]
+    assert 0.2 < sum(r["source"] == "small" for r in opening) / len(opening) < 0.3
+
+
 @pytest.mark.parametrize("text", ["a<|endoftext|>b <|endoftext|>", "'s 'S don't  x   y  ", "½ 12345 ٣٤ é́", " \r\n \x0b end \n ", "😀 \x85 a   "])
 def test_token_ids_are_those_of_the_tokenizer_file(text):
     from tokenizers import Tokenizer
