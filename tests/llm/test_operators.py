@@ -109,6 +109,12 @@ def test_near_duplicate_classes_equal_brute_force(docs, texts, nothing):
     assert order_minhash.duplicate_classes(nothing).count() == 0
 
 
+def test_different_short_texts_are_no_copies(spark):
+    rows = [(i, f"item{i}") for i in range(20000)] + [(i, f"Order number {i} has been sent") for i in range(20000, 40000)]
+    classes = order_minhash.duplicate_classes(spark.createDataFrame([*rows, (40000, "ITEM7 ")], "doc_id long, text string"))
+    assert [tuple(r) for r in classes.where("doc_id <> class_id").collect()] == [(40000, 7)]
+
+
 def test_aligned_runs_are_the_longest_common_subsequence():
     picked = np.random.default_rng(3)
     for _ in range(60):
