@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telegate.llm import (
+    hard_negatives,
     license_scan,
+    line_dedup,
+    merkle_manifest,
     mixture,
     order_minhash,
     packing,
@@ -90,3 +93,37 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every licence notice in the documents, with the wording it follows and how it differs."""
     prepare(spark)
     return license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def tamper_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a manifest of the documents proves about each, line feeds having been lost from some.
+
+    Documents whose id has an even CRC-32 are shown without the line feeds of their text.
+    """
+    prepare(spark)
+    docs = read_table(spark, tables_dir, "documents")
+    damaged = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    shown = F.when(damaged, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    leaf = merkle_manifest.digest(*columns, "text")
+    manifest = merkle_manifest.build_manifest(docs, leaf, merkle_manifest.digest(*columns, shown))
+    return merkle_manifest.check_rows(manifest)
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of each document an earlier one holds, and a digest of the others."""
+    prepare(spark)
+    cleaned = line_dedup.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def hard_negative_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that each hundredth vector is easily taken for, though their label differs.
+
+    Every seventh vector is given the next label first, as if it had been labelled wrongly.
+    """
+    prepare(spark)
+    wrong = F.col("vec_id") % 7 == 0
+    label = F.when(wrong, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, tables_dir, "embeddings").withColumn("label", label)
+    return hard_negatives.mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)
