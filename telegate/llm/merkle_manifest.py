@@ -14,8 +14,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 from hashlib import sha256
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,6 @@ from telegate.session import checkpoint_root
 
 RUN = 3
 LEVELS = 8  # of a full block, leaves included
-BLOCK = RUN ** (LEVELS - 1)
 SIZE = 32
 NO_KEY = -(1 << 63)
 BLOCK_SCHEMA = "tree string, block long, total long, levels int, nodes binary"
@@ -69,10 +69,10 @@ def fill(stored: bytearray, at: int, levels: int, leaves: list[bytes]) -> bytes:
     return fill(stored, at, upper, [parent(run) for run in runs(roots)])
 
 
-def levels_for(total: int) -> int:
-    """Levels of the blocks of a tree with ``total`` leaves: full ones unless one block holds all."""
+def levels_for(total: int, most: int) -> int:
+    """Levels of the blocks of a tree with ``total`` leaves: ``most`` unless one lower block holds all."""
     levels = 1
-    while levels < LEVELS and RUN ** (levels - 1) < total:
+    while levels < most and RUN ** (levels - 1) < total:
         levels += 1
     return levels
 
@@ -144,55 +144,63 @@ def number_leaves(rows: DataFrame, order: list[str]) -> DataFrame:
     return dealt.withColumn("within", within).join(sizes, ["tree", "part"]).withColumn("position", F.col("before") + F.col("within") - 1).drop("part", "before", "within")
 
 
-def build_block(leaves: pd.DataFrame) -> pd.DataFrame:
-    leaves = leaves.sort_values("position")
-    tree, block, total = (leaves[c].iloc[0] for c in ("tree", "block", "total"))
-    levels = levels_for(int(total))
-    stored = bytearray(tree_size(levels) * SIZE)
-    fill(stored, 0, levels, leaves["leaf"].tolist())
-    return pd.DataFrame({"tree": [tree], "block": [block], "total": [total], "levels": [levels], "nodes": [bytes(stored)]})
-
-
-def leaves_in(total: int, block: int) -> int:
-    return min(BLOCK, total - block * BLOCK)
+def store_trees(leaves: DataFrame, levels: int) -> list[DataFrame]:
+    """The blocks over ``leaves`` (tree, position, total, leaf), then those over their roots, and so on."""
+    full = RUN ** (levels - 1)
 
+    def build(leaves: pd.DataFrame) -> pd.DataFrame:
+        leaves = leaves.sort_values("position")
+        tree, block, total = (leaves[c].iloc[0] for c in ("tree", "block", "total"))
+        height = levels_for(int(total), levels)
+        stored = bytearray(tree_size(height) * SIZE)
+        fill(stored, 0, height, leaves["leaf"].tolist())
+        return pd.DataFrame({"tree": [tree], "block": [block], "total": [total], "levels": [height], "nodes": [bytes(stored)]})
 
-def store_trees(leaves: DataFrame) -> list[DataFrame]:
-    """The blocks over ``leaves`` (tree, position, total, leaf), then those over their roots, and so on."""
-    tiers, block = [], F.expr(f"position div {BLOCK}")
+    tiers = []
     while True:
-        tier = leaves.select("tree", "position", "total", "leaf", block.alias("block"))
-        tiers.append(tier.groupBy("tree", "block").applyInPandas(build_block, BLOCK_SCHEMA).checkpoint())
-        parts = tiers[-1].where(F.col("total") > BLOCK)
+        tier = leaves.select("tree", "position", "total", "leaf", F.expr(f"position div {full}").alias("block"))
+        tiers.append(tier.groupBy("tree", "block").applyInPandas(build, BLOCK_SCHEMA).checkpoint())
+        parts = tiers[-1].where(F.col("total") > full)
         if parts.isEmpty():
             return tiers
-        leaves = parts.select("tree", F.col("block").alias("position"), F.expr(f"(total + {BLOCK - 1}) div {BLOCK}").alias("total"), F.substring("nodes", 1, SIZE).alias("leaf"))
+        leaves = parts.select("tree", F.col("block").alias("position"), F.expr(f"(total + {full - 1}) div {full}").alias("total"), F.substring("nodes", 1, SIZE).alias("leaf"))
+
 
+def is_top(levels: int) -> Column:
+    """True for a block that holds the root of its tree."""
+    return F.col("total") <= RUN ** (levels - 1)
 
-def roots_of(tiers: list[DataFrame]) -> DataFrame:
+
+def roots_of(tiers: list[DataFrame], levels: int) -> DataFrame:
     """``tree`` and ``root`` of every stored tree."""
-    found = [tier.where(F.col("total") <= BLOCK).select("tree", F.substring("nodes", 1, SIZE).alias("root")) for tier in tiers]
-    whole = found[0]
-    for more in found[1:]:
-        whole = whole.unionByName(more)
-    return whole
+    found = [tier.where(is_top(levels)).select("tree", F.substring("nodes", 1, SIZE).alias("root")) for tier in tiers]
+    return reduce(DataFrame.unionByName, found)
+
+
+def block_paths(block: Any) -> list[tuple | None]:
+    """The path of every leaf of a row of a table of blocks with ``above``."""
+    full = RUN ** (block.levels - 1)
+    return paths(block.nodes, block.levels, min(full, block.total - block.block * full), unpack(block.above))
+
+
+def leaf_paths(blocks: DataFrame) -> DataFrame:
+    """``above``, the path up, of every leaf of the blocks; ``block`` is its position in the tree."""
 
+    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for b in batch.itertuples():
+                found = block_paths(b)
+                yield pd.DataFrame({"tree": b.tree, "block": np.arange(len(found)) + b.block * RUN ** (b.levels - 1), "above": [pack(path) for path in found]})
 
-def _leaf_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for blocks in batches:
-        for b in blocks.itertuples():
-            found = paths(b.nodes, b.levels, leaves_in(b.total, b.block), unpack(b.above))
-            yield pd.DataFrame({"tree": b.tree, "block": np.arange(len(found)) + b.block * BLOCK, "above": [pack(path) for path in found]})
+    return blocks.mapInPandas(expand, "tree string, block long, above binary")
 
 
-def with_paths(tiers: list[DataFrame], tops: DataFrame) -> DataFrame:
+def with_paths(tiers: list[DataFrame], levels: int, tops: DataFrame) -> DataFrame:
     """The lowest blocks with ``above``, the path from their root up; ``tops`` has that of each tree's root."""
-    below = None
-    for tier in reversed(tiers):
-        found = tier.where(F.col("total") <= BLOCK).join(tops, "tree")
-        if below is not None:
-            found = found.unionByName(tier.where(F.col("total") > BLOCK).join(below, ["tree", "block"]))
-        below = found.mapInPandas(_leaf_paths, "tree string, block long, above binary")
+    found = tiers[-1].join(tops, "tree")
+    for tier in reversed(tiers[:-1]):
+        inner = tier.where(~is_top(levels)).join(leaf_paths(found), ["tree", "block"])
+        found = tier.where(is_top(levels)).join(tops, "tree").unionByName(inner)
     return found
 
 
@@ -210,25 +218,27 @@ class Manifest:
     groups: list[DataFrame]
     whole: list[DataFrame]
     root: bytes | None
+    levels: int
 
 
-def build_manifest(rows: DataFrame, leaf: Column, shown: Column | None = None, key: str = "doc_id", group: str = "source") -> Manifest:
+def build_manifest(rows: DataFrame, leaf: Column, shown: Column | None = None, key: str = "doc_id", group: str = "source", levels: int = LEVELS) -> Manifest:
     """Build the trees over ``rows``, whose digests are ``leaf``, by group in the order of ``key``.
 
     ``shown`` is the digest of each row in the state that is to be checked; by default the same.
     Groups are ordered by their UTF-8 bytes, null first, and null is a group like others. Rows
-    with a null key come first, rows with equal keys are ordered by digest.
+rows with equal keys are ordered by digest.
+    A block has ``levels`` levels at most.
     """
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     number = F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY))
     dealt = rows.select(number.alias("key"), tree.alias("tree"), leaf.alias("leaf"), (leaf if shown is None else shown).alias("shown"))
     leaves = number_leaves(dealt, ["key", "leaf"])
-    groups = store_trees(leaves)
-    subroots = roots_of(groups).select(F.lit("").alias("tree"), F.col("tree").alias("key"), F.col("root").alias("leaf"))
+    groups = store_trees(leaves, levels)
+    subroots = roots_of(groups, levels).select(F.lit("").alias("tree"), F.col("tree").alias("key"), F.col("root").alias("leaf"))
     numbered = number_leaves(subroots, ["key"]).checkpoint()
-    whole = store_trees(numbered)
-    root = roots_of(whole).first()
-    return Manifest(leaves, numbered, groups, whole, root and bytes(root["root"]))
+    whole = store_trees(numbered, levels)
+    root = roots_of(whole, levels).first()
+    return Manifest(leaves, numbered, groups, whole, root and bytes(root["root"]), levels)
 
 
 def check_rows(manifest: Manifest, key: str = "doc_id") -> DataFrame:
@@ -238,22 +248,23 @@ def check_rows(manifest: Manifest, key: str = "doc_id") -> DataFrame:
     group), ``root``, ``proof_sha256`` (over the siblings on the way up), ``folded_root`` (where
     the row as shown leads along these siblings) and ``verified``, whether that is the root.
     """
-    at_root = roots_of(manifest.whole).select("tree", F.lit(b"").alias("above"))
-    lowest = with_paths(manifest.whole, at_root).mapInPandas(_leaf_paths, "tree string, block long, above binary")
+    levels = manifest.levels
+    at_root = roots_of(manifest.whole, levels).select("tree", F.lit(b"").alias("above"))
+    lowest = leaf_paths(with_paths(manifest.whole, levels, at_root))
     tops = (
         manifest.subroots.select(F.col("key").alias("tree"), F.col("leaf").alias("subroot"), F.col("position").alias("place"))
         .join(lowest.select(F.col("block").alias("place"), "above"), "place")
         .drop("place")
         .checkpoint()
     )
-    blocks = with_paths(manifest.groups, tops.select("tree", "above")).join(tops.select("tree", "subroot"), "tree")
-    leaves = manifest.leaves.withColumn("block", F.expr(f"position div {BLOCK}"))
+    blocks = with_paths(manifest.groups, levels, tops.select("tree", "above")).join(tops.select("tree", "subroot"), "tree")
+    leaves = manifest.leaves.withColumn("block", F.expr(f"position div {RUN ** (levels - 1)}"))
 
     def prove(rows: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         b = next(stored.itertuples())
-        found = paths(b.nodes, b.levels, leaves_in(b.total, b.block), unpack(b.above))
+        found = block_paths(b)
         proofs, folded = [], []
-        for place, shown in zip((rows["position"] - b.block * BLOCK).tolist(), rows["shown"], strict=True):
+        for place, shown in zip((rows["position"] - b.block * RUN ** (levels - 1)).tolist(), rows["shown"], strict=True):
             path, siblings = found[place], []
             folded.append(fold(shown, path))
             while path:
