@@ -40,9 +40,12 @@ def assign_batches(
     max_size: int = 10,
     timeout_seconds: float = 5.0,
     chunk_seconds: int = 60,
+    stored: bool = False,
 ) -> DataFrame:
     """Every row of ``df`` with ``batch_index`` (1-based per key, in order)
-    and ``batch_pos`` (0-based position within its batch)."""
+    and ``batch_pos`` (0-based position within its batch).
+
+    ``df`` is written to the checkpoint folder first unless the caller has ``stored`` it."""
     session.checkpoint_root(df.sparkSession)
     m = max_size
     timeout_us = int(timeout_seconds * 1_000_000)
@@ -50,8 +53,8 @@ def assign_batches(
     rows = (
         df.withColumn("_t", F.unix_micros(F.col(time)))
         .withColumn("_chunk", F.floor(F.col("_t") / F.lit(chunk_us)))
-        .checkpoint()
     )
+    rows = rows if stored else rows.checkpoint()
     in_chunk = Window.partitionBy(key, "_chunk").orderBy("_t", order)
     running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     by_chunk = Window.partitionBy(key).orderBy("_chunk")
@@ -131,7 +134,11 @@ def collect_batches(
 ) -> DataFrame:
     """One row per batch: key, ``batch_index``, first and last ``seq``, size and
     the flush cause ('size' or 'timeout')."""
-    assigned = assign_batches(df, key, time, order, max_size, timeout_seconds)
+    return summarise_batches(assign_batches(df, key, time, order, max_size, timeout_seconds), key, order, max_size)
+
+
+def summarise_batches(assigned: DataFrame, key: str = "device_id", order: str = "seq", max_size: int = 10) -> DataFrame:
+    """One row per batch of rows with ``batch_index`` and ``batch_pos``."""
     # Positions within a batch are known, so first and last rows come from
     # min_by/max_by over the position: fixed-width buffers, a hash aggregation.
     pos = F.col("batch_pos")
@@ -143,7 +150,7 @@ def collect_batches(
             F.count(F.lit(1)).cast("int").alias("n_rows"),
         )
         .select(
-            F.col(key).alias("device_id"),
+            key,
             "batch_index",
             "first_seq",
             "last_seq",

@@ -1,11 +1,9 @@
-"""A materialised error-rate table kept current by upserting touched minutes.
+"""A materialised error-rate table, kept current by adding up numbered increments.
 
-Counts per minute are sums, so an increment of clean and reject rows only changes
-the minutes it touches: their new counts are the stored counts plus the
-increment's. The table is partitioned by UTC day; an upsert reads the stored
-rows of the touched days, adds the increment, and replaces just those day
-partitions (dynamic partition overwrite). Late rows touch old days, which are
-updated in place like any other; untouched days are never rewritten.
+Counts per minute are sums, so an increment of clean and reject rows only changes the minutes
+it touches, however old they are: their new counts are the stored ones plus the increment's.
+The table remembers which increments it holds (``telegate.sinks.snapshot``), so an increment
+that is applied again after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -15,72 +13,37 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telegate.operators import metrics
-from telegate.sinks.snapshot import table_exists
+from telegate.sinks.snapshot import add_up, apply_increment, month_of, read_snapshot
 
-TABLE_SCHEMA = T.StructType(
-    [
-        T.StructField("metric_minute", T.TimestampType()),
-        T.StructField("final_clean_count", T.LongType()),
-        T.StructField("final_error_count", T.LongType()),
-        T.StructField("total_events_processed", T.LongType()),
-        T.StructField("error_rate_percentage", T.DoubleType()),
-        T.StructField("day", T.StringType()),
-    ]
-)
-METRIC_COLUMNS = TABLE_SCHEMA.fieldNames()[:-1]
-# Partition value of the minute-less bucket (rows without a time).
-NO_DAY = "none"
+COUNTS = ["final_clean_count", "final_error_count"]
+COUNTS_SCHEMA = T.StructType([T.StructField("metric_minute", T.TimestampType()), *[T.StructField(c, T.LongType()) for c in COUNTS]])
 
 
-def _day(minute):
-    return F.coalesce(F.date_format(minute, "yyyy-MM-dd"), F.lit(NO_DAY))
+def read_metric_table(spark: SparkSession, location: str) -> DataFrame:
+    """The stored metric, one row per minute."""
+    total = F.col("final_clean_count") + F.col("final_error_count")
+    return read_snapshot(spark, location, COUNTS_SCHEMA).select(
+        "metric_minute",
+        *COUNTS,
+        total.alias("total_events_processed"),
+        metrics.safe_percentage(F.col("final_error_count"), total).alias("error_rate_percentage"),
+    )
 
 
-def read_metric_table(spark: SparkSession, location: str) -> DataFrame:
-    """The stored metric, one row per minute (``day`` partition column dropped)."""
-    if not table_exists(spark, location):
-        return spark.createDataFrame([], TABLE_SCHEMA).select(*METRIC_COLUMNS)
-    return spark.read.schema(TABLE_SCHEMA).parquet(location).select(*METRIC_COLUMNS)
+def add_minute_counts(counts: DataFrame, location: str, number: int | None = None) -> bool:
+    """Add counts per minute to the stored ones; False if increment ``number`` was applied before."""
+    return apply_increment(
+        counts.select("metric_minute", *COUNTS), location, month_of(F.col("metric_minute")), add_up(["metric_minute"], COUNTS), number
+    )
 
 
 def upsert_increment(
-    spark: SparkSession, location: str, clean_increment: DataFrame, dead_increment: DataFrame
-) -> None:
-    """Merge newly appended clean and reject rows into the stored metric table."""
-    delta = metrics.error_rate(clean_increment, dead_increment, "minute", ordered=False).select(
-        "metric_minute", "final_clean_count", "final_error_count"
-    )
-    delta = delta.withColumn("day", _day(F.col("metric_minute")))
-    merged = delta
-    if table_exists(spark, location):
-        touched = delta.select("day").distinct()
-        stored = spark.read.schema(TABLE_SCHEMA).parquet(location)
-        merged = merged.unionByName(
-            stored.join(touched, "day", "left_semi").select(
-                "metric_minute", "final_clean_count", "final_error_count", "day"
-            )
-        )
-    total = F.col("final_clean_count") + F.col("final_error_count")
-    merged = (
-        merged.groupBy("day", "metric_minute")
-        .agg(F.sum("final_clean_count").alias("final_clean_count"),
-             F.sum("final_error_count").alias("final_error_count"))
-        .select(
-            "metric_minute",
-            "final_clean_count",
-            "final_error_count",
-            total.alias("total_events_processed"),
-            metrics.safe_percentage(F.col("final_error_count"), total).alias(
-                "error_rate_percentage"
-            ),
-            "day",
-        )
-    )
-    # The new rows are read from the table being replaced; cut the lineage first.
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(location)
-    )
+    spark: SparkSession, location: str, clean_increment: DataFrame, dead_increment: DataFrame, number: int | None = None
+) -> bool:
+    """Merge newly appended clean and reject rows into the stored metric table.
+
+    Give increments rising numbers to make retries harmless: one that was applied before is
+    skipped, and False is returned. Without a number, every call counts.
+    """
+    delta = metrics.error_rate(clean_increment, dead_increment, "minute", ordered=False)
+    return add_minute_counts(delta, location, number)

@@ -9,13 +9,16 @@ functions run with a processing-time trigger on a Kafka or file source.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telegate import session
+from telegate.functions.payload import repaired_text
 from telegate.operators.gate import CLEAN_COLUMNS, DEAD_LETTER_COLUMNS, tag_messages
 from telegate.sources.streams import file_message_stream
-from telegate.sources.tables import ENVELOPE_SCHEMA, is_folder, table_location
+from telegate.sources.tables import ENVELOPE_SCHEMA, is_folder, read_table, table_location
 from telegate.streaming import batches as stream_batches
 from telegate.streaming import live
 from telegate.streaming.gate import (
@@ -30,13 +33,13 @@ DRAIN = {"availableNow": True}
 MESSAGES_FILE = "telemetry_messages.parquet"
 
 
-def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _source(spark: SparkSession, tables_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The topic table as a stream, whether it is one file or a folder of files."""
     session.prepare(spark)
     location = table_location(tables_dir, "telemetry_messages")
     if is_folder(spark, location):
-        return file_message_stream(spark, location)
-    return file_message_stream(spark, tables_dir, file_glob=MESSAGES_FILE)
+        return file_message_stream(spark, location, keep=keep)
+    return file_message_stream(spark, tables_dir, file_glob=MESSAGES_FILE, keep=keep)
 
 
 def _run_gate(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
@@ -112,14 +115,30 @@ def stream_live_top_error_devices(spark: SparkSession, tables_dir: str) -> DataF
     return live.read_live_top_error_devices(spark, f"{root}/table", 10)
 
 
-def stream_collect_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write batches of each device's clean messages, collected on the stream."""
-    root = session.scratch_location(spark, "stream-batches")
-    clean = tag_messages(_source(spark, tables_dir)).where(F.col("is_valid")).select(
-        "device_id", "seq", "ingest_ts"
-    )
+def _collect(spark: SparkSession, tables_dir: str, name: str, key: str, rejected: bool) -> DataFrame:
+    """Batches of the gate's accepted or rejected messages, collected on the stream."""
+    root = session.scratch_location(spark, name)
+    tagged = tag_messages(_source(spark, tables_dir, keep=["kafka_partition"]))
+    if rejected:
+        payload = F.when(~F.col("is_valid"), repaired_text("value"))
+        fields = [F.lit("all").alias(key), F.col("dead_letter_device_id").alias("device_id"), payload.alias("raw_payload_content"), "error_reason"]
+    else:
+        fields = ["device_id", "event_timestamp", "temperature_value", "humidity_value"]
+    rows = tagged.select("is_valid", "seq", "ingest_ts", *fields, F.col("kafka_partition").alias(stream_batches.PARTITION))
+    partitions = read_table(spark, tables_dir, "telemetry_messages").select("kafka_partition").distinct().count()
     query = stream_batches.start_batch_collector(
-        clean, f"{root}/table", f"{root}/checkpoint", trigger=DRAIN
+        rows, f"{root}/table", f"{root}/checkpoint", trigger=DRAIN, key=key, partitions=partitions, belongs=F.col("is_valid") != rejected
     )
     live.run_to_end(query)
-    return stream_batches.read_batches_table(spark, f"{root}/table")
+    return stream_batches.read_collected_batches(spark, f"{root}/table", rows.drop(stream_batches.PARTITION).schema, key)
+
+
+def stream_collect_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write batches of each device's clean messages, collected on the stream."""
+    return _collect(spark, tables_dir, "stream-batches", "device_id", rejected=False)
+
+
+def stream_collect_reject_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write batches for the dead-letter table, cut from all rejected messages in one sequence."""
+    found = _collect(spark, tables_dir, "stream-reject-batches", "sequence", rejected=True)
+    return found.drop("sequence").withColumn("batch_index", F.col("batch_index").cast("long"))

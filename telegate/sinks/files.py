@@ -1,28 +1,102 @@
-"""File-table writers that can be replayed without adding rows twice.
+"""File tables written micro-batch by micro-batch, that grow old without growing slow.
 
-A streaming ``foreachBatch`` call may run again for the same batch after a
-failure. Each batch therefore owns one sub-folder, ``batch_id=N``, which a write
-replaces whole; readers see the folder as a partition column they can ignore.
-A batch-job write replaces the whole table, so a rerun leaves it as one run does.
+Each micro-batch owns a folder, ``batch_id=N``. It is written under a hidden name and then
+renamed, so it appears whole or not at all; a micro-batch that is replayed after a failure
+carries the same rows and finds its folder there. ``compact`` merges the folders of finished
+micro-batches into one, ``merged=A-B``. Its name says which folders it replaces, so readers
+change from the old files to the new ones in the moment it appears, and a crash at any point
+leaves either the old files or the merged ones in use.
+
+The file system must rename folders atomically, as HDFS, ABFS and local disks do. Read these
+tables with ``read_batches``; a plain scan sees a merged folder next to those it replaces.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 BATCH_COLUMN = "batch_id"
+MERGED = "merged"
+FILE_BYTES = 128 << 20
+
+# Folders that this process made, the only ones it may remove.
+_made: set[str] = set()
+
+
+def _path(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def folder_names(spark: SparkSession, location: str) -> list[str]:
+    """The names in a folder on any Hadoop file system; none if it is missing."""
+    files, path = _path(spark, location)
+    return [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+
+
+def publish(df: DataFrame, location: str, partition_by: str | None = None) -> bool:
+    """Write ``df`` as a new folder that appears whole; False if the folder is there already."""
+    spark = df.sparkSession
+    files, target = _path(spark, location)
+    if files.exists(target):
+        return False
+    parent, name = location.rstrip("/").rsplit("/", 1)
+    hidden = f"{parent}/_writing-{uuid.uuid4().hex}"
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(hidden)
+    source = _path(spark, hidden)[1]
+    if files.exists(target) or not files.rename(source, target):
+        files.delete(source, True)
+        raise RuntimeError(f"{location} was written by someone else at the same time")
+    _made.add(f"{parent}/{name}")
+    return True
 
 
-def batch_location(table_location: str, batch_id: int) -> str:
-    """The folder micro-batch ``batch_id`` owns in a table."""
-    return f"{table_location.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}"
+def remove_made(spark: SparkSession, location: str) -> None:
+    """Remove a replaced folder if this process made it or the folder around it; else leave it."""
+    if location in _made or location.rsplit("/", 1)[0] in _made:
+        files, path = _path(spark, location)
+        files.delete(path, True)
+        _made.discard(location)
 
 
-def write_batch(df: DataFrame, table_location: str, batch_id: int) -> None:
-    """Replace micro-batch ``batch_id`` of a table with ``df``'s rows."""
-    df.write.mode("overwrite").parquet(batch_location(table_location, batch_id))
+@dataclass(frozen=True, order=True)
+class Part:
+    """A folder of a table and the micro-batches it holds."""
+
+    first: int
+    last: int
+    name: str
+
+
+def list_parts(spark: SparkSession, table_location: str) -> tuple[list[Part], list[Part]]:
+    """The folders of a table that are in use, in order, and those that a merged one replaces."""
+    found = []
+    for name in folder_names(spark, table_location):
+        kind, _, ids = name.partition("=")
+        if kind in (BATCH_COLUMN, MERGED) and ids:
+            first, _, last = ids.partition("-")
+            found.append(Part(int(first), int(last or first), name))
+    used: list[Part] = []
+    replaced = []
+    for part in sorted(found, key=lambda p: (p.first, -p.last, p.name.startswith(BATCH_COLUMN))):
+        (replaced if used and part.last <= used[-1].last else used).append(part)
+    return used, replaced
+
+
+def write_batch(df: DataFrame, table_location: str, batch_id: int) -> bool:
+    """Add micro-batch ``batch_id`` to a table, unless it is there already."""
+    used, _ = list_parts(df.sparkSession, table_location)
+    if any(part.first <= batch_id <= part.last for part in used):
+        return False
+    return publish(df, f"{table_location.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
 
 
 def replace_table(df: DataFrame, table_location: str, partition_by: list[str] | None = None) -> None:
@@ -33,15 +107,75 @@ def replace_table(df: DataFrame, table_location: str, partition_by: list[str] |
     writer.parquet(table_location)
 
 
+def _read_parts(spark: SparkSession, table_location: str, schema: T.StructType, parts: list[Part]) -> DataFrame:
+    full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    root = table_location.rstrip("/")
+    single = [f"{root}/{p.name}" for p in parts if p.name.startswith(BATCH_COLUMN)]
+    merged = [f"{root}/{p.name}" for p in parts if p.name.startswith(MERGED)]
+    if not single and not merged:
+        return spark.createDataFrame([], full)
+    frames = []
+    if single:
+        frames.append(spark.read.schema(full).option("basePath", root).parquet(*single))
+    if merged:
+        frames.append(spark.read.schema(full).parquet(*merged))
+    return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+
+
 def read_batches(
-    spark: SparkSession, table_location: str, schema: T.StructType, keep_batch_id: bool = False
+    spark: SparkSession, table_location: str, schema: T.StructType, keep_batch_id: bool = False, before: int | None = None
 ) -> DataFrame:
-    """Read a table written batch by batch, with the declared row schema."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-    try:
-        df = spark.read.schema(full).option("basePath", table_location).parquet(table_location)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        df = spark.createDataFrame([], full)
+    """Read a table written batch by batch, with the declared row schema.
+
+    A table that a batch job wrote whole is read as it is. With ``before``, only micro-batches
+    with smaller ids are read.
+    """
+    used, _ = list_parts(spark, table_location)
+    if before is not None:
+        used = [part for part in used if part.last < before]
+    elif not used:
+        try:
+            df = spark.read.schema(schema).parquet(table_location).withColumn(BATCH_COLUMN, F.lit(None).cast("long"))
+            return df if keep_batch_id else df.drop(BATCH_COLUMN)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+    df = _read_parts(spark, table_location, schema, used)
     return df if keep_batch_id else df.drop(BATCH_COLUMN)
+
+
+def compact(
+    spark: SparkSession,
+    table_location: str,
+    schema: T.StructType,
+    before: int | None = None,
+    merge: Callable[[DataFrame], DataFrame] | None = None,
+    file_bytes: int = FILE_BYTES,
+) -> bool:
+    """Merge the small folders of a table into one; False if there is nothing to merge.
+
+    The newest folders are merged back to the first that fills a file of ``file_bytes``, so the
+    number of files follows the amount of data. ``before`` leaves micro-batches from that id on
+    alone, and ``merge`` can condense the rows. Writers and readers go on meanwhile; only one
+    compaction of a table may run at a time. Folders that an earlier call replaced are removed
+    if this process made them, so a reader has until the next call to finish.
+    """
+    used, replaced = list_parts(spark, table_location)
+    root = table_location.rstrip("/")
+    for part in replaced:
+        remove_made(spark, f"{root}/{part.name}")
+    small: list[Part] = []
+    total = 0
+    for part in reversed([p for p in used if before is None or p.last < before]):
+        files, path = _path(spark, f"{root}/{part.name}")
+        size = files.getContentSummary(path).getLength()
+        if part.name.startswith(MERGED) and size >= file_bytes:
+            break
+        small.append(part)
+        total += size
+    if len(small) < 2:
+        return False
+    rows = _read_parts(spark, table_location, schema, small)
+    rows = merge(rows) if merge else rows
+    publish(rows.coalesce(total // file_bytes + 1), f"{root}/{MERGED}={small[-1].first}-{small[0].last}")
+    return True

@@ -7,6 +7,8 @@ committed batch.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +22,22 @@ def file_message_stream(
     folder: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: str | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Landed message files (Parquet, raw-topic schema) in ``folder`` as a stream,
-    projected to the envelope. New files are picked up as they land."""
+    projected to the envelope and the columns to ``keep``. New files are picked up as they land.
+
+    A backlog is read in several micro-batches if a limit is set: a number of files, or a size
+    such as ``"10g"``, which only a single larger file exceeds."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder).select(*ENVELOPE)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    return reader.parquet(folder).select(*ENVELOPE, *keep)
 
 
 def kafka_message_stream(

@@ -1,22 +1,21 @@
 """The continuous quality gate: read the topic once, validate once, write twice.
 
-One streaming query reads the envelope stream, validates every message, removes
-copies (rows equal in ``seq``), and hands every micro-batch to ``foreachBatch``, which
-keeps it in memory or on local disk and appends the accepted rows to the clean table and the rejected rows, with their reasons, to
-the dead-letter table.
+One streaming query reads the envelope stream and validates every message. Each micro-batch
+is kept in memory or on local disk, copies of messages are dropped, and the accepted rows are
+appended to the clean table, the rejected ones, with their reasons, to the dead-letter table.
 
 Restarts lose nothing and add nothing:
 
-* progress and the seen-message state are checkpointed, so a restarted query
-  resumes after the last committed micro-batch;
-* a micro-batch that is replayed after a failure carries the same rows and the
-  same state, and its output replaces the folder that batch owns in each table
-  (``batch_id=N``), so a replay never adds rows twice.
+* progress is checkpointed, so a restarted query resumes after the last committed micro-batch;
+* a micro-batch that is replayed after a failure carries the same rows, and what it has
+  written already stays as it is (``telegate.sinks.files``).
 
-There is no watermark on event time: a message that arrives days after its
-payload time is routed like any other. Copies are recognised by exact state on
-``seq``, which grows with the number of distinct messages: any bound on arrival time
-would also drop messages of a partition that lags behind the others.
+The small files of finished micro-batches are merged every ``COMPACT_EVERY`` micro-batches.
+
+There is no watermark on event time: a message that arrives days after its payload time is
+routed like any other. Copies are recognised by ``seq`` among all messages ever delivered
+(``telegate.streaming.seen``): any bound on arrival time would also drop messages of a
+partition that lags behind the others.
 """
 
 from __future__ import annotations
@@ -31,8 +30,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from telegate.operators.contract import TELEMETRY, Contract
 from telegate.operators.gate import gate_rows, tag_messages
-from telegate.sinks.files import read_batches, write_batch
+from telegate.sinks.files import compact, read_batches, write_batch
 from telegate.sources.tables import CLEAN_SCHEMA, DEAD_LETTER_SCHEMA
+from telegate.streaming.seen import first_deliveries
+
+COMPACT_EVERY = 100
 
 # Stored tables carry the message id next to their declared columns.
 CLEAN_TABLE_SCHEMA = T.StructType([T.StructField("seq", T.LongType())] + CLEAN_SCHEMA.fields)
@@ -47,6 +49,7 @@ DEAD_LETTER_TABLE_SCHEMA = T.StructType(
 class WriteLog:
     """Where a gate records its writes, message by message, to audit its restarts.
 
+    A write is recorded before it is made, so that none can go unrecorded.
     Make a new one for each start: ``run_id`` is the time of its making.
     """
 
@@ -66,7 +69,7 @@ class WriteLog:
 
 
 def without_copies(stream: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of one message id."""
+    """Drop repeated deliveries of one message id, in a stream that is not written by ``foreachBatch``."""
     return stream.dropDuplicates(["seq"])
 
 
@@ -77,16 +80,16 @@ def write_gate_batch(
     dead_letter_location: str,
     log: WriteLog | None = None,
 ) -> None:
-    """Write one micro-batch of validated rows, replacing its share of both tables."""
+    """Write one micro-batch of validated rows to both tables, unless they have it already."""
     validated = batch.persist()
     try:
         clean, dead = split_routes(validated)
         targets = (("clean", clean, clean_location), ("dead_letter", dead, dead_letter_location))
         for route, rows, location in targets:
             if not rows.isEmpty():
-                write_batch(rows, location, batch_id)
                 if log:
                     log.record(rows, batch_id, route)
+                write_batch(rows, location, batch_id)
     finally:
         validated.unpersist()
 
@@ -120,11 +123,17 @@ def start_gate(
     ``{"processingTime": "5 seconds"}`` (default) or ``{"availableNow": True}``.
     ``log`` records what each micro-batch wrote, for ``telegate.operators.restarts``.
     """
-    # Validated first: then only rejected rows carry a body into the shuffle by message id.
-    validated = without_copies(gate_rows(tag_messages(source, contract)))
+    validated = gate_rows(tag_messages(source, contract))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_gate_batch(batch, batch_id, clean_location, dead_letter_location, log)
+        if batch_id % COMPACT_EVERY == 0:
+            compact_gate_tables(batch.sparkSession, clean_location, dead_letter_location)
+        batch = batch.persist()
+        try:
+            rows = first_deliveries(batch, f"{checkpoint_location}/seen", batch_id)
+            write_gate_batch(rows, batch_id, clean_location, dead_letter_location, log)
+        finally:
+            batch.unpersist()
 
     writer = (
         validated.writeStream.foreachBatch(process)
@@ -136,6 +145,15 @@ def start_gate(
     return writer.start()
 
 
+def compact_gate_tables(spark: SparkSession, clean_location: str, dead_letter_location: str) -> bool:
+    """Merge the small files of both tables; False if there was nothing to merge."""
+    merged = [
+        compact(spark, clean_location, CLEAN_TABLE_SCHEMA),
+        compact(spark, dead_letter_location, DEAD_LETTER_TABLE_SCHEMA),
+    ]
+    return any(merged)
+
+
 def read_clean_table(spark: SparkSession, location: str) -> DataFrame:
     """The clean table the gate wrote (message id kept)."""
     return read_batches(spark, location, CLEAN_TABLE_SCHEMA)

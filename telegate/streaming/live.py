@@ -1,22 +1,21 @@
 """Live dashboards over the gate: per-minute error rate, throughput and the
 devices with the most rejects, refreshed on every trigger.
 
-Each is one streaming query: the envelope stream goes through the gate (copies
-removed by ``seq``), is reduced to one compact row per message, and feeds a
-streaming aggregation in update mode. Every trigger emits only the keys it
-changed, with their current totals, and ``foreachBatch`` upserts them into a
-snapshot table partitioned by month (or by a hash of the device): only the touched
-partitions are rewritten, a replayed micro-batch writes the same values again,
-and a reader scans the current rows only.
-
-No watermark is used: a late message updates its old minute. Aggregation state
-holds one row per minute (or device), which grows slowly; removing copies holds
-one entry per message id.
+Each is one streaming query: the envelope stream goes through the gate and is reduced to one
+compact row per message. Every micro-batch drops copies of earlier messages, counts the rest
+and adds the counts to a stored table, as the increment that bears its number: a micro-batch
+that is replayed after a failure is not counted again. Only the touched partitions (a month, or
+a hash of the device) are read and written, and a reader scans the current rows only.
+
+A late message updates its old minute. The ids of past messages take about one bit each; the
+counts are one row per minute, window or device.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -24,67 +23,54 @@ from pyspark.sql.streaming import StreamingQuery
 from telegate.functions.timefn import minute_bucket
 from telegate.operators.contract import TELEMETRY, Contract
 from telegate.operators.gate import tag_messages
-from telegate.operators.metrics import safe_percentage, top_devices
-from telegate.sinks.snapshot import bucket_of, month_of, read_snapshot, upsert_rows
-from telegate.streaming.gate import without_copies
+from telegate.operators.metric_store import add_minute_counts, read_metric_table
+from telegate.operators.metrics import top_devices
+from telegate.sinks.snapshot import add_up, apply_increment, bucket_of, month_of, read_snapshot
+from telegate.streaming.seen import first_deliveries
 
 
 def message_outcomes(
     source: DataFrame, contract: Contract = TELEMETRY
 ) -> DataFrame:
-    """One compact row per distinct message of an envelope stream: route, the
+    """One compact row per delivered message of an envelope stream: route, the
     device a table records, and the time it counts at (payload time when clean,
     arrival time when rejected)."""
     tagged = tag_messages(source, contract)
     clean = F.col("is_valid")
-    outcome = tagged.select(
+    return tagged.select(
         "seq",
-        "ingest_ts",
         clean.alias("is_clean"),
         F.when(clean, F.col("device_id")).otherwise(F.col("dead_letter_device_id")).alias(
             "device_id"
         ),
         F.when(clean, F.col("event_timestamp")).otherwise(F.col("ingest_ts")).alias("metric_time"),
     )
-    return without_copies(outcome)
 
 
-def _start_snapshot(
-    aggregated: DataFrame,
-    location: str,
+def _start_counting(
+    source: DataFrame,
     checkpoint_location: str,
     trigger: dict | None,
-    keys: list[str],
-    partition: Column,
+    count: Callable[[DataFrame, int], bool],
 ) -> StreamingQuery:
+    """Hand the outcomes of each micro-batch's new messages to ``count``, with its number."""
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read more than once; keep it instead of re-running the
-        # stateful aggregation for each read.
         batch = batch.persist()
         try:
-            if not batch.isEmpty():
-                upsert_rows(batch, location, keys, partition)
+            count(first_deliveries(batch, f"{checkpoint_location}/seen", batch_id), batch_id)
         finally:
             batch.unpersist()
 
     return (
-        aggregated.writeStream.outputMode("update")
-        .foreachBatch(process)
+        message_outcomes(source)
+        .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint_location)
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
         .start()
     )
 
 
-MINUTE_COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("metric_minute", T.TimestampType()),
-        T.StructField("final_clean_count", T.LongType()),
-        T.StructField("final_error_count", T.LongType()),
-    ]
-)
-
-
 def start_live_error_rate(
     source: DataFrame,
     location: str,
@@ -92,32 +78,21 @@ def start_live_error_rate(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Per-minute clean and rejected counts (non-null devices), kept current."""
-    counted = F.col("device_id").isNotNull().cast("long")
-    clean = F.col("is_clean")
-    agg = (
-        message_outcomes(source)
-        .groupBy(minute_bucket("metric_time").alias("metric_minute"))
-        .agg(
-            F.sum(F.when(clean, counted).otherwise(F.lit(0).cast("long"))).alias("final_clean_count"),
-            F.sum(F.when(~clean, counted).otherwise(F.lit(0).cast("long"))).alias("final_error_count"),
+    known, clean = F.col("device_id").isNotNull(), F.col("is_clean")
+
+    def count(outcomes: DataFrame, batch_id: int) -> bool:
+        minutes = outcomes.groupBy(minute_bucket("metric_time").alias("metric_minute")).agg(
+            F.count_if(clean & known).alias("final_clean_count"),
+            F.count_if(~clean & known).alias("final_error_count"),
         )
-    )
-    return _start_snapshot(
-        agg, location, checkpoint_location, trigger, ["metric_minute"], month_of(F.col("metric_minute"))
-    )
+        return add_minute_counts(minutes, location, batch_id)
+
+    return _start_counting(source, checkpoint_location, trigger, count)
 
 
 def read_live_error_rate(spark: SparkSession, location: str) -> DataFrame:
     """The live per-minute error rate as it stands."""
-    latest = read_snapshot(spark, location, MINUTE_COUNTS_SCHEMA)
-    total = F.col("final_clean_count") + F.col("final_error_count")
-    return latest.select(
-        "metric_minute",
-        "final_clean_count",
-        "final_error_count",
-        total.alias("total_events_processed"),
-        safe_percentage(F.col("final_error_count"), total).alias("error_rate_percentage"),
-    )
+    return read_metric_table(spark, location)
 
 
 WINDOW_COUNTS_SCHEMA = T.StructType(
@@ -138,26 +113,19 @@ def start_live_throughput(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Clean and rejected events per tumbling window, kept current."""
-    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-    clean = F.col("is_clean")
-    agg = (
-        message_outcomes(source)
-        .where(F.col("metric_time").isNotNull())
-        .groupBy(F.window("metric_time", f"{width_seconds} seconds").alias("w"))
-        .agg(
-            F.sum(F.when(clean, one).otherwise(zero)).alias("clean_events"),
-            F.sum(F.when(~clean, one).otherwise(zero)).alias("rejected_events"),
+    clean, keys = F.col("is_clean"), ["window_start", "window_end"]
+    counts = ["clean_events", "rejected_events"]
+
+    def count(outcomes: DataFrame, batch_id: int) -> bool:
+        windows = (
+            outcomes.where(F.col("metric_time").isNotNull())
+            .groupBy(F.window("metric_time", f"{width_seconds} seconds").alias("w"))
+            .agg(F.count_if(clean).alias("clean_events"), F.count_if(~clean).alias("rejected_events"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *counts)
         )
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "clean_events",
-            "rejected_events",
-        )
-    )
-    return _start_snapshot(
-        agg, location, checkpoint_location, trigger, ["window_start"], month_of(F.col("window_start"))
-    )
+        return apply_increment(windows, location, month_of(F.col("window_start")), add_up(keys, counts), batch_id)
+
+    return _start_counting(source, checkpoint_location, trigger, count)
 
 
 def read_live_throughput(spark: SparkSession, location: str, width_seconds: int = 60) -> DataFrame:
@@ -186,15 +154,13 @@ def start_live_rejects_by_device(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Rejected messages per dead-letter device (null devices skipped), kept current."""
-    agg = (
-        message_outcomes(source)
-        .where(~F.col("is_clean") & F.col("device_id").isNotNull())
-        .groupBy("device_id")
-        .agg(F.count(F.lit(1)).alias("reject_count"))
-    )
-    return _start_snapshot(
-        agg, location, checkpoint_location, trigger, ["device_id"], bucket_of(F.col("device_id"))
-    )
+
+    def count(outcomes: DataFrame, batch_id: int) -> bool:
+        rejected = outcomes.where(~F.col("is_clean") & F.col("device_id").isNotNull())
+        devices = rejected.groupBy("device_id").agg(F.count("*").alias("reject_count"))
+        return apply_increment(devices, location, bucket_of(F.col("device_id")), add_up(["device_id"], ["reject_count"]), batch_id)
+
+    return _start_counting(source, checkpoint_location, trigger, count)
 
 
 def read_live_top_error_devices(spark: SparkSession, location: str, k: int = 10) -> DataFrame:

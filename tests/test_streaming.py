@@ -173,7 +173,7 @@ def test_stream_batches_equal_table_batches(spark, landed, scratch_dir):
         clean, f"{scratch_dir}/b", f"{scratch_dir}/cp", trigger=DRAIN
     )
     live.run_to_end(query, 600)
-    streamed = stream_batches.read_batches_table(spark, f"{scratch_dir}/b")
+    streamed = stream_batches.read_collected_batches(spark, f"{scratch_dir}/b", clean.schema)
     from telegate.sources.tables import read_messages
 
     tagged = gate.tag_messages(read_messages(spark, batch_dir))
@@ -266,7 +266,7 @@ def test_stream_batches_hold_every_clean_row_of_a_lagging_partition(spark, laggi
     source = file_message_stream(spark, f"{lagging_topic}/telemetry_messages.parquet", max_files_per_trigger=1)
     clean = gate.tag_messages(source).where("is_valid").select("device_id", "seq", "ingest_ts")
     live.run_to_end(stream_batches.start_batch_collector(clean, f"{scratch_dir}/b", f"{scratch_dir}/cp", trigger=DRAIN))
-    rows = stream_batches.read_batches_table(spark, f"{scratch_dir}/b").agg(F.sum("n_rows"), F.max("n_rows")).first()
+    rows = stream_batches.read_collected_batches(spark, f"{scratch_dir}/b", clean.schema).agg(F.sum("n_rows"), F.max("n_rows")).first()
     assert rows[0] == gate_reports.route_clean(spark, lagging_topic).count()
     assert rows[1] == 10
 
@@ -289,13 +289,14 @@ def test_live_metric_and_batches_resume_after_restart(spark, landed, scratch_dir
             clean, f"{scratch_dir}/b", f"{scratch_dir}/cp_b", trigger=DRAIN
         )
         live.run_to_end(q2, 600)
+        return clean.schema
 
     run_both()
     for i, t in enumerate(in_order[2:], start=2):
         path = os.path.join(landing, f"part-{i:03d}.parquet")
         pq.write_table(t, path)
         os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
-    run_both()
+    schema = run_both()
     expected_rate = gate_reports.gate_error_rate_per_minute(spark, batch_dir)
     assert_same_bag(live.read_live_error_rate(spark, f"{scratch_dir}/rate").collect(), expected_rate.collect())
     from telegate.sources.tables import read_messages
@@ -303,6 +304,6 @@ def test_live_metric_and_batches_resume_after_restart(spark, landed, scratch_dir
     tagged = gate.tag_messages(read_messages(spark, batch_dir))
     rows = gate.distinct_by_seq(tagged.where(F.col("is_valid")).select("seq", "device_id", "ingest_ts"))
     assert_same_bag(
-        stream_batches.read_batches_table(spark, f"{scratch_dir}/b").collect(),
+        stream_batches.read_collected_batches(spark, f"{scratch_dir}/b", schema).collect(),
         batching.collect_batches(rows).collect(),
     )
