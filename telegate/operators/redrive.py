@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telegate.operators.contract import Contract
 from telegate.operators.gate import tag_messages
-from telegate.sinks.files import replace_table, write_batch
+from telegate.sinks.files import ADDED, BATCH_COLUMN, add_rows, list_parts, read_parts, replace_rows
+from telegate.sources.tables import DEAD_LETTER_SCHEMA
 
 
 def revalidate(dead_letters: DataFrame, contract: Contract) -> DataFrame:
@@ -32,20 +33,25 @@ def revalidate(dead_letters: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
-def redrive(
-    dead_letters: DataFrame, contract: Contract, clean_location: str, remaining_location: str, batch_id: int
-) -> None:
-    """Append what now passes to the clean table and write the rest as the new dead-letter table.
+def redrive(spark: SparkSession, contract: Contract, dead_letter_location: str, clean_location: str, run: str) -> None:
+    """Move the dead letters that now pass to the clean table; the others stay.
 
-    The recovered rows are micro-batch ``batch_id`` of the clean table, an id that no other
-    write uses. The stored dead letters are only read, and to run again with the same id, after
-    a crash or not, replaces both results: nothing is recovered twice and nothing is lost.
+    Both are tables of ``telegate.sinks.files``. First the recovered rows are added to the clean
+    table under the name of the ``run``, then the dead-letter table is replaced by the rest. A
+    run that was interrupted is finished by running it again under its name: what it added
+    stays as it is, and only these rows leave the dead letters, so that none is recovered twice
+    or lost even if more were rejected meanwhile.
     """
-    rows = revalidate(dead_letters, contract).persist(StorageLevel.MEMORY_AND_DISK)
+    parts, _ = list_parts(spark, dead_letter_location)
+    if not parts:
+        return
+    letters = read_parts(spark, dead_letter_location, DEAD_LETTER_SCHEMA, parts).drop(BATCH_COLUMN)
+    rows = revalidate(letters, contract).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        recovered = F.col("route") == "recovered"
-        clean = rows.where(recovered).drop("route", "error_codes", "error_reason_description")
-        write_batch(clean.withColumn("is_valid_record", F.lit(1)), clean_location, batch_id)
-        replace_table(rows.where(~recovered).drop("route", "temperature_value", "humidity_value"), remaining_location)
+        clean = rows.where(F.col("route") == "recovered").drop("route", "error_codes", "error_reason_description")
+        add_rows(clean.withColumn("is_valid_record", F.lit(1)), clean_location, f"redrive-{run}")
+        recovered = spark.read.parquet(f"{clean_location}/{ADDED}=redrive-{run}").select("raw_payload_content").distinct()
+        rest = rows.join(recovered, "raw_payload_content", "left_anti")
+        replace_rows(rest.drop("route", "temperature_value", "humidity_value"), dead_letter_location, parts)
     finally:
         rows.unpersist()

@@ -10,6 +10,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from telegate import session
 from telegate.operators import gate
@@ -19,8 +20,8 @@ from telegate.operators.outliers import outliers
 from telegate.operators.redrive import redrive
 from telegate.operators.repair import hourly_history, repair
 from telegate.operators.restarts import restart_report
-from telegate.sinks.files import replace_table
-from telegate.sources.tables import read_clean, read_dead_letters, read_messages, read_table
+from telegate.sinks.files import read_batches, replace_table, write_batch
+from telegate.sources.tables import CLEAN_SCHEMA, DEAD_LETTER_SCHEMA, read_clean, read_dead_letters, read_messages, read_table
 
 CLEAN_TABLE_REPAIR_SQL = """
 SELECT DISTINCT *, list_filter([
@@ -108,14 +109,19 @@ def dead_letter_redrive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored dead letters validated again with numbers allowed as device ids; both tables read back."""
     session.prepare(spark)
     root = session.scratch_location(spark, "redrive")
-    redrive(read_dead_letters(spark, tables_dir), NUMBERED_DEVICES, f"{root}/clean", f"{root}/dead_letter", 0)
-    reading, codes = F.lit(None).cast("double"), F.array().cast("array<string>")
-    recovered = spark.read.parquet(f"{root}/clean/batch_id=0").select(
+    clean_table, dead_table = f"{root}/clean", f"{root}/dead_letter"
+    write_batch(read_dead_letters(spark, tables_dir), dead_table, 0)
+    redrive(spark, NUMBERED_DEVICES, dead_table, clean_table, "numbered-devices")
+    payload, codes = T.StructField("raw_payload_content", T.StringType()), T.StructField("error_codes", T.ArrayType(T.StringType()))
+    recovered = read_batches(spark, clean_table, T.StructType([*CLEAN_SCHEMA.fields, payload]))
+    rest = read_batches(spark, dead_table, T.StructType([*DEAD_LETTER_SCHEMA.fields, codes]))
+    reading = F.lit(None).cast("double")
+    return recovered.select(
         F.lit("recovered").alias("route"), "device_id", "event_timestamp", "temperature_value", "humidity_value",
-        "raw_payload_content", codes.alias("error_codes"),
+        "raw_payload_content", F.array().cast("array<string>").alias("error_codes"),
+    ).unionByName(
+        rest.select(
+            F.lit("dead_letter").alias("route"), "device_id", "event_timestamp", reading.alias("temperature_value"),
+            reading.alias("humidity_value"), "raw_payload_content", "error_codes",
+        )
     )
-    rest = spark.read.parquet(f"{root}/dead_letter").select(
-        F.lit("dead_letter").alias("route"), "device_id", "event_timestamp", reading.alias("temperature_value"),
-        reading.alias("humidity_value"), "raw_payload_content", "error_codes",
-    )
-    return recovered.unionByName(rest)

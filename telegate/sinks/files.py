@@ -7,6 +7,9 @@ micro-batches into one, ``merged=A-B``. Its name says which folders it replaces,
 change from the old files to the new ones in the moment it appears, and a crash at any point
 leaves either the old files or the merged ones in use.
 
+``replace_rows`` exchanges all rows of a table in the same way, and ``add_rows`` adds rows that
+come from no micro-batch, in a folder ``added=NAME``.
+
 The file system must rename folders atomically, as HDFS, ABFS and local disks do. Read these
 tables with ``read_batches``; a plain scan sees a merged folder next to those it replaces.
 """
@@ -16,6 +19,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch_id"
-MERGED = "merged"
+MERGED, ADDED = "merged", "added"
 FILE_BYTES = 128 << 20
 
 # Folders that this process made, the only ones it may remove.
@@ -69,10 +73,11 @@ def remove_made(spark: SparkSession, location: str) -> None:
 
 @dataclass(frozen=True, order=True)
 class Part:
-    """A folder of a table and the micro-batches it holds."""
+    """A folder of a table and the micro-batches it holds; later editions replace earlier ones."""
 
     first: int
     last: int
+    edition: int
     name: str
 
 
@@ -81,12 +86,13 @@ def list_parts(spark: SparkSession, table_location: str) -> tuple[list[Part], li
     found = []
     for name in folder_names(spark, table_location):
         kind, _, ids = name.partition("=")
-        if kind in (BATCH_COLUMN, MERGED) and ids:
-            first, _, last = ids.partition("-")
-            found.append(Part(int(first), int(last or first), name))
+        if kind == BATCH_COLUMN:
+            found.append(Part(int(ids), int(ids), -1, name))
+        elif kind == MERGED:
+            found.append(Part(*map(int, ids.split("-")), name))
     used: list[Part] = []
     replaced = []
-    for part in sorted(found, key=lambda p: (p.first, -p.last, p.name.startswith(BATCH_COLUMN))):
+    for part in sorted(found, key=lambda p: (p.first, -p.last, -p.edition)):
         (replaced if used and part.last <= used[-1].last else used).append(part)
     return used, replaced
 
@@ -107,19 +113,19 @@ def replace_table(df: DataFrame, table_location: str, partition_by: list[str] |
     writer.parquet(table_location)
 
 
-def _read_parts(spark: SparkSession, table_location: str, schema: T.StructType, parts: list[Part]) -> DataFrame:
+def read_parts(spark: SparkSession, table_location: str, schema: T.StructType, parts: list[Part], with_added: bool = False) -> DataFrame:
+    """The rows of some folders of a table, with their micro-batch where it is known."""
     full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
     root = table_location.rstrip("/")
     single = [f"{root}/{p.name}" for p in parts if p.name.startswith(BATCH_COLUMN)]
     merged = [f"{root}/{p.name}" for p in parts if p.name.startswith(MERGED)]
-    if not single and not merged:
-        return spark.createDataFrame([], full)
+    added = [f"{root}/{name}" for name in folder_names(spark, root) if name.startswith(f"{ADDED}=")] if with_added else []
     frames = []
     if single:
         frames.append(spark.read.schema(full).option("basePath", root).parquet(*single))
-    if merged:
-        frames.append(spark.read.schema(full).parquet(*merged))
-    return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+    if merged or added:
+        frames.append(spark.read.schema(full).parquet(*merged, *added))
+    return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], full)
 
 
 def read_batches(
@@ -133,14 +139,14 @@ def read_batches(
     used, _ = list_parts(spark, table_location)
     if before is not None:
         used = [part for part in used if part.last < before]
-    elif not used:
+    elif not used and not any(name.startswith(f"{ADDED}=") for name in folder_names(spark, table_location)):
         try:
             df = spark.read.schema(schema).parquet(table_location).withColumn(BATCH_COLUMN, F.lit(None).cast("long"))
             return df if keep_batch_id else df.drop(BATCH_COLUMN)
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
-    df = _read_parts(spark, table_location, schema, used)
+    df = read_parts(spark, table_location, schema, used, with_added=before is None)
     return df if keep_batch_id else df.drop(BATCH_COLUMN)
 
 
@@ -175,7 +181,21 @@ def compact(
         total += size
     if len(small) < 2:
         return False
-    rows = _read_parts(spark, table_location, schema, small)
+    rows = read_parts(spark, table_location, schema, small)
     rows = merge(rows) if merge else rows
-    publish(rows.coalesce(total // file_bytes + 1), f"{root}/{MERGED}={small[-1].first}-{small[0].last}")
+    publish(rows.coalesce(total // file_bytes + 1), f"{root}/{MERGED}={small[-1].first}-{small[0].last}-{_next_edition(small)}")
     return True
+
+
+def _next_edition(parts: list[Part]) -> int:
+    return max(part.edition for part in parts) + 1
+
+
+def add_rows(df: DataFrame, table_location: str, name: str) -> bool:
+    """Add rows under a name of their own; False if the table has that name already."""
+    return publish(df, f"{table_location.rstrip('/')}/{ADDED}={name}")
+
+
+def replace_rows(df: DataFrame, table_location: str, parts: list[Part]) -> None:
+    """Put ``df`` in the place of the rows of ``parts``, the first of the folders in use."""
+    publish(df, f"{table_location.rstrip('/')}/{MERGED}={parts[0].first}-{parts[-1].last}-{_next_edition(parts)}")
