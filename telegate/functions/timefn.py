@@ -23,6 +23,9 @@ ISO_TIMESTAMP_TEXT = (
 FINE_ZEROS = r"(\.[0-9]{14})0+\z"
 FINE_DIGITS = r"(\.[0-9]{14})[0-9]+\z"
 
+# A decimal number with an exponent: sign, digits before and after the point, exponent.
+SCIENTIFIC = r"^([+-]?)([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]{1,3})\z"
+
 # Epoch numbers whose absolute value exceeds this are milliseconds, else seconds.
 EPOCH_MILLIS_ABOVE = 20_000_000_000
 # First and last microsecond of years 1 to 9999, UTC.
@@ -59,10 +62,21 @@ def iso_text_to_timestamp(s: Column) -> Column:
     return iso_text_normalized(s).try_cast("timestamp")
 
 
+def without_exponent(s: Column) -> Column:
+    """A decimal number as text written out without its exponent; other text as it is."""
+    sign, whole, fraction, exponent = (F.regexp_extract(s, SCIENTIFIC, i) for i in range(1, 5))
+    digits, point = F.concat(whole, fraction), F.length(whole) + exponent.cast("int")
+    before = F.repeat(F.lit("0"), F.greatest(-point, F.lit(0)))
+    after = F.repeat(F.lit("0"), F.greatest(point - F.length(digits), F.lit(0)))
+    written, point = F.concat(before, digits, after), F.greatest(point, F.lit(0))
+    return F.when(s.rlike(SCIENTIFIC), F.concat(sign, F.lit("0"), F.substring(written, F.lit(1), point), F.lit("."), F.substring(written, point + 1, F.length(written)))).otherwise(s)
+
+
 def epoch_text_to_micros(s: Column) -> Column:
     """A decimal number as epoch seconds, or milliseconds above 2e10 in absolute
     value, in microseconds truncated toward the past; null outside years 1-9999."""
     # A cast rounds digits it has no room for; one digit stands for all of them instead.
+    s = without_exponent(s)
     cut = F.regexp_replace(F.regexp_replace(s, FINE_ZEROS, "$1"), FINE_DIGITS, "$11")
     dec = cut.try_cast("decimal(30,15)")
     scaled = F.when(F.abs(dec) > F.lit(EPOCH_MILLIS_ABOVE), dec * F.lit(1000)).otherwise(

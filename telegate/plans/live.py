@@ -20,7 +20,7 @@ from telegate.operators.gate import CLEAN_COLUMNS, DEAD_LETTER_COLUMNS, tag_mess
 from telegate.sources.streams import file_message_stream
 from telegate.sources.tables import ENVELOPE_SCHEMA, is_folder, read_table, table_location
 from telegate.streaming import batches as stream_batches
-from telegate.streaming import live
+from telegate.streaming import live, status
 from telegate.streaming.gate import (
     read_clean_table,
     read_dead_letter_table,
@@ -142,3 +142,10 @@ def stream_collect_reject_batches(spark: SparkSession, tables_dir: str) -> DataF
     """Write batches for the dead-letter table, cut from all rejected messages in one sequence."""
     found = _collect(spark, tables_dir, "stream-reject-batches", "sequence", rejected=True)
     return found.drop("sequence").withColumn("batch_index", F.col("batch_index").cast("long"))
+
+
+def stream_device_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The status of every device kept live, as it stands at the end."""
+    root = session.scratch_location(spark, "device-status")
+    live.run_to_end(status.start_device_status(_source(spark, tables_dir), f"{root}/table", f"{root}/checkpoint", DRAIN))
+    return status.read_device_status(spark, f"{root}/table")

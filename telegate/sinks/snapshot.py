@@ -31,7 +31,7 @@ def list_versions(spark: SparkSession, location: str) -> dict[str, list[int]]:
     return found
 
 
-def read_parts(spark: SparkSession, location: str, schema: T.StructType, versions: dict[str, list[int]], parts: set[str] | None = None) -> DataFrame:
+def read_parts(spark: SparkSession, location: str, schema: T.StructType | str, versions: dict[str, list[int]], parts: set[str] | None = None) -> DataFrame:
     folders = [
         f"{location}/{BATCH_COLUMN}={numbers[0]}/{PART}={part}"
         for part, numbers in versions.items()
@@ -40,7 +40,7 @@ def read_parts(spark: SparkSession, location: str, schema: T.StructType, version
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def read_snapshot(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+def read_snapshot(spark: SparkSession, location: str, schema: T.StructType | str) -> DataFrame:
     """The current rows, with the declared schema (empty before the first increment)."""
     location = location.rstrip("/")
     return read_parts(spark, location, schema, list_versions(spark, location))

@@ -1,4 +1,4 @@
-"""Publishing a query as a named view that is recomputed on every read."""
+"""Publishing queries as named views that are recomputed on every read."""
 
 from __future__ import annotations
 
@@ -23,6 +23,46 @@ FROM (
 ORDER BY metric_minute DESC NULLS LAST
 """
 
+# Stored events per minute and second; rows without a time are left out.
+THROUGHPUT_VIEW_SQL = """
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, n - bad AS clean_events,
+       bad AS rejected_events, n AS total_events, n / 60D AS events_per_second
+FROM (
+    SELECT timestamp_micros(unix_micros(happened) - pmod(unix_micros(happened), 60000000)) AS window_start,
+           count(*) AS n, count_if(rejected) AS bad
+    FROM (
+        SELECT event_timestamp AS happened, false AS rejected FROM {clean}
+        UNION ALL
+        SELECT event_timestamp, true FROM {dead}
+    )
+    WHERE happened IS NOT NULL
+    GROUP BY 1
+)
+"""
+
+# The ten devices with the most rejects, ties in the order of their ids.
+PROBLEM_DEVICES_VIEW_SQL = """
+SELECT int(row_number() OVER (ORDER BY reject_count DESC, device_id)) AS rank, device_id, reject_count
+FROM (
+    SELECT device_id, count(*) AS reject_count FROM {dead} WHERE device_id IS NOT NULL
+    GROUP BY device_id ORDER BY reject_count DESC, device_id LIMIT 10
+)
+"""
+
+DASHBOARD_VIEWS = {"error_rate": ERROR_RATE_VIEW_SQL, "throughput": THROUGHPUT_VIEW_SQL, "problem_devices": PROBLEM_DEVICES_VIEW_SQL}
+
+
+def publish_dashboard(spark: SparkSession, clean_location: str, dead_letter_location: str) -> None:
+    """Publish the dashboard's panels as views in the session's catalog, replacing earlier ones.
+
+    They are kept by the catalog, not by this session: every session that uses the catalog can
+    read them, and each read lists the files of both tables anew. With a Hive metastore or a
+    catalog like it, they last beyond the application.
+    """
+    clean, dead = (f"parquet.`{place.replace('`', '``')}`" for place in (clean_location, dead_letter_location))
+    for name, sql in DASHBOARD_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql.format(clean=clean, dead=dead)}")
+
 
 def register_parquet_view(spark: SparkSession, name: str, location: str, columns: list[str]) -> None:
     """A view over the Parquet files at ``location``.

@@ -17,7 +17,7 @@ from telegate.operators.heavy_hitters import heavy_hitters
 from telegate.operators.metric_store import read_metric_table, upsert_increment
 from telegate.plans import gate_reports, jobs, stored_reports
 from telegate.sinks import jdbc
-from telegate.sinks.views import publish_error_rate_view, register_parquet_view
+from telegate.sinks.views import publish_dashboard, publish_error_rate_view, register_parquet_view
 from telegate.sources.tables import CLEAN_SCHEMA, read_clean, read_dead_letters
 
 
@@ -138,6 +138,23 @@ def test_view_reflects_later_appends(spark, sf0001, scratch_dir):
     assert spark.table("t_rate").count() == len(after)
 
 
+def test_dashboard_views_are_read_by_another_session(spark, sf0001, scratch_dir):
+    rows = jobs.publish_dashboard_views(spark, sf0001).collect()
+    expected = [("error_rate", r[0], None, r[4]) for r in stored_reports.error_rate_per_minute(spark, sf0001).collect()]
+    expected += [("throughput", r[0], None, r[5]) for r in stored_reports.event_throughput(spark, sf0001).collect()]
+    expected += [("problem_devices", None, r[1], float(r[2])) for r in stored_reports.top_error_devices(spark, sf0001).collect()]
+    assert_same_bag(rows, expected)
+    clean, dead = f"{scratch_dir}/clean", f"{scratch_dir}/dead"
+    read_clean(spark, sf0001).write.parquet(clean)
+    read_dead_letters(spark, sf0001).write.parquet(dead)
+    publish_dashboard(spark, clean, dead)
+    other = spark.newSession()
+    before = other.table("throughput").count()
+    extra = [("made-up-device", dt.datetime(2031, 1, 1, 0, 0, 30), 20.0, 50.0, 1)]
+    spark.createDataFrame(extra, CLEAN_SCHEMA).write.mode("append").parquet(clean)
+    assert other.table("throughput").count() == before + 1
+
+
 def test_metric_upsert_equals_full_recompute(spark, sf001, scratch_dir):
     clean, dead = read_clean(spark, sf001), read_dead_letters(spark, sf001)
     location = f"{scratch_dir}/metric"

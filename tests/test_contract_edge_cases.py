@@ -232,6 +232,11 @@ def test_merging_partial_counts_gives_the_totals(spark, sf001):
         ("-0.0000000000000000000001", -1),
         ("-1.50000000000000000000", -1500000),
         ("1773000000123.4569", 1773000000123456),
+        ("1.7730000000000009999999999999e9", 1773000000000000),
+        ("17730000000000009999999999999e-19", 1773000000000000),
+        ("-1.7730000000000000000000000001E+9", -1773000000000001),
+        (".5e1", 5000000),
+        ("1e999", None),
     ],
 )
 def test_finer_parts_of_epoch_times_are_dropped_toward_the_past(spark, text, micros):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections import defaultdict
 
 import duckdb
@@ -10,14 +11,15 @@ import pytest
 from compare import assert_same_bag, duck
 
 from telegate.functions.payload import written_value
-from telegate.operators import gate
+from telegate.operators import gate, redrive
 from telegate.operators.assertions import assertion_report
 from telegate.operators.episodes import fault_episodes
 from telegate.operators.reconciliation import reconcile
 from telegate.operators.restarts import restart_report
 from telegate.plans import maintenance
 from telegate.plans.jobs import run_batch_gate
-from telegate.sources.tables import read_clean, read_messages
+from telegate.sinks import files
+from telegate.sources.tables import CLEAN_SCHEMA, DEAD_LETTER_SCHEMA, read_clean, read_messages
 from telegate.streaming.gate import WriteLog, write_gate_batch
 
 
@@ -131,6 +133,37 @@ def test_redrive_recovers_numbered_devices(spark, tables):
     assert all(r["device_id"] is not None for r in rows if r["route"] == "recovered")
 
 
+def _tables(spark, clean: str, dead: str) -> tuple[list, list]:
+    recovered = files.read_batches(spark, clean, CLEAN_SCHEMA)
+    return sorted(recovered.collect(), key=str), sorted(files.read_batches(spark, dead, DEAD_LETTER_SCHEMA).collect(), key=str)
+
+
+@pytest.mark.parametrize("crash", [None, "add_rows", "replace_rows"])
+def test_redrive_repeated_or_interrupted_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, crash):
+    """Dead letters made up here: one that passes with a number as device, one that never does."""
+    body = '{"device_id": %s, "timestamp": "2026-03-05T10:00:00Z", "temperature": 20.5, "humidity": %s}'
+    letter = lambda device, humidity: (None, body % (device, humidity), "made up", dt.datetime(2026, 3, 5, 11))
+    clean, dead = str(tmp_path / "clean"), str(tmp_path / "dead")
+    files.write_batch(spark.createDataFrame([letter(7, 50), letter(8, 400), letter(7, 50)], DEAD_LETTER_SCHEMA), dead, 0)
+    run = lambda name: redrive.redrive(spark, maintenance.NUMBERED_DEVICES, dead, clean, name)
+    if crash:
+        with monkeypatch.context() as patch:
+            patch.setattr(redrive, crash, lambda *_: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                run("first")
+        # More letters arrive before the run is repeated.
+        files.write_batch(spark.createDataFrame([letter(9, 60)], DEAD_LETTER_SCHEMA), dead, 1)
+    for _ in range(2):
+        run("first")
+        recovered, rest = _tables(spark, clean, dead)
+        assert {r.device_id for r in recovered} | {json.loads(r.raw_payload_content)["device_id"] for r in rest} >= {"7", 8}
+        assert len(recovered) + len(rest) == (3 if crash else 2)
+    run("second")
+    recovered, rest = _tables(spark, clean, dead)
+    assert [(r.device_id, r.humidity_value) for r in recovered] == [("7", 50.0), ("9", 60.0)][: 2 if crash else 1]
+    assert [json.loads(r.raw_payload_content)["humidity"] for r in rest] == [400]
+
+
 def test_gate_records_its_writes(spark, sf0001, tmp_path):
     rows = gate.gate_rows(gate.tag_messages(read_messages(spark, sf0001).where("seq < 50"))).distinct()
     clean, dead, log = (str(tmp_path / name) for name in ("clean", "dead", "log"))

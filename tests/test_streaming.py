@@ -9,6 +9,7 @@ last (late).
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow as pa
@@ -271,6 +272,56 @@ def test_stream_batches_hold_every_clean_row_of_a_lagging_partition(spark, laggi
     assert rows[1] == 10
 
 
+def test_reject_batches_equal_a_plain_scan_despite_a_lagging_partition(spark, lagging_topic):
+    """One sequence over all devices, though the messages of a partition come hours behind the others."""
+    table = pq.read_table(f"{lagging_topic}/telemetry_messages.parquet")
+    rejected = {r.seq for r in gate_reports.route_rejected(spark, lagging_topic).collect()}
+    arrived = {s: t for s, t in zip(table["seq"].to_pylist(), table["ingest_ts"].to_pylist(), strict=True) if s in rejected}
+    batches, last = [], None
+    for seq in sorted(arrived, key=lambda s: (arrived[s], s)):
+        if last is None or len(batches[-1]) == 10 or (arrived[seq] - last).total_seconds() >= 5:
+            batches.append([])
+        batches[-1].append(seq)
+        last = arrived[seq]
+    expected = [(i, b[0], b[-1], len(b), "size" if len(b) == 10 else "timeout") for i, b in enumerate(batches, 1)]
+    found = plans_live.stream_collect_reject_batches(spark, lagging_topic)
+    assert found.columns == ["batch_index", "first_seq", "last_seq", "n_rows", "flushed_by"]
+    assert_same_bag(found.collect(), expected)
+
+
+def test_closed_batches_are_written_once_across_partitions(spark, scratch_dir):
+    """Made-up rows of one busy device, delivered by two partitions in turn."""
+    start = dt.datetime(2026, 3, 5)
+    rows = [(i, "hot", start + dt.timedelta(seconds=i // 3 * (7 if i % 50 == 0 else 1)), i % 2) for i in range(400)]
+    schema = "seq long, device_id string, ingest_ts timestamp, source_partition long"
+    for i, part in enumerate([[r for r in rows if r[3] == p and low <= r[0] < low + 200] for low in (0, 200) for p in (0, 1)]):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{scratch_dir}/landing/{i}")
+        query = stream_batches.start_batch_collector(
+            spark.readStream.schema(schema).parquet(f"{scratch_dir}/landing/*"), f"{scratch_dir}/b", f"{scratch_dir}/cp", trigger=DRAIN, partitions=2
+        )
+        live.run_to_end(query, 600)
+    given = spark.createDataFrame(rows, schema).drop("source_partition")
+    written = stream_batches.read_written_rows(spark, f"{scratch_dir}/b", given.schema)
+    assert written.count() == written.select("seq").distinct().count() > 150
+    found = stream_batches.read_collected_batches(spark, f"{scratch_dir}/b", given.schema)
+    assert_same_bag(found.collect(), batching.collect_batches(given).collect())
+
+
+def test_device_status_equals_a_plain_scan(spark, lagging_topic):
+    from telegate.sources.tables import read_messages
+
+    expected: dict[str, list] = {}
+    tagged = gate.tag_messages(read_messages(spark, lagging_topic)).where("device_id IS NOT NULL")
+    for r in sorted(tagged.collect(), key=lambda r: (r.ingest_ts, r.seq)):
+        status = expected.setdefault(r.device_id, [None, None, None, None])
+        status[:2] = r.ingest_ts, r.error_codes
+        if r.is_valid:
+            reading = (min(r.event_timestamp, r.ingest_ts), r.seq, r.temperature_value, r.humidity_value)
+            status[2] = max(status[2] or reading, reading, key=lambda x: x[:2])
+    rows = [(d, s[0], s[1], *((s[2][0], *s[2][2:]) if s[2] else (None,) * 3)) for d, s in expected.items()]
+    assert_same_bag(plans_live.stream_device_status(spark, lagging_topic).collect(), rows)
+
+
 def test_live_metric_and_batches_resume_after_restart(spark, landed, scratch_dir):
     stream_dir, batch_dir, parts, in_order_dir = landed
     landing = f"{scratch_dir}/landing"
