@@ -88,12 +88,3 @@ def scratch_location(spark: SparkSession, name: str) -> str:
     """A new, unique location under the checkpoint root for one run's output."""
     root = checkpoint_root(spark)
     return f"{root}/telegate/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(location: str) -> str | None:
-    """The local file-system path of a ``file:`` or plain location, else None."""
-    if location.startswith("file:"):
-        return location[len("file:"):]
-    if "://" in location:
-        return None
-    return os.path.abspath(location)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 from collections import Counter, defaultdict
 
 import brute_force as bf
@@ -17,6 +18,7 @@ from telegate.operators.heavy_hitters import heavy_hitters
 from telegate.operators.metric_store import read_metric_table, upsert_increment
 from telegate.plans import gate_reports, jobs, stored_reports
 from telegate.sinks import jdbc
+from telegate.sinks.partition_sink import JsonLinesFileSink, deliver
 from telegate.sinks.views import publish_dashboard, publish_error_rate_view, register_parquet_view
 from telegate.sources.tables import CLEAN_SCHEMA, read_clean, read_dead_letters
 
@@ -118,6 +120,26 @@ def test_partition_sink_delivers_every_row(spark, sf0001):
     assert_same_bag(out.collect(), expected.collect())
 
 
+def test_failed_delivery_leaves_nothing_behind(spark, scratch_dir):
+    """A sink made up here that fails in one partition, after it has written rows."""
+
+    class Failing(JsonLinesFileSink):
+        def write_rows(self, rows):
+            super().write_rows(rows)
+            if any(r.id == 77 for r in rows):
+                raise ValueError("made up")
+
+    rows = spark.range(100).repartition(4)
+    folder = f"{scratch_dir}/delivered"
+    with pytest.raises(Exception, match="made up"):
+        deliver(rows, lambda: Failing(folder, rows.schema), batch_size=5)
+    assert os.listdir(folder) == []
+    for _ in range(2):  # the same write again adds nothing
+        deliver(rows, lambda: JsonLinesFileSink(f"file:{folder}", rows.schema), epoch_id=3, batch_size=5)
+    assert os.listdir(folder) == ["epoch-000003"]
+    assert spark.read.json(f"{folder}/epoch-000003").count() == 100
+
+
 def test_view_reflects_later_appends(spark, sf0001, scratch_dir):
     clean_loc, dead_loc = f"{scratch_dir}/clean", f"{scratch_dir}/dead"
     read_clean(spark, sf0001).write.parquet(clean_loc)

@@ -195,7 +195,7 @@ def test_stream_delivery_through_partition_sink(spark, landed, scratch_dir):
         source, lambda: JsonLinesFileSink(folder, schema), f"{scratch_dir}/cp", DRAIN
     )
     live.run_to_end(query, 600)
-    delivered = spark.read.schema("seq long").json(folder).collect()
+    delivered = spark.read.schema("seq long").option("recursiveFileLookup", True).json(folder).collect()
     landed_rows = spark.read.schema(ENVELOPE_SCHEMA).parquet(batch_dir).select("seq").collect()
     assert_same_bag(delivered, landed_rows)
 
