@@ -12,7 +12,7 @@ intervals of equal strings, without sorting the suffixes of both blocks together
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -28,11 +28,8 @@ LAST = (1 << 63) - 1
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Runs of span starts that have the same anchor: the anchor and the first start of each."""
-    signs = np.frombuffer(data, np.uint8)
-    if len(signs) < SPAN:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+def piece_hashes(signs: np.ndarray) -> np.ndarray:
+    """A hash of the ``PIECE`` bytes from each position on."""
     hashed, width, halves = signs.astype(np.uint64), 1, []
     while width < 16:
         hashed = (hashed[:-width] * np.uint64(0x100000001B3) + hashed[width:]) * _FACTOR
@@ -42,7 +39,15 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     eight, sixteen = halves[2], halves[3]
     pieces = len(signs) - PIECE + 1
     least = (sixteen[:pieces] + eight[16 : 16 + pieces] * np.uint64(0x100000001B3)) * _FACTOR
-    least ^= least >> np.uint64(31)
+    return least ^ least >> np.uint64(31)
+
+
+def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of span starts that have the same anchor: the anchor and the first start of each."""
+    signs = np.frombuffer(data, np.uint8)
+    if len(signs) < SPAN:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    least = piece_hashes(signs)
     window, covered = SPAN - PIECE + 1, 1
     while covered * 2 <= window:
         least = np.minimum(least[:-covered], least[covered:])
@@ -102,26 +107,36 @@ def merge_orders(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def first_holders(strings: list[bytes], holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every byte position of the joined ``strings``, the least holder of the span there.
 
-    ``holders`` is one number per string. Also returns where each string starts.
+    ``holders`` is one number per string. Also returns where each string starts. Spans can only
+    be equal within strings of one anchor, so a string whose anchor no other has stands alone.
     """
     lengths = np.fromiter(map(len, strings), np.int64, len(strings)) + 1
     text = np.frombuffer(b"\xff".join(strings) + b"\xff", np.uint8)  # no text holds this byte
-    starts = np.concatenate([[0], np.cumsum(lengths)])
-    owner = np.repeat(holders, lengths)
-    middle = int(starts[len(strings) // 2])
+    starts = np.cumsum(lengths) - lengths
+    found = np.repeat(holders, lengths)
+    edges = np.column_stack([starts, starts + lengths - PIECE]).ravel()
+    _, which, sharing = np.unique(np.minimum.reduceat(piece_hashes(text), edges)[::2], return_inverse=True, return_counts=True)
+    shared = sharing[which] > 1
+    if shared.any():
+        rows = np.repeat(shared, lengths)
+        found[rows] = merged_holders(text[rows], found[rows], int(lengths[shared][: shared.sum() // 2].sum()))
+    return found, starts
+
+
+def merged_holders(text: np.ndarray, owner: np.ndarray, middle: int) -> np.ndarray:
+    """The least owner of the span at each position of ``text``, cut into two blocks at ``middle``."""
     blocks = [text[:middle], text[middle:]] if middle else [text, text[:0]]
     orders = [suffix_order(block) for block in blocks]
     before = []
     for block, order in zip(blocks, orders, strict=True):
         before.append(np.roll(_words(block), 4)[order])
-    intervals = merge_orders(*before)
     rows = np.concatenate([orders[0], orders[1] + len(blocks[0])])
-    interval = np.concatenate(intervals)
+    interval = np.concatenate(merge_orders(*before))
     least = np.full(int(interval.max()) + 1, LAST, np.int64)
     np.minimum.at(least, interval, owner[rows])
     found = np.empty(len(text), np.int64)
     found[rows] = least[interval]
-    return found, starts[:-1]
+    return found
 
 
 def _by_group(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -233,20 +248,24 @@ def find_repeats(docs: DataFrame, cells: int, buckets: int) -> DataFrame:
     return surroundings.groupBy("cell").applyInPandas(mark_repeats, "bucket long, ids binary, starts binary, ends binary")
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", carried: Sequence[str] = (), whole_characters: bool = False) -> DataFrame:
     """One row per document without the bytes of passages that an earlier document holds.
 
     A byte goes if a string of ``SPAN`` bytes around it also starts in a document with a
     smaller key; all strings are judged on the texts as given, in UTF-8. Columns: the key,
     ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``, the other
     bytes. A null text is empty, shorter texts stay whole, and a null key comes last. Keys are
-    whole numbers of one document each; rows that repeat it whole are treated alike.
+    whole numbers of one document each; rows that repeat it whole are treated alike. The columns
+    to be ``carried`` come back as fields of a column of that name. With ``whole_characters``,
+    ``kept`` also lacks the rest of characters that were cut in two.
     """
     ordered = F.coalesce(F.col(key).cast("long"), F.lit(LAST))
     data = F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8")
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     cells, buckets = -(-size // CELL_BYTES) or 1, (-(-size // BUCKET_BYTES) or 1) | 1
-    dealt = docs.select(ordered.alias("id"), F.pmod(ordered, F.lit(buckets)).cast("long").alias("bucket"), data.alias("data"))
+    others = F.struct(*[F.col(f"`{name}`") for name in carried]).alias("carried")
+    dealt = docs.select(ordered.alias("id"), F.pmod(ordered, F.lit(buckets)).cast("long").alias("bucket"), data.alias("data"), *[others] * bool(carried))
+    schema = f"id long, n_bytes long, n_removed long, n_spans long, kept binary{', carried ' + dealt.schema['carried'].dataType.simpleString() if carried else ''}"
 
     def cut(texts: pd.DataFrame, ranges: pd.DataFrame) -> pd.DataFrame:
         ids, starts, ends = (_joined(ranges[c], np.int64) for c in ("ids", "starts", "ends"))
@@ -263,9 +282,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 at = max(at, end)
             kept.append(data[at:])
             left = b"".join(kept)
-            rows.append((own, len(data), len(data) - len(left), spans, left))
-        return pd.DataFrame(rows, columns=["id", "n_bytes", "n_removed", "n_spans", "kept"])
+            removed = len(data) - len(left)
+            if spans and whole_characters:
+                left = left.decode(errors="ignore").encode()
+            rows.append((own, len(data), removed, spans, left))
+        cleaned = pd.DataFrame(rows, columns=["id", "n_bytes", "n_removed", "n_spans", "kept"])
+        return cleaned.assign(carried=texts["carried"].to_numpy()) if carried else cleaned
 
     ranges = find_repeats(dealt, cells, buckets)
-    cleaned = dealt.groupBy("bucket").cogroup(ranges.groupBy("bucket")).applyInPandas(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return cleaned.select(F.nullif("id", F.lit(LAST)).alias(key), "n_bytes", "n_removed", "n_spans", "kept")
+    cleaned = dealt.groupBy("bucket").cogroup(ranges.groupBy("bucket")).applyInPandas(cut, schema)
+    return cleaned.select(F.nullif("id", F.lit(LAST)).alias(key), "n_bytes", "n_removed", "n_spans", "kept", *["carried"] * bool(carried))

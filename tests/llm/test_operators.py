@@ -198,21 +198,28 @@ def test_first_fit_decreasing_equals_a_plain_search():
     assert (packing.first_fit_decreasing(lengths, 100)[0] == expected).all()
 
 
-def test_mixture_keeps_every_source_within_a_block_of_its_share(spark):
-    weights = {"a": 5.0, "b": 3.0, "c": 1.0, "d": 0.4}
-    slots = mixture.whole_slots(weights)
-    given = mixture.earliest_deadline_first(slots)
-    owner = {slot: lane for lane, taken in given.items() for slot in taken}
-    done: Counter = Counter()
-    for t in range(mixture.PERIOD_SLOTS):
-        done[owner[t]] += 1
-        assert all(abs(done[lane] - (t + 1) * n / mixture.PERIOD_SLOTS) < 1 for lane, n in slots.items())
-    plan = mixture.schedule({"a": 7000, "b": 10, "c": 0, "d": 4000}, weights)
-    assert {lane: sum(p["blocks"] for p in plan if p["lane"] == lane) for lane in "abd"} == {"a": 7000, "b": 10, "d": 4000}
+@pytest.mark.parametrize("weights", [{"a": 5.0, "b": 3.0, "c": 1.0, "d": 0.4}, {f"s{i}": 1.0 for i in range(20)}, {f"s{i}": 1.0 + i % 7 for i in range(150)}])
+def test_mixture_keeps_every_source_within_a_block_of_its_share(weights):
+    blocks = {lane: 3 + int(100 * w) for lane, w in weights.items()} | {"none": 0}
+    given = mixture.schedule(blocks, weights | {"none": 1.0})
+    assert {lane: len(taken) for lane, taken in given.items()} == {lane: n for lane, n in blocks.items() if n}
+    order = sorted((slot, phase, lane) for lane, taken in given.items() for phase, slot in taken)
+    assert [slot for slot, _, _ in order] == list(range(len(order)))
+    done, phase, left = Counter(), 0, dict(blocks)
+    for slot, new_phase, lane in order:
+        if new_phase != phase:
+            done, phase = Counter(), new_phase
+        if not done:
+            sharing = {name: weights[name] for name, n in left.items() if n and name in weights}
+        done[lane] += 1
+        left[lane] -= 1
+        t, total = done.total(), sum(sharing.values())
+        assert all(abs(done[name] - t * w / total) < 1 + 1e-6 for name, w in sharing.items())
 
 
 def test_mixture_places_every_row_once(docs, nothing, monkeypatch):
     monkeypatch.setattr(mixture, "BLOCK_BYTES", 2000)
+    docs = docs.withColumns({name: F.lit("taken") for name in ("lane", "phase", "slots", "blocks", "first_slot", "mix_phase")})
     mixed = mixture.mix(docs, F.octet_length("text")).collect()
     assert Counter(r["doc_id"] for r in mixed) == Counter(r["doc_id"] for r in docs.collect())
     lanes = defaultdict(set)
@@ -282,6 +289,27 @@ def test_quality_classifier_tells_held_out_texts_apart(spark, nothing):
     assert quality_classifier.score_documents(nothing, quality_classifier.train(nothing, labels)).count() == 0
 
 
+def test_toxicity_finds_what_can_be_learnt_from_the_labels(spark, sf01):
+    """About half of the held-out toxic documents hold insults; the others only carry the label."""
+    docs, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
+    scored = toxicity.verdicts(docs, toxicity.train(docs, labels)).where("held_out AND predicted = 1").join(labels, "doc_id")
+    counts = dict(scored.where("toxic IS NOT NULL").groupBy("toxic").count().collect())
+    assert counts[1] >= 60
+    assert counts.get(0, 0) <= 10
+
+
+def test_toxicity_reads_the_end_of_long_texts_and_any_column_order(spark):
+    insult = lambda i: " ".join(w + (" grobblewitz " if k % 12 == 5 else "") for k, w in enumerate(prose(i, 60).split(" ")))
+    docs, labels = labelled(spark, {i: insult(i) for i in range(0, 900, 5)})
+    model = toxicity.train(docs, labels)
+    long = "".join(prose(3, 9000).split())
+    rows = [("old", 1, " ".join([long, insult(5)]), "x"), ("old", 2, long + " " + prose(6), insult(7)), ("old", 3, None, insult(7))]
+    scored = toxicity.score_documents(spark.createDataFrame(rows, "toxicity string, doc_id long, text string, more string"), model)
+    scores = {r.doc_id: r.toxicity for r in scored.collect()}
+    assert scored.columns == ["doc_id", "text", "more", "toxicity"]
+    assert scores[1] > scores[2] and scores[3] < 0.5
+
+
 def test_toxicity_tells_held_out_texts_apart(spark, nothing):
     insult = lambda i: " ".join(w + (" grobblewitz " if k % 12 == 5 else "") for k, w in enumerate(prose(i, 60).split(" ")))
     docs, labels = labelled(spark, {i: insult(i) for i in range(0, 900, 5)})
@@ -329,3 +357,41 @@ def test_licence_notices_are_recognised(spark, nothing):
 def test_kept_digest_of_an_untouched_text(docs, texts):
     got = repeated_spans.remove_repeats(docs.where("doc_id = 3")).select(F.sha2("kept", 256)).first()[0]
     assert got == hashlib.sha256(texts[3].encode()).hexdigest()
+
+
+def plain_stage(stage, spark, rows: list[tuple], folder: str = "") -> list:
+    schema = "doc_id long, text string, lang string, source string, n_chars int, toxicity double, lane string"
+    docs = spark.createDataFrame([(*r, "en", "s", None, 0.5, "x") for r in rows], schema)
+    found = stage(spark, docs, folder)
+    assert found.columns[:7] == docs.columns
+    return found.collect()
+
+
+def test_passage_stage_keeps_rows_and_real_characters(spark):
+    """Repeated rows, missing ids and texts, and a real replacement character next to a cut."""
+    passage = "é" * 40
+    rows = [(1, "one " + passage), (1, "one " + passage), (2, "\ufffd" + "x" + passage + " two"), (None, "no id"), (3, None), (4, "")]
+    got = plain_stage(corpus_pipeline.cut_repeated_passages, spark, rows)
+    assert Counter((r.doc_id, r.text) for r in got) == Counter([(1, rows[0][1]), (1, rows[0][1]), (2, "\ufffdx two"), (None, "no id"), (3, ""), (4, "")])
+    assert all(r.n_chars == len(r.text) and r.lang == "en" for r in got)
+
+
+def test_mixture_and_duplicate_stages_keep_columns(spark):
+    rows = [(i, prose(i)) for i in range(6)] + [(7, prose(0)), (8, None), (None, prose(9)), (10, "")]
+    mixed = plain_stage(corpus_pipeline.mix_sources, spark, rows)
+    assert Counter((r.doc_id, r.text) for r in mixed) == Counter(rows)
+    assert len({r.mix_position for r in mixed}) == len(rows)
+    left = plain_stage(corpus_pipeline.drop_near_duplicates, spark, rows)
+    assert 7 not in {r.doc_id for r in left} and {0, 1, 2, 3, 4, 5} <= {r.doc_id for r in left}
+
+
+def test_toxic_stage_drops_toxic_documents_only(spark, tmp_path):
+    insult = lambda i: " ".join(w + (" grobblewitz " if k % 12 == 5 else "") for k, w in enumerate(prose(i, 60).split(" ")))
+    bad = {i: insult(i) for i in range(0, 900, 5)}
+    docs, labels = labelled(spark, bad)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    rows = [tuple(r) for r in docs.collect()] + [(2000, None), (2001, "")]
+    kept = {r.doc_id for r in plain_stage(corpus_pipeline.drop_toxic, spark, rows, str(tmp_path))}
+    clean = {i for i, _ in rows} - set(bad)
+    assert len(kept & clean) >= 0.99 * len(clean)
+    assert len(kept & set(bad)) <= 0.05 * len(bad)
