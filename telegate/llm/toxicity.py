@@ -1,16 +1,15 @@
 """Toxic text found by how much better a dictionary of toxic text compresses it.
 
-Two zstandard dictionaries share a part trained on ordinary text. One goes on with the words
-that set toxic texts apart, the other with as many bytes that occur in no text, so that both
-place the shared part at the same distance and differ only where toxic wording matches. Each
+One zstandard dictionary is trained on ordinary text, another on the wording of toxic text that
+ordinary text hardly has. The toxic compressor knows both, the ordinary one has bytes that occur
+in no text in the place of the second, so that both see ordinary wording at the same distance
+and differ only where toxic wording matches. Each
 window of a text is compressed with both; what the toxic dictionary saves, over all windows,
 is mapped to a probability by a calibration on texts that trained neither dictionary.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,13 +23,15 @@ from telegate.llm.labelled import held_out, logistic, sigmoid, training_rows
 
 TRAINING_ROWS = 15000
 WINDOW_WORDS = 48
+WINDOW_BYTES = 2048
 ORDINARY_BYTES = 12000
-TOXIC_WORDS = 1000
+TOXIC_BYTES = 8000
+PIECE = 6
 TOXIC_SHARE = 0.02
 TOXIC_ODDS = 20
 THRESHOLD = 0.7
 UNUSED = b"\x01"
-WORD = re.compile(r"[^\W\d_]{4,}")
+BLANKS_AND_STOPS = np.frombuffer(b" \n.,", np.uint8)
 PARAMETERS = {
     "strategy": zstandard.STRATEGY_FAST,
     "target_length": 1,  # keeps literals uncompressed: sizes then differ by matches alone
@@ -48,10 +49,16 @@ def _bytes(text: str | None) -> bytes:
 
 
 def windows(data: bytes) -> np.ndarray:
-    """Start and length of each run of ``WINDOW_WORDS`` words, as the compressor takes them."""
+    """Start and length of each window, as the compressor takes them.
+
+    A window has ``WINDOW_WORDS`` words, or ``WINDOW_BYTES`` where there are no blanks.
+    """
     signs = np.frombuffer(data, np.uint8)
     spaces = np.flatnonzero((signs == 32) | (signs == 10))
-    cuts = np.unique(np.concatenate([[0], spaces[WINDOW_WORDS - 1 :: WINDOW_WORDS], [len(data)]])).astype(np.uint64)
+    cuts = np.unique(np.concatenate([[0], spaces[WINDOW_WORDS - 1 :: WINDOW_WORDS], [len(data)]]))
+    more = np.maximum(np.diff(cuts) - 1, 0) // WINDOW_BYTES  # cuts within each long window
+    within = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more) + 1
+    cuts = np.sort(np.concatenate([cuts, np.repeat(cuts[:-1], more) + within * WINDOW_BYTES])).astype(np.uint64)
     return np.column_stack([cuts[:-1], np.diff(cuts)])
 
 
@@ -92,20 +99,47 @@ class ToxicityModel:
         return sigmoid(features @ np.array(self.weights))
 
 
-def toxic_words(texts: list[str], labels: np.ndarray) -> list[str]:
-    """Words that enough toxic texts hold and hardly any ordinary one, rarest first.
+def pieces(data: bytes) -> np.ndarray:
+    """The ``PIECE`` bytes from each position on, as one number."""
+    signs = np.frombuffer(data, np.uint8).astype(np.uint64)
+    found = np.zeros(max(0, len(signs) - PIECE + 1), np.uint64)
+    for k in range(PIECE):
+        found = found << np.uint64(8) | signs[k : k + len(found)]
+    return found
+
 
-    Copies of a text count once.
+def toxic_wording(texts: list[str | None], labels: np.ndarray) -> list[bytes]:
+    """What is left of each toxic text without the wording of ordinary ones.
+
+    Pieces of words stay if at least ``TOXIC_SHARE`` of the toxic texts have them, and
+    ``TOXIC_ODDS`` times as many as of the ordinary ones. Copies of a text count once.
     """
-    counts: tuple[Counter, Counter] = (Counter(), Counter())
-    totals = [0, 0]
+    kinds: tuple[list[bytes], list[bytes]] = ([], [])
     for text, label in dict(zip(texts, labels.tolist(), strict=True)).items():
-        totals[label] += 1
-        counts[label].update(set(WORD.findall((text or "").lower())))
-    least = max(3, TOXIC_SHARE * totals[1])
-    odds = lambda word, n: (n / totals[1]) / ((counts[0][word] + 0.5) / max(1, totals[0]))
-    found = sorted((n, word) for word, n in counts[1].items() if n >= least and odds(word, n) >= TOXIC_ODDS)
-    return [word for _, word in found[-TOXIC_WORDS:]]
+        kinds[label].append(_bytes(text))
+    ordinary, toxic = kinds
+    found, held = np.unique(np.concatenate([np.unique(pieces(t)) for t in toxic]), return_counts=True)
+    kept = held >= max(3, TOXIC_SHARE * len(toxic))
+    for k in range(1, PIECE - 1):  # pieces lie within one word and the signs next to it
+        kept &= ~np.isin(found >> np.uint64(8 * k) & np.uint64(255), BLANKS_AND_STOPS)
+    found, held = found[kept], held[kept]
+    also = np.zeros(len(found), np.int64)
+    for text in ordinary:
+        also += np.isin(found, pieces(text))
+    found = found[held / len(toxic) >= TOXIC_ODDS * (also + 0.5) / max(1, len(ordinary))]
+    left = []
+    for text in toxic:
+        edges = np.flatnonzero(np.diff(np.isin(pieces(text), found).astype(np.int8), prepend=0, append=0))
+        left.append(b"\n".join(text[a : b + PIECE - 1] for a, b in edges.reshape(-1, 2).tolist()))
+    return [text for text in left if text]
+
+
+def dictionary(size: int, samples: list[bytes], segment: int, match: int) -> bytes:
+    """A dictionary trained on samples; all of them if there is too little to choose from."""
+    try:
+        return zstandard.train_dictionary(size, samples, k=segment, d=match).as_bytes()
+    except zstandard.ZstdError:
+        return b" ".join(samples)[:size]
 
 
 def fit(texts: list[str | None], labels: np.ndarray) -> ToxicityModel:
@@ -118,17 +152,13 @@ def fit(texts: list[str | None], labels: np.ndarray) -> ToxicityModel:
         return ToxicityModel(b" ", UNUSED, (float(np.log((share + 0.01) / (1.01 - share))), 0.0, 0.0, 0.0, 0.0, 0.0))
     learn = np.arange(len(texts)) % 3 > 0
     chosen = [t for t, used in zip(texts, learn, strict=True) if used]
-    words = toxic_words(chosen, labels[learn])
-    toxic = b" " + b" ".join(w.encode() for w in words) + b" "
+    toxic = dictionary(TOXIC_BYTES, toxic_wording(chosen, labels[learn]), 32, PIECE) or b" "
     samples = []
     for text, label in zip(chosen, labels[learn], strict=True):
         if label == 0 and len(samples) < 20 * ORDINARY_BYTES:
             data = _bytes(text)
             samples += [data[a : a + n] for a, n in windows(data).tolist()]
-    try:
-        shared = zstandard.train_dictionary(ORDINARY_BYTES, samples, k=64, d=8).as_bytes()
-    except zstandard.ZstdError:  # too little text to choose from: take all of it
-        shared = b" ".join(samples)[:ORDINARY_BYTES]
+    shared = dictionary(ORDINARY_BYTES, samples, 64, 8)
     pair = (shared + toxic, shared + UNUSED * len(toxic))
     compressors = Compressors(*pair)
     features = np.array([compressors.features(t) for t, used in zip(texts, learn, strict=True) if not used])
@@ -147,6 +177,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel, key: str = "doc_id",
 
     Null and empty texts hold nothing toxic and score the calibration's floor.
     """
+    docs = docs.drop("toxicity")
     position = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,8 +186,8 @@ def score_documents(docs: DataFrame, model: ToxicityModel, key: str = "doc_id",
             scores = model.scores(compressors, batch.column(position).to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, "toxicity"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "toxicity")
-    return docs.drop("toxicity").mapInArrow(run, f"{fields}, toxicity double")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    return docs.mapInArrow(run, f"{fields}, toxicity double")
 
 
 def verdicts(docs: DataFrame, model: ToxicityModel, key: str = "doc_id") -> DataFrame:
