@@ -338,6 +338,16 @@ def test_conversations_are_rebuilt_from_quotes(spark, nothing):
     assert quote_threads.build_conversations(nothing, key="doc_id").count() == 0
 
 
+@pytest.mark.parametrize("stretch", [1, 16384])
+def test_replies_go_to_the_nearest_earlier_writer(spark, monkeypatch, stretch):
+    """Made-up mail: conversations that open alike stay apart, and deep quotes are looked up."""
+    monkeypatch.setattr(quote_threads, "STRETCH_MESSAGES", stretch)
+    mail = [(10 * i + k, "Hi" if k == 0 else f"> Hi\nanswer {i}") for i in range(1, 40) for k in (0, 1)]
+    mail += [(900, ">>> answer 7\n>> lost\n> lost too\nfound it"), (901, "> hi\n> answer 901\nHi"), (902, ">" * 300 + " found it")]
+    parents = dict(map(tuple, quote_threads.find_parents(quote_threads.parse_messages(spark.createDataFrame(mail, "message_id long, text string"))).collect()))
+    assert parents == {10 * i + 1: 10 * i for i in range(1, 40)} | {900: 71, 901: 390, 902: 900}
+
+
 def test_licence_notices_are_recognised(spark, nothing):
     rows = [
         (1, prose(1) + "\nReleased under the MIT License.\n" + prose(2)),
