@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -353,17 +354,31 @@ def test_licence_notices_are_recognised(spark, nothing):
         (1, prose(1) + "\nReleased under the MIT License.\n" + prose(2)),
         (2, license_scan.WORDINGS["Apache-2.0 (header)"].replace(" you may", "\nyou may")),
         (3, "Licensed under CC BY-NC 4.0."),
-        (4, "This work is licensed under the GNU General Public License, version 2."),
+        (4, "This work is licensed under the GNU General Public License, version 1."),
         (5, prose(3)),
         (6, None),
+        (7, "This work is licensed under the GNU General Public License, version 2."),
     ]
     got = {r["doc_id"]: r for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert {i: r["license"] for i, r in got.items()} == {1: "MIT", 2: "Apache-2.0 (header)", 3: "CC-BY-NC-4.0", 4: "GPL-3.0"}
-    assert {i for i, r in got.items() if r["confirmed"]} == {1, 2, 3}
-    assert (got[4]["missing_words"], got[4]["extra_words"]) == (["3"], [])
+    assert {i: r["license"] for i, r in got.items()} == {1: "MIT", 2: "Apache-2.0 (header)", 3: "CC-BY-NC-4.0", 4: "GPL-2.0", 7: "GPL-2.0"}
+    assert {i for i, r in got.items() if r["confirmed"]} == {1, 2, 3, 7}
+    assert (got[4]["missing_words"], got[4]["extra_words"]) == (["2"], [])
     assert license_scan.scan_licenses(nothing).count() == 0
 
 
+def test_every_notice_of_a_block_is_found():
+    """Made-up notices next to each other; each known wording is found under its own name."""
+    scanner = license_scan.Scanner(license_scan.WORDINGS)
+    for name, wording in license_scan.WORDINGS.items():
+        text = "Notes\n" + textwrap.fill(wording, 78)
+        assert [(r[2], r[6]) for r in scanner.scan(text)] == [(name, True)], name
+    lines = ["Released under the MIT License.", "Licensed under the Apache License, Version 2.0.", "Some other licence holds here.", "Licensed under CC BY-SA 4.0."]
+    text = "\n".join(["Parts:", *lines, "End"])
+    found = sorted(scanner.scan(text))
+    assert [(r[2], r[6]) for r in found if r[6]] == [("MIT", True), ("Apache-2.0", True), ("CC-BY-SA-4.0", True)]
+    assert [text[r[0] : r[0] + r[1]].strip(" .\n") for r in found] == [line.strip(".") for line in lines]
+
+
 def test_kept_digest_of_an_untouched_text(docs, texts):
     got = repeated_spans.remove_repeats(docs.where("doc_id = 3")).select(F.sha2("kept", 256)).first()[0]
     assert got == hashlib.sha256(texts[3].encode()).hexdigest()
