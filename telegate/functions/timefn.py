@@ -25,6 +25,7 @@ FINE_DIGITS = r"(\.[0-9]{14})[0-9]+\z"
 
 # A decimal number with an exponent: sign, digits before and after the point, exponent.
 SCIENTIFIC = r"^([+-]?)([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]{1,3})\z"
+MAX_EXPONENT = 1000
 
 # Epoch numbers whose absolute value exceeds this are milliseconds, else seconds.
 EPOCH_MILLIS_ABOVE = 20_000_000_000
@@ -63,20 +64,20 @@ def iso_text_to_timestamp(s: Column) -> Column:
 
 
 def without_exponent(s: Column) -> Column:
-    """A decimal number as text written out without its exponent; other text as it is."""
+    """A decimal number as text written out without its exponent; other text as it is.
+
+    Compute it as a column of its own: what reads it repeats it many times."""
     sign, whole, fraction, exponent = (F.regexp_extract(s, SCIENTIFIC, i) for i in range(1, 5))
-    digits, point = F.concat(whole, fraction), F.length(whole) + exponent.cast("int")
-    before = F.repeat(F.lit("0"), F.greatest(-point, F.lit(0)))
-    after = F.repeat(F.lit("0"), F.greatest(point - F.length(digits), F.lit(0)))
-    written, point = F.concat(before, digits, after), F.greatest(point, F.lit(0))
-    return F.when(s.rlike(SCIENTIFIC), F.concat(sign, F.lit("0"), F.substring(written, F.lit(1), point), F.lit("."), F.substring(written, point + 1, F.length(written)))).otherwise(s)
+    zeros = F.lit("0" * MAX_EXPONENT)
+    digits, point = F.concat(zeros, whole, fraction, zeros), MAX_EXPONENT + F.length(whole) + exponent.cast("int")
+    written = F.concat(sign, F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.length(s) + 2 * MAX_EXPONENT))
+    return F.when(s.rlike(SCIENTIFIC), written).otherwise(s)
 
 
-def epoch_text_to_micros(s: Column) -> Column:
-    """A decimal number as epoch seconds, or milliseconds above 2e10 in absolute
-    value, in microseconds truncated toward the past; null outside years 1-9999."""
+def plain_epoch_to_micros(s: Column) -> Column:
+    """A decimal number without exponent as epoch seconds, or milliseconds above 2e10 in
+    absolute value, in microseconds truncated toward the past; null outside years 1-9999."""
     # A cast rounds digits it has no room for; one digit stands for all of them instead.
-    s = without_exponent(s)
     cut = F.regexp_replace(F.regexp_replace(s, FINE_ZEROS, "$1"), FINE_DIGITS, "$11")
     dec = cut.try_cast("decimal(30,15)")
     scaled = F.when(F.abs(dec) > F.lit(EPOCH_MILLIS_ABOVE), dec * F.lit(1000)).otherwise(
@@ -86,6 +87,11 @@ def epoch_text_to_micros(s: Column) -> Column:
     return F.when(micros.between(MIN_MICROS, MAX_MICROS), micros)
 
 
+def epoch_text_to_micros(s: Column) -> Column:
+    """The same of a decimal number that may have an exponent."""
+    return plain_epoch_to_micros(without_exponent(s))
+
+
 def epoch_text_to_timestamp(s: Column) -> Column:
     """A decimal number as epoch seconds (milliseconds above 2e10) as an instant."""
     return F.timestamp_micros(epoch_text_to_micros(s))
@@ -112,11 +118,12 @@ def lax_timestamp(v: Column) -> Column:
     return F.when(in_supported_years(ts), ts)
 
 
-def timestamp_parts(kind: Column, text: Column) -> tuple[Column, Column]:
+def timestamp_parts(kind: Column, text: Column, number: Column) -> tuple[Column, Column]:
     """The two ways a payload time can be read, for staged evaluation: epoch
-    microseconds of a number or numeric text, and normalised ISO text."""
+    microseconds of a number or numeric text, and normalised ISO text. ``number`` is
+    ``text`` without exponent."""
     numeric = (kind == "number") | ((kind == "string") & text.rlike(DECIMAL_TEXT))
-    micros = F.when(numeric, epoch_text_to_micros(text))
+    micros = F.when(numeric, plain_epoch_to_micros(number))
     iso = F.when((kind == "string") & ~numeric, iso_text_normalized(text))
     return micros, iso
 

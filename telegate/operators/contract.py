@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telegate.functions.payload import body_text, field, kind_of_schema, lax_double, variant_text, written_value
-from telegate.functions.timefn import timestamp_from_parts, timestamp_parts
+from telegate.functions.timefn import timestamp_from_parts, timestamp_parts, without_exponent
 
 
 @dataclass(frozen=True)
@@ -68,16 +68,18 @@ _KIND_NAMES = {
 
 @dataclass(frozen=True)
 class FieldSpec:
-    """One required field: where it is read from, its kind and its rules.
+    """One field: where it is read from, its kind and its rules.
 
     Kinds are ``string``, ``text`` (a string, or a number as the message spells it),
-    ``timestamp`` and ``double``.
+    ``timestamp`` and ``double``. A field that is not ``required`` may be absent, but is
+    checked where it is present.
     """
 
     name: str
     output: str
     kind: str
     rules: tuple[Rule, ...] = dataclass_field(default_factory=tuple)
+    required: bool = True
 
 
 @dataclass(frozen=True)
@@ -119,10 +121,10 @@ class FieldCheck:
 def check_field(spec: FieldSpec, present: Column, value: Column, type_ok: Column) -> FieldCheck:
     """Combine presence, type and rule checks of one field into its error."""
     results = tuple(rule.check(value) for rule in spec.rules)
-    code = F.when(~present, F.lit(f"{spec.name}:missing")).when(
-        ~type_ok, F.lit(f"{spec.name}:invalid_type")
-    )
-    message = F.when(~present, F.lit(f"{spec.name}:missing (required field is absent)")).when(
+    absent = F.lit(f"{spec.name}:missing") if spec.required else F.lit(None)
+    code = F.when(~present, absent).when(~type_ok, F.lit(f"{spec.name}:invalid_type"))
+    reason = F.lit(f"{spec.name}:missing (required field is absent)") if spec.required else F.lit(None)
+    message = F.when(~present, reason).when(
         ~type_ok,
         F.lit(f"{spec.name}:invalid_type (expected {_KIND_NAMES.get(spec.kind, spec.kind)})"),
     )
@@ -158,7 +160,7 @@ def staged_payload_checks(
     coercion is then evaluated once per row and field, and the final checks refer
     to plain columns. The stages are: the field's VARIANT (``_r<i>``); whether it
     is present, its type name and text (``_p<i>``, ``_t<i>``, ``_s<i>``); its JSON
-    kind (``_k<i>``); the read parts of a time (``_tm<i>``, ``_ti<i>``); the coerced
+    kind (``_k<i>``) and, for times, its number without exponent (``_n<i>``); the read parts of a time (``_tm<i>``, ``_ti<i>``); the coerced
     value (``_x<i>``). The checks read only ``_p<i>`` and ``_x<i>``.
     """
     stages: list[dict[str, Column]] = [{}, {}, {}, {}, {}]
@@ -171,7 +173,8 @@ def staged_payload_checks(
         stages[1][f"_s{i}"] = variant_text(r)
         stages[2][f"_k{i}"] = kind_of_schema(t)
         if spec.kind == "timestamp":
-            micros, iso = timestamp_parts(k, s)
+            stages[2][f"_n{i}"] = without_exponent(s)
+            micros, iso = timestamp_parts(k, s, F.col(f"_n{i}"))
             stages[3][f"_tm{i}"] = micros
             stages[3][f"_ti{i}"] = iso
             stages[4][f"_x{i}"] = timestamp_from_parts(F.col(f"_tm{i}"), F.col(f"_ti{i}"))
