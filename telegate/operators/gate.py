@@ -41,7 +41,7 @@ from telegate.functions.payload import (
     value_or_default,
     written_value,
 )
-from telegate.operators.contract import TELEMETRY, Contract, staged_payload_checks
+from telegate.operators.contract import TELEMETRY, Contract, check_field, staged_payload_checks
 
 MALFORMED = "payload:malformed_payload"
 MALFORMED_MESSAGE = "payload:malformed_payload (body is not one UTF-8 JSON object)"
@@ -125,6 +125,34 @@ def tag_messages(messages: DataFrame, contract: Contract = TELEMETRY) -> DataFra
     return df.select(*envelope, *tags)
 
 
+def judge_messages(messages: DataFrame, contracts: dict[str, Contract]) -> DataFrame:
+    """Parsed messages with their error codes under each contract, in the column it is named by.
+
+    Messages are parsed once, and a field that several contracts read alike is read once."""
+    fields = {(f.name, f.kind): f for contract in contracts.values() for f in contract.fields}
+    places = {read: i for i, read in enumerate(fields)}
+    stages, _ = staged_payload_checks(Contract("all", tuple(fields.values())), "payload")
+    df = parse_messages(messages)
+    kept = df.columns
+    for stage in stages:
+        df = df.select("*", *[c.alias(name) for name, c in stage.items()])
+
+    def codes(contract: Contract) -> Column:
+        read = lambda f: (F.col(f"_p{places[f.name, f.kind]}"), F.col(f"_x{places[f.name, f.kind]}"))
+        checks = [check_field(f, present, x, x.isNotNull()) for f in contract.fields for present, x in [read(f)]]
+        found = F.array_compact(F.array(*[c.error_code for c in checks]))
+        return F.when(F.col("payload").isNotNull(), found).otherwise(F.array(F.lit(MALFORMED)))
+
+    # A generator, so that filters on the codes don't repeat the checks.
+    return df.select(*kept, F.inline(F.array(F.struct(*[codes(c).alias(name) for name, c in contracts.items()]))))
+
+
+def recorded_device() -> Column:
+    """The device of a parsed message, accepted or not, as a dead-letter row records it."""
+    device = value_or_default(field(F.col("payload"), "device_id"), written_value(body_text("value"), "device_id"))
+    return F.when(F.col("payload").isNotNull(), device).otherwise(F.lit(UNKNOWN_DEVICE))
+
+
 @functools.lru_cache(maxsize=16)
 def _built_tags(contract: Contract, jvm_key: int):
     """The error-code columns, the columns carried across the barrier and the

@@ -7,6 +7,7 @@ state the same results in plain SQL (DuckDB dialect); tests compare both.
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,17 @@ from pyspark.sql import types as T
 
 from telegate import session
 from telegate.operators import gate
-from telegate.operators.contract import TELEMETRY
+from telegate.operators.contract import TELEMETRY, range_rule
+from telegate.operators.contract_change import contract_changes
+from telegate.operators.delivery import stored_records
 from telegate.operators.episodes import fault_episodes
 from telegate.operators.outliers import outliers
+from telegate.operators.rebuild import rebuild_period
 from telegate.operators.redrive import redrive
 from telegate.operators.repair import hourly_history, repair
 from telegate.operators.restarts import restart_report
+from telegate.operators.spellings import spelling_variants
+from telegate.sinks.dated import read_by_day, store_by_day
 from telegate.sinks.files import read_batches, replace_table, write_batch
 from telegate.sources.tables import CLEAN_SCHEMA, DEAD_LETTER_SCHEMA, read_clean, read_dead_letters, read_messages, read_table
 
@@ -125,3 +131,44 @@ def dead_letter_redrive(spark: SparkSession, tables_dir: str) -> DataFrame:
             reading.alias("humidity_value"), "raw_payload_content", "error_codes",
         )
     )
+
+
+# Proposed: indoor temperatures only, and devices without a humidity sensor.
+INDOOR = replace(
+    TELEMETRY,
+    name="indoor telemetry",
+    fields=tuple(
+        replace(f, rules=(range_rule(-20, 60),)) if f.name == "temperature" else replace(f, required=f.name != "humidity") for f in TELEMETRY.fields
+    ),
+)
+
+
+def contract_change_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whose landed messages the proposed contract would judge differently, and why."""
+    session.prepare(spark)
+    return contract_changes(read_messages(spark, tables_dir), TELEMETRY, INDOOR)
+
+
+def device_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices whose history is split over several spellings of their id, with the main one."""
+    session.prepare(spark)
+    tagged = gate.tag_messages(read_messages(spark, tables_dir)).where(F.col("device_id").isNotNull())
+    return spelling_variants(gate.distinct_by_seq(tagged.select("seq", "device_id")))
+
+
+FAULTY_PERIOD = (datetime.fromisoformat("2026-03-10T00:00:00+00:00"), datetime.fromisoformat("2026-03-12T00:00:00+00:00"))
+
+
+def stored_period_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both stored tables, kept by day, after two faulty days were made anew from the topic."""
+    session.prepare(spark)
+    root = session.scratch_location(spark, "period-rebuild")
+    clean_table, dead_table = f"{root}/clean", f"{root}/dead_letter"
+    store_by_day(read_clean(spark, tables_dir), clean_table)
+    store_by_day(read_dead_letters(spark, tables_dir), dead_table)
+    rebuild_period(read_messages(spark, tables_dir), clean_table, dead_table, *FAULTY_PERIOD)
+    stored = stored_records(read_by_day(spark, clean_table, CLEAN_SCHEMA), read_by_day(spark, dead_table, DEAD_LETTER_SCHEMA))
+    return stored.select(
+        "route", "device_id", "event_timestamp", "temperature_value", "humidity_value", "is_valid_record",
+        "raw_payload_content", "error_reason_description",
+    )

@@ -17,7 +17,7 @@ tables with ``read_batches``; a plain scan sees a merged folder next to those it
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -45,8 +45,11 @@ def folder_names(spark: SparkSession, location: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
 
 
-def publish(df: DataFrame, location: str, partition_by: str | None = None) -> bool:
-    """Write ``df`` as a new folder that appears whole; False if the folder is there already."""
+def publish(df: DataFrame, location: str, partition_by: str | None = None, partitions: Iterable[str] = ()) -> bool:
+    """Write ``df`` as a new folder that appears whole; False if the folder is there already.
+
+    Values in ``partitions`` get a folder even if they have no rows.
+    """
     spark = df.sparkSession
     files, target = _path(spark, location)
     if files.exists(target):
@@ -55,6 +58,8 @@ def publish(df: DataFrame, location: str, partition_by: str | None = None) -> bo
     hidden = f"{parent}/_writing-{uuid.uuid4().hex}"
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
     writer.parquet(hidden)
+    for value in partitions:
+        files.mkdirs(_path(spark, f"{hidden}/{partition_by}={value}")[1])
     source = _path(spark, hidden)[1]
     if files.exists(target) or not files.rename(source, target):
         files.delete(source, True)
