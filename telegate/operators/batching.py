@@ -17,8 +17,9 @@ every row of a chatty device into one task, so the scan is split in two levels:
 Two levels suffice: the first finds each row's index and run starts, the second
 the run each row belongs to and the batches before it (see ``assign_batches``).
 Rows are shuffled once, on ``(key, chunk)``; only summaries are shuffled by key,
-and they are joined back on ``(key, chunk)`` (adaptive execution broadcasts them
-when they turn out small). The input is written once with a reliable
+and they are joined back on ``(key, chunk)``. With few rows a minute there are about
+as many summaries as rows, so these are merge joins: a broadcast would gather all
+summaries in the driver. The input is written once with a reliable
 ``checkpoint()`` to the cluster's checkpoint folder, so the branches of the scan
 never re-run what produced it (parsing and validation included).
 """
@@ -75,7 +76,7 @@ def assign_batches(
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_idx_offset"),
         F.lag("_last_t").over(by_chunk).alias("_prev_chunk_t"),
     )
-    rows = rows.join(carry1, [key, "_chunk"], "left")
+    rows = rows.join(carry1.hint("merge"), [key, "_chunk"], "left")
     prev_t = F.coalesce(F.col("_prev_t_local"), F.col("_prev_chunk_t"))
     rows = rows.withColumn("_idx", F.col("_idx_offset") + F.col("_rn")).withColumn(
         "_new_run", prev_t.isNull() | ((F.col("_t") - prev_t) >= F.lit(timeout_us))
@@ -111,7 +112,7 @@ def assign_batches(
         "_carry_run",
         F.coalesce(F.sum("_chunk_starts").over(earlier), F.lit(0)).alias("_starts_offset"),
     )
-    rows = rows.join(carry2, [key, "_chunk"], "left")
+    rows = rows.join(carry2.hint("merge"), [key, "_chunk"], "left")
     pos = F.col("_idx") - F.coalesce(F.col("_run_local"), F.col("_carry_run"))
     rows = rows.withColumn("_pos", pos).withColumn(
         "_is_start", (F.pmod(F.col("_pos"), F.lit(m)) == 0).cast("long")

@@ -79,6 +79,21 @@ def test_chunked_scan_crosses_chunks_and_splits_hot_device(spark):
     assert len(hub) == 61 and sum(r["n_rows"] for r in hub) == 601
 
 
+def _readings_without_neighbours(spark):
+    """Made-up arrivals, one in each minute of a device, so that every row is a chunk of its own."""
+    at = F.timestamp_seconds(F.col("id") * 60)
+    return spark.range(500).select(
+        F.concat(F.lit("d"), F.col("id") % 7).alias("device_id"), F.col("id").alias("seq"), at.alias("ingest_ts"),
+        at.alias("event_timestamp"), F.lit(1.0).alias("temperature_value"), F.lit(2.0).alias("humidity_value"),
+    )
+
+
+def test_batches_are_cut_without_gathering_chunks_in_the_driver(spark):
+    batches = batching.collect_batches(_readings_without_neighbours(spark))
+    assert {(r["n_rows"], r["flushed_by"]) for r in batches.collect()} == {(1, "timeout")}
+    assert "Broadcast" not in batches._jdf.queryExecution().executedPlan().toString()
+
+
 def test_flatten_returns_every_clean_row_once(spark, sf001):
     flat = jobs.flatten_batches(spark, sf001)
     clean = gate_reports.route_clean(spark, sf001)
