@@ -94,6 +94,12 @@ def test_batches_are_cut_without_gathering_chunks_in_the_driver(spark):
     assert "Broadcast" not in batches._jdf.queryExecution().executedPlan().toString()
 
 
+def test_batch_lists_are_built_without_gathering_chunks_in_the_driver(spark):
+    flat = batching.flatten_batches(batching.batches_as_lists(_readings_without_neighbours(spark)))
+    assert sorted(r["seq"] for r in flat.collect()) == list(range(500))
+    assert "Broadcast" not in flat._jdf.queryExecution().executedPlan().toString()
+
+
 def test_flatten_returns_every_clean_row_once(spark, sf001):
     flat = jobs.flatten_batches(spark, sf001)
     clean = gate_reports.route_clean(spark, sf001)
