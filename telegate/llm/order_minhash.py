@@ -10,8 +10,8 @@ Texts that share a sketch meet in blocks. Inside a block, a matrix product count
 runs of all pairs, and only pairs that can reach the similarity and are not yet linked are
 aligned, so a group of copies costs about one alignment a member. A sketch shared by more
 than one block of texts puts the same pilot texts into each of its blocks; they join what the
-blocks find. Only there can a link be missed: if all partners of a text fall into other
-blocks under every sketch and none is a pilot.
+blocks find. What is not joined then is compared with all texts that share the sketch, so no
+link is missed because of the blocks.
 """
 
 from __future__ import annotations
@@ -130,9 +130,15 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
     return matched / (total - matched) if matched >= needed else 0.0
 
 
-def block_links(found: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Pairs of texts, given as their runs, that connect all similar texts of a block."""
+def block_links(found: list[np.ndarray], classes: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Pairs of texts, given as their runs, that connect all similar texts of a block.
+
+    Texts that are equal in ``classes`` are connected already.
+    """
     n = len(found)
+    classes = np.arange(n) if classes is None else classes
+    if len(np.unique(classes)) < 2:
+        return []
     if n == 2:
         return [(0, 1)] if similarity(*found) >= SIMILARITY else []
     sizes = np.array([len(f) for f in found])
@@ -154,14 +160,16 @@ def block_links(found: list[np.ndarray]) -> list[tuple[int, int]]:
     for seed in range(n):
         if not waiting[seed]:
             continue
-        waiting[seed], reached = False, [seed]
+        reached = np.flatnonzero(classes == classes[seed]).tolist()
+        waiting[reached] = False
         while reached:
             one = reached.pop()
             for other in np.flatnonzero(near[one] & waiting).tolist():
-                if similarity(found[one], found[other]) >= SIMILARITY:
-                    waiting[other] = False
+                if waiting[other] and similarity(found[one], found[other]) >= SIMILARITY:
                     links.append((one, other))
-                    reached.append(other)
+                    joined = np.flatnonzero(classes == classes[other])
+                    waiting[joined] = False
+                    reached.extend(joined.tolist())
     return links
 
 
@@ -185,12 +193,45 @@ def _cell_links(rows: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("id").drop_duplicates("id")
         if len(block) > 1:
             ids = block["id"].to_numpy()
-            for one, other in block_links([runs(np.frombuffer(w, np.uint32)) for w in block["words"]]):
+            classes = block["class"].to_numpy() if "class" in block else None
+            for one, other in block_links([runs(np.frombuffer(w, np.uint32)) for w in block["words"]], classes):
                 a.append(ids[one])
                 b.append(ids[other])
     return pd.DataFrame({"a": np.array(a, np.int64), "b": np.array(b, np.int64)})
 
 
+def _links_in_cells(members: DataFrame, sketched: DataFrame, cells: int) -> DataFrame:
+    met = members.join(sketched.select("id", "words"), "id").withColumn("cell", F.pmod(F.xxhash64("sketch", "value", "block"), F.lit(cells)))
+    return met.groupBy("cell").applyInPandas(_cell_links, "a long, b long")
+
+
+def _joined_across_blocks(classes: DataFrame, tuples: DataFrame, large: DataFrame, sketched: DataFrame) -> DataFrame:
+    """``classes`` joined by the links between texts that share a ``large`` sketch but met in no block.
+
+    Such a link has an end outside the sketch's largest class, so only the texts outside it
+    are compared with all others, block by block.
+    """
+    known = classes.withColumnRenamed("component", "class")
+    sharing = tuples.join(F.broadcast(large), ["sketch", "value"]).join(known, "id", "left").withColumn("class", F.coalesce("class", "id")).checkpoint()
+    by_class = sharing.groupBy("sketch", "value", "class").agg(F.count("*").alias("n"))
+    most = by_class.groupBy("sketch", "value").agg(F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("texts")).where("texts > main.n")
+    half = F.lit(BLOCK_ROWS // 2)
+    grids = most.select(
+        "sketch", "value", F.col("main.class").alias("main"), "texts", (F.col("texts") - F.col("main.n")).alias("outside"),
+        F.ceil((F.col("texts") - F.col("main.n")) / half).alias("lines"), F.ceil(F.col("texts") / half).alias("columns"),
+    ).checkpoint()
+    rows = grids.agg(F.sum(F.expr("texts * lines + outside * columns"))).first()[0]
+    if not rows:
+        return classes
+    placed = sharing.drop("texts").join(F.broadcast(grids), ["sketch", "value"])
+    line, column = (F.pmod(F.xxhash64("id", "sketch"), F.col(n)) for n in ("lines", "columns"))
+    every = placed.withColumn("line", F.explode(F.expr("sequence(0, lines - 1)"))).withColumn("column", column)
+    outside = placed.where("class <> main").withColumn("line", line).withColumn("column", F.explode(F.expr("sequence(0, columns - 1)")))
+    members = every.unionByName(outside).select("id", "class", "sketch", "value", F.expr("line * columns + column").alias("block"))
+    links = _links_in_cells(members, sketched, rows // CELL_ROWS + 1)
+    return connected_components(links.unionByName(classes.select(F.col("id").alias("a"), F.col("component").alias("b"))))
+
+
 def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its key and ``class_id``, the smallest key among its copies.
 
@@ -202,7 +243,7 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
     sketched = docs.select(F.col(key).cast("long"), text).mapInArrow(_sketched, "id long, digest binary, sketches array<long>, words binary").checkpoint()
     first = sketched.where("id is not null").groupBy("digest").agg(F.min(F.struct("id", "sketches")).alias("first")).select("digest", "first.*")
     tuples = first.select("id", F.posexplode("sketches").alias("sketch", "value"))
-    sizes = tuples.groupBy("sketch", "value").agg(F.count("*").alias("texts")).where("texts > 1")
+    sizes = tuples.groupBy("sketch", "value").agg(F.count("*").alias("texts")).where("texts > 1").checkpoint()
     blocks = F.ceil(F.col("texts") / BLOCK_ROWS).cast("int")
     own = F.array(F.pmod(F.xxhash64("id", "sketch"), blocks).cast("int"))
     pilot = (blocks > 1) & (F.pmod(F.xxhash64(F.lit("pilot"), "id"), F.ceil(F.col("texts") / PILOTS)) == 0)
@@ -210,9 +251,10 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
         "id", "sketch", "value", F.explode(F.when(pilot, F.sequence(F.lit(0), blocks - 1)).otherwise(own)).alias("block")
     )
     cells = -(-sketched.count() // CELL_ROWS) or 1
-    met = members.join(sketched.select("id", "words"), "id").withColumn("cell", F.pmod(F.xxhash64("sketch", "value", "block"), F.lit(cells)))
-    links = met.groupBy("cell").applyInPandas(_cell_links, "a long, b long")
-    classes = connected_components(links)
+    classes = connected_components(_links_in_cells(members, sketched, cells))
+    large = sizes.where(F.col("texts") > BLOCK_ROWS)
+    if not large.isEmpty():
+        classes = _joined_across_blocks(classes, tuples, large, sketched)
     copies = sketched.select("id", "digest").join(first.select("digest", F.col("id").alias("first")), "digest", "left")
     return copies.join(classes.withColumnRenamed("id", "first"), "first", "left").select(
         F.col("id").alias(key), F.when(F.col("id").isNotNull(), F.coalesce("component", "first")).alias("class_id")

@@ -137,6 +137,27 @@ def test_block_links_connect_a_large_group():
     assert len(order_minhash.block_links(group)) == 39
 
 
+def test_no_near_copy_is_lost_among_many_texts_of_one_wording(spark, monkeypatch):
+    # Made-up texts: pairs of near copies that are unlike the other pairs, though all have the same sketches.
+    monkeypatch.setattr(order_minhash, "BLOCK_ROWS", 2)
+    monkeypatch.setattr(order_minhash, "PILOTS", 1)
+    rng, base, rows = random.Random(3), [f"w{i}" for i in range(400)], []
+
+    def sketched(words):
+        return order_minhash.sketches(order_minhash.runs(order_minhash.word_hashes(" ".join(words))))
+
+    common = sketched(base)
+    free = [i for i in range(400) if sketched([*base[:i], "x", *base[i + 1 :]]) == common]
+    while len(rows) < 20:
+        words = list(base)
+        for i in rng.sample(free, 7):
+            words[i] = f"x{rng.random()}"
+        if sketched(words) == sketched([*words, "end"]) == common:
+            rows += [(len(rows), " ".join(words)), (len(rows) + 1, " ".join([*words, "end"]))]
+    classes = order_minhash.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in classes} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(5, 5), (2, 1)]
     got = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
