@@ -42,10 +42,13 @@ from telegate.functions.payload import (
     written_value,
 )
 from telegate.operators.contract import TELEMETRY, Contract, check_field, staged_payload_checks
+from telegate.session import checkpoint_root
 
 MALFORMED = "payload:malformed_payload"
 MALFORMED_MESSAGE = "payload:malformed_payload (body is not one UTF-8 JSON object)"
 UNKNOWN_DEVICE = "UNKNOWN"
+TASK_ROWS = 1 << 18
+BROADCAST_IDS = 1 << 20
 
 
 def _one(c: Column) -> Column:
@@ -213,21 +216,29 @@ def distinct_by_seq(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def deliveries(messages: DataFrame) -> DataFrame:
+    """How often each message id was delivered (``n``), counted in tasks of bounded size."""
+    parts = messages.count() // TASK_ROWS + 1
+    return messages.select("seq").repartition(parts, "seq").groupBy("seq").agg(F.count(F.lit(1)).alias("n"))
+
+
 def remove_copies(rows: DataFrame, messages: DataFrame) -> DataFrame:
     """One row per message id, shuffling only the ids that repeat.
 
     Repeated ids are found from the ``seq`` column of ``messages`` alone (a few
-    bytes per message, read without the bodies). Rows with an id that does not
-    repeat pass through an anti-join; only rows of repeated ids go through
-    ``distinct``. Adaptive execution broadcasts the repeated ids when they turn
-    out small (the usual case: copies are a small share), so the bulk of ``rows``
-    is never shuffled; when they are many it falls back to a shuffle join.
+    bytes per message, read without the bodies) and stored. Rows with an id that
+    does not repeat pass through an anti-join; only rows of repeated ids go through
+    ``distinct``. Up to ``BROADCAST_IDS`` repeated ids (the usual case: copies are a
+    small share) are broadcast, so the bulk of ``rows`` is neither shuffled nor
+    sorted; if there are more, rows are dealt out by id in parts of bounded size.
     ``rows`` is read twice, so callers should persist it."""
-    repeated = (
-        messages.groupBy("seq").agg(F.count(F.lit(1)).alias("_copies"))
-        .where(F.col("_copies") > 1)
-        .select("seq")
-    )
+    checkpoint_root(messages.sparkSession)
+    repeated = deliveries(messages).where("n > 1").select("seq").checkpoint()
+    if repeated.count() <= BROADCAST_IDS:
+        repeated = F.broadcast(repeated)
+    else:
+        rows = rows.repartition(messages.count() // TASK_ROWS + 1, "seq")
+        repeated = repeated.hint("merge")
     singles = rows.join(repeated, "seq", "left_anti")
     copies = rows.join(repeated, "seq", "left_semi").distinct()
     return singles.unionByName(copies)

@@ -9,6 +9,7 @@ from collections import defaultdict
 import duckdb
 import pytest
 from compare import assert_same_bag, duck
+from pyspark.sql import functions as F
 
 from telegate.functions.payload import written_value
 from telegate.operators import gate, redrive
@@ -183,6 +184,17 @@ def test_reconciliation_finds_a_lost_row(spark, sf0001, tmp_path):
     assert reconcile(messages, clean.where(clean.seq != first), dead).first()["unaccounted"] == 1
 
 
+@pytest.mark.parametrize("few", [True, False])
+def test_copies_are_removed_in_tasks_of_bounded_size(spark, monkeypatch, few):
+    # Made-up messages: every third id was delivered twice.
+    monkeypatch.setattr(gate, "TASK_ROWS", 100)
+    monkeypatch.setattr(gate, "BROADCAST_IDS", 1000 if few else 10)
+    ids = spark.range(900).select(F.col("id").alias("seq"))
+    messages = ids.unionByName(ids.where("seq % 3 = 0")).withColumn("body", F.col("seq").cast("string"))
+    assert gate.deliveries(messages).rdd.getNumPartitions() == 13
+    assert sorted(r["seq"] for r in gate.remove_copies(messages, messages).collect()) == list(range(900))
+
+
 @pytest.mark.parametrize(
     "body, written",
     [
