@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telegate.operators.gate import MALFORMED
+from telegate.operators.gate import MALFORMED, deliveries
 
 
 def reconcile(messages: DataFrame, clean: DataFrame, dead_letters: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def reconcile(messages: DataFrame, clean: DataFrame, dead_letters: DataFrame) ->
     below 0 after a row was stored twice.
     """
     one = F.lit(1)
-    ids = messages.groupBy("seq").agg(F.count(one).alias("n"))
+    ids = deliveries(messages)
     parts = (
         ids.agg(F.sum("n").alias("input_rows"), F.count(one).alias("distinct_messages")),
         clean.agg(F.count(one).alias("clean_rows")),
