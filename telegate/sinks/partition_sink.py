@@ -25,6 +25,9 @@ from pyspark.sql.types import StructType
 class PartitionSink:
     """Base class of a user-defined sink; each task works on a copy of its own."""
 
+    def begin(self, epoch_id: int) -> None:
+        """Prepare the write, once, before any partition is opened."""
+
     def open(self, partition_id: int, epoch_id: int) -> None:
         """Connect for one partition of write number ``epoch_id``."""
         raise NotImplementedError
@@ -73,6 +76,7 @@ class SinkWriter(DataSourceWriter):
 def deliver(df: DataFrame, sink_factory, epoch_id: int = 0, batch_size: int = 1000) -> None:
     """Write ``df`` through the sink that ``sink_factory()`` builds."""
     sink = sink_factory()
+    sink.begin(epoch_id)
 
     class Delivery(DataSource):
         @classmethod
@@ -102,9 +106,13 @@ class JsonLinesFileSink(PartitionSink):
         files, path = fs.FileSystem.from_uri(self.folder)
         return files, f"{path.rstrip('/')}/{name}"
 
+    def begin(self, epoch_id: int) -> None:
+        # Not in ``open``: a task that outlives a failed write would make the folder anew.
+        files, folder = self._place(self.hidden)
+        files.create_dir(folder, recursive=True)
+
     def open(self, partition_id: int, epoch_id: int) -> None:
         self.files, folder = self._place(self.hidden)
-        self.files.create_dir(folder, recursive=True)
         self.path = f"{folder}/part-{partition_id:06d}-{uuid.uuid4().hex[:8]}.jsonl"
         self.stream = self.files.open_output_stream(self.path)
 
