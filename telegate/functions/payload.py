@@ -23,6 +23,8 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 NON_FINITE_TEXT = r"(?i)^[+-]?(nan|inf|infinity)\z"
 # JSON white space before the opening brace of an object.
 OBJECT_START = r"^[ \t\n\r]*\{"
+# Text with a single opening brace, no ``]`` and a closing brace at its end.
+FLAT_OBJECT = r"^[ \t\n\r]*\{[^{\]]*\}[ \t\n\r]*\z"
 # The pieces of a JSON text: strings, punctuation, white space, and numbers or literals.
 JSON_PIECE = r'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"|[{}\[\]:,]|[ \t\n\r]++|[^ \t\n\r"{}\[\]:,]++'
 
@@ -54,7 +56,11 @@ def parse_wrapped(text: Column | str) -> Column:
 
 def object_of_wrapped(wrapped: Column, text: Column | str) -> Column:
     """The body as a VARIANT object from ``parse_wrapped``, null unless the whole
-    text is exactly one JSON object."""
+    text is exactly one JSON object.
+
+    Flat bodies, the usual case, are known by their text: without ``]`` the array ends with the
+    body, and a second element that ends with a brace would need an opening one. Only other
+    bodies are asked for a second element, as looking up what is absent is slow."""
     t = _col(text)
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
@@ -63,7 +69,7 @@ def object_of_wrapped(wrapped: Column, text: Column | str) -> Column:
         F.instr(t, "]") > 0,
         F.try_parse_json(F.concat(F.lit('{"k":'), t, F.lit("}"))).isNotNull(),
     ).otherwise(F.lit(True))
-    return F.when(first.isNotNull() & single & starts_object & tail_ok, first)
+    return F.when(t.rlike(FLAT_OBJECT) | (first.isNotNull() & single & starts_object & tail_ok), first)
 
 
 def parse_json_object(text: Column | str) -> Column:

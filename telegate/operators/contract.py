@@ -19,7 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telegate.functions.payload import body_text, field, kind_of_schema, lax_double, variant_text, written_value
-from telegate.functions.timefn import timestamp_from_parts, timestamp_parts, without_exponent
+from telegate.functions.timefn import decimal_to_micros, timestamp_from_parts, timestamp_parts, without_exponent
+
+
+# The first stages of ``staged_payload_checks`` look fields up, the others coerce them.
+LOOKUP_STAGES = 3
 
 
 @dataclass(frozen=True)
@@ -160,24 +164,28 @@ def staged_payload_checks(
     coercion is then evaluated once per row and field, and the final checks refer
     to plain columns. The stages are: the field's VARIANT (``_r<i>``); whether it
     is present, its type name and text (``_p<i>``, ``_t<i>``, ``_s<i>``); its JSON
-    kind (``_k<i>``) and, for times, its number without exponent (``_n<i>``); the read parts of a time (``_tm<i>``, ``_ti<i>``); the coerced
+    kind (``_k<i>``) and, for times, its number without exponent (``_n<i>``); a time as a decimal or
+    ISO text (``_td<i>``, ``_ti<i>``), then as microseconds or an instant (``_tm<i>``, ``_tc<i>``); the coerced
     value (``_x<i>``). The checks read only ``_p<i>`` and ``_x<i>``.
     """
-    stages: list[dict[str, Column]] = [{}, {}, {}, {}, {}]
+    stages: list[dict[str, Column]] = [{}, {}, {}, {}, {}, {}]
     checks = []
     for i, spec in enumerate(contract.fields):
         r, t, s, k, x, p = (F.col(f"_{c}{i}") for c in "rtskxp")
         stages[0][f"_r{i}"] = field(F.col(payload), spec.name)
         stages[1][f"_p{i}"] = r.isNotNull()
         stages[1][f"_t{i}"] = F.schema_of_variant(r)
-        stages[1][f"_s{i}"] = variant_text(r)
+        if spec.kind == "timestamp":  # read from numbers too; elsewhere only a string's text is used
+            stages[1][f"_s{i}"] = variant_text(r)
+        else:
+            stages[2][f"_s{i}"] = F.when(t == "STRING", variant_text(r))
         stages[2][f"_k{i}"] = kind_of_schema(t)
         if spec.kind == "timestamp":
             stages[2][f"_n{i}"] = without_exponent(s)
-            micros, iso = timestamp_parts(k, s, F.col(f"_n{i}"))
-            stages[3][f"_tm{i}"] = micros
-            stages[3][f"_ti{i}"] = iso
-            stages[4][f"_x{i}"] = timestamp_from_parts(F.col(f"_tm{i}"), F.col(f"_ti{i}"))
+            stages[3][f"_td{i}"], stages[3][f"_ti{i}"] = timestamp_parts(k, s, F.col(f"_n{i}"))
+            stages[4][f"_tm{i}"] = decimal_to_micros(F.col(f"_td{i}"))
+            stages[4][f"_tc{i}"] = F.col(f"_ti{i}").try_cast("timestamp")
+            stages[5][f"_x{i}"] = timestamp_from_parts(F.col(f"_tm{i}"), F.col(f"_tc{i}"))
         elif spec.kind == "double":
             stages[3][f"_x{i}"] = lax_double(r, k, s)
         elif spec.kind == "string":

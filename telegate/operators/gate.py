@@ -41,7 +41,7 @@ from telegate.functions.payload import (
     value_or_default,
     written_value,
 )
-from telegate.operators.contract import TELEMETRY, Contract, check_field, staged_payload_checks
+from telegate.operators.contract import LOOKUP_STAGES, TELEMETRY, Contract, check_field, staged_payload_checks
 from telegate.session import checkpoint_root
 
 MALFORMED = "payload:malformed_payload"
@@ -80,17 +80,26 @@ def _built_checks(contract: Contract, jvm_key: int):
     return staged_payload_checks(contract, "payload")
 
 
-def staged_fields(messages: DataFrame, contract: Contract = TELEMETRY):
+def _add_stages(df: DataFrame, stages: list[dict[str, Column]], split: bool) -> DataFrame:
+    """``df`` with the columns of all stages. ``split`` puts a generator between the lookups and the
+    coercions: it divides the generated code into methods small enough for the JVM to compile,
+    but all fields are then read, whatever the caller uses."""
+    kept = df.columns
+    for i, stage in enumerate(stages):
+        if split and i == LOOKUP_STAGES:
+            df = df.select(*kept, F.inline(F.array(F.struct(*df.columns[len(kept):]))))
+        df = df.select("*", *[c.alias(name) for name, c in stage.items()])
+    return df
+
+
+def staged_fields(messages: DataFrame, contract: Contract = TELEMETRY, split: bool = False):
     """Parsed messages with every contract field read and coerced once.
 
     Returns the frame (envelope, ``payload`` and the stage columns) and the
     field checks; ``raw_column`` and ``value_column`` name a field's VARIANT and
-    coerced value in it."""
-    df = parse_messages(messages)
+    coerced value in it. Set ``split`` if all fields are used."""
     stages, checks = _built_checks(contract, _jvm_key())
-    for stage in stages:
-        df = df.select("*", *[c.alias(name) for name, c in stage.items()])
-    return df, checks
+    return _add_stages(parse_messages(messages), stages, split), checks
 
 
 def _field_index(contract: Contract, name: str) -> int:
@@ -118,7 +127,7 @@ def tag_messages(messages: DataFrame, contract: Contract = TELEMETRY) -> DataFra
     Copies are not removed here.
     """
     envelope = list(messages.columns)
-    df, _ = staged_fields(messages, contract)
+    df, _ = staged_fields(messages, contract, split=True)
     codes, carried, tags = _built_tags(contract, _jvm_key())
     df = df.select("*", *codes)
     # Barrier: a filter on the validity computed above stops here and reads the
@@ -137,8 +146,7 @@ def judge_messages(messages: DataFrame, contracts: dict[str, Contract]) -> DataF
     stages, _ = staged_payload_checks(Contract("all", tuple(fields.values())), "payload")
     df = parse_messages(messages)
     kept = df.columns
-    for stage in stages:
-        df = df.select("*", *[c.alias(name) for name, c in stage.items()])
+    df = _add_stages(df, stages, split=True)
 
     def codes(contract: Contract) -> Column:
         read = lambda f: (F.col(f"_p{places[f.name, f.kind]}"), F.col(f"_x{places[f.name, f.kind]}"))

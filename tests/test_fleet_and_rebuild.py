@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
+import re
 from collections import Counter, defaultdict
 
 import brute_force as bf
@@ -57,6 +60,25 @@ def test_validation_compiles_to_java(spark, sf0001):
         spark.conf.unset("spark.sql.codegen.fallback")
 
 
+def test_validation_code_is_small_enough_to_be_compiled(spark, sf0001):
+    """The JVM interprets methods of more than 8000 bytes, which takes twice the time."""
+    session.prepare(spark)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        gate.gate_rows(gate.tag_messages(read_messages(spark, sf0001))).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", plan.getvalue())]
+    assert sizes and max(sizes) <= 8000
+
+
+def test_only_whole_objects_are_read(spark):
+    """Made-up bodies with something before, in or after an object."""
+    objects = ['{}', ' {"a":"}"}\n', '{"a":"{"}', '{"a":"]"}', '{"a":{"b":[1]}}', '{"a":"x}","b":"},"}']
+    others = ['{"a":1},{"b":2}', '{"a":1},"}"', '{"a":1}}', '{"a":1}]}', '{"a":1},}', '{"a":1}, 2', '"{}"', '1,{"a":1}', '{"a":1}] ', '{"a":1', '']
+    rows = spark.createDataFrame([(i, bytearray(t.encode()), None) for i, t in enumerate(objects + others)], "seq long, value binary, ingest_ts timestamp")
+    read = gate.parse_messages(rows).where("payload is not null").select("seq").collect()
+    assert sorted(r.seq for r in read) == list(range(len(objects)))
+
+
 def test_spellings_map_to_the_main_one(spark):
     """Made-up ids: case, width, dashes, blanks and invisible characters differ."""
     ids = ["TH-1"] * 3 + ["th‑1 ", "ＴＨ-1", "t​h-1", "TH-2", "\t", "", None, "straße", "STRASSE"]
