@@ -139,7 +139,10 @@ class JsonLinesFileSink(PartitionSink):
     def abort(self, epoch_id: int) -> None:
         files, hidden = self._place(self.hidden)
         if files.get_file_info(hidden).type != fs.FileType.NotFound:
-            files.delete_dir(hidden)
+            # Renamed first: a task that is still running could add a file while the folder is emptied.
+            closed = f"{hidden}-aborted"
+            files.move(hidden, closed)
+            files.delete_dir(closed)
 
 
 def start_stream_delivery(stream: DataFrame, sink_factory, checkpoint_location: str,
