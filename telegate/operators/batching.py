@@ -8,17 +8,16 @@ batches of ``max_size`` rows, the last one possibly shorter. A batch of
 This is an ordered scan per key. A plain window partitioned by the key would put
 every row of a chatty device into one task, so the scan is split in two levels:
 
-1. rows are windowed per ``(key, time chunk)``, a bounded slice of one key;
-2. per-chunk summaries (row count, last time, run starts, batch starts) are
+1. rows are windowed per ``(key, time chunk)``, a bounded slice of one key. Rows before
+   the chunk's first gap may continue an earlier run; all others are settled here;
+2. per-chunk summaries (row count, first and last time, run and batch starts) are
    scanned per key; a key has at most one summary per chunk, so even the
-   busiest device yields one small row per chunk;
-3. each row combines its in-chunk result with the carried-in summary.
+   busiest device yields one small row per chunk.
 
-Two levels suffice: the first finds each row's index and run starts, the second
-the run each row belongs to and the batches before it (see ``assign_batches``).
-Rows are shuffled once, on ``(key, chunk)``; only summaries are shuffled by key,
+Each row then combines its in-chunk result with what its chunk continues, in one join.
+Rows are shuffled on ``(key, chunk)``; only summaries are shuffled by key,
 and they are joined back on ``(key, chunk)``. With few rows a minute there are about
-as many summaries as rows, so these are merge joins: a broadcast would gather all
+as many summaries as rows, so this is a merge join: a broadcast would gather all
 summaries in the driver. The input is written once with a reliable
 ``checkpoint()`` to the cluster's checkpoint folder, so the branches of the scan
 never re-run what produced it (parsing and validation included).
@@ -26,7 +25,7 @@ never re-run what produced it (parsing and validation included).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telegate import session
@@ -61,70 +60,53 @@ def assign_batches(
     by_chunk = Window.partitionBy(key).orderBy("_chunk")
     earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
 
-    # Level 1: each row's index in its key and whether it starts a run. Within a
-    # chunk from a window; across chunks from the rows before it and the last
-    # time of the previous chunk.
-    rows = rows.withColumn("_rn", F.row_number().over(in_chunk)).withColumn(
-        "_prev_t_local", F.lag("_t").over(in_chunk)
+    # Level 1, within a chunk: ``_start`` is the row that starts a row's run, null up to the
+    # first gap, and ``_starts`` counts the batches since that gap.
+    gap = (F.col("_t") - F.lag("_t").over(in_chunk)) >= F.lit(timeout_us)
+    rows = rows.withColumn("_rn", F.row_number().over(in_chunk)).withColumn("_gap", gap)
+    rows = rows.withColumn("_start", F.max(F.when(F.col("_gap"), F.col("_rn"))).over(running))
+    is_start = F.pmod(F.col("_rn") - F.col("_start"), F.lit(m)) == 0
+    rows = rows.withColumn("_starts", F.sum(is_start.cast("long")).over(running))
+
+    # Level 2, per key: the position in its run at which a chunk begins (``_enters``) and
+    # the batches before the chunk and before its first gap.
+    chunks = rows.groupBy(key, "_chunk").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_t").alias("_first_t"),
+        F.max("_t").alias("_last_t"),
+        F.count(F.when(F.col("_start").isNull(), 1)).alias("_head"),
+        F.max("_start").alias("_last_start"),
+        F.coalesce(F.max("_starts"), F.lit(0)).alias("_settled"),
     )
-    sizes = rows.groupBy(key, "_chunk").agg(
-        F.count(F.lit(1)).alias("_n"), F.max("_t").alias("_last_t")
+    chunks = chunks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).withColumn(
+        "_previous_t", F.lag("_last_t").over(by_chunk)
     )
-    carry1 = sizes.select(
-        key,
-        "_chunk",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_idx_offset"),
-        F.lag("_last_t").over(by_chunk).alias("_prev_chunk_t"),
-    )
-    rows = rows.join(carry1.hint("merge"), [key, "_chunk"], "left")
-    prev_t = F.coalesce(F.col("_prev_t_local"), F.col("_prev_chunk_t"))
-    rows = rows.withColumn("_idx", F.col("_idx_offset") + F.col("_rn")).withColumn(
-        "_new_run", prev_t.isNull() | ((F.col("_t") - prev_t) >= F.lit(timeout_us))
-    )
-
-    # Level 2: the run a row belongs to and the batch starts before it. Rows from
-    # the chunk's first new run on are settled within the chunk; the rows before
-    # it continue the run carried in, and their batch starts are counted by
-    # arithmetic on that run's first index.
-    start_idx = F.when(F.col("_new_run"), F.col("_idx"))
-    rows = rows.withColumn("_run_local", F.max(start_idx).over(running))
-    local_start = F.col("_run_local").isNotNull() & (
-        F.pmod(F.col("_idx") - F.col("_run_local"), F.lit(m)) == 0
-    )
-    summary = rows.groupBy(key, "_chunk").agg(
-        F.min(start_idx).alias("_first_run"),
-        F.max(start_idx).alias("_last_run"),
-        F.min("_idx").alias("_lo"),
-        F.max("_idx").alias("_hi"),
-        F.sum(local_start.cast("long")).alias("_local_starts"),
-    )
-    summary = summary.withColumn("_carry_run", F.max("_last_run").over(earlier))
-    carry, lo = F.col("_carry_run"), F.col("_lo")
-    hi_before = F.coalesce(F.col("_first_run") - 1, F.col("_hi"))
-    before = F.when(
-        carry.isNotNull() & (hi_before >= lo),
-        F.floor((hi_before - carry) / F.lit(m)) - F.floor((lo - 1 - carry) / F.lit(m)),
-    ).otherwise(F.lit(0))
-    summary = summary.withColumn("_chunk_starts", before + F.col("_local_starts"))
-    carry2 = summary.select(
-        key,
-        "_chunk",
-        "_carry_run",
-        F.coalesce(F.sum("_chunk_starts").over(earlier), F.lit(0)).alias("_starts_offset"),
-    )
-    rows = rows.join(carry2.hint("merge"), [key, "_chunk"], "left")
-    pos = F.col("_idx") - F.coalesce(F.col("_run_local"), F.col("_carry_run"))
-    rows = rows.withColumn("_pos", pos).withColumn(
-        "_is_start", (F.pmod(F.col("_pos"), F.lit(m)) == 0).cast("long")
-    )
-    rows = rows.withColumn("_starts_local", F.sum("_is_start").over(running))
+    new_run = F.col("_previous_t").isNull() | ((F.col("_first_t") - F.col("_previous_t")) >= F.lit(timeout_us))
+    chunks = chunks.withColumn("_new_run", F.when(new_run, F.lit(0)))
+    last_run = F.col("_offset") + F.coalesce(F.col("_last_start") - 1, F.col("_new_run"))
+    chunks = chunks.withColumn("_last_run", last_run)
+    enters = F.coalesce(F.col("_new_run"), F.col("_offset") - F.max("_last_run").over(earlier))
+    chunks = chunks.withColumn("_enters", enters)
+    in_head = _starts_between(F.col("_enters"), F.col("_enters") + F.col("_head") - 1, m)
+    chunks = chunks.withColumn("_in_head", in_head)
+    before = F.coalesce(F.sum(F.col("_in_head") + F.col("_settled")).over(earlier), F.lit(0))
+    carry = chunks.select(key, "_chunk", "_enters", "_in_head", before.alias("_before"))
+
+    rows = rows.join(carry.hint("merge"), [key, "_chunk"], "left")
+    pos = F.coalesce(F.col("_rn") - F.col("_start"), F.col("_enters") + F.col("_rn") - 1)
+    since = F.coalesce(F.col("_in_head") + F.col("_starts"), _starts_between(F.col("_enters"), pos, m))
     return rows.select(
         *df.columns,
-        (F.col("_starts_offset") + F.col("_starts_local")).cast("int").alias("batch_index"),
-        F.pmod(F.col("_pos"), F.lit(m)).cast("int").alias("batch_pos"),
+        (F.col("_before") + since).cast("int").alias("batch_index"),
+        F.pmod(pos, F.lit(m)).cast("int").alias("batch_pos"),
     )
 
 
+def _starts_between(first: Column, last: Column, max_size: int) -> Column:
+    """How many batches start at the positions ``first`` to ``last`` of a run."""
+    return F.floor(last / F.lit(max_size)) - F.floor((first - 1) / F.lit(max_size))
+
+
 def collect_batches(
     df: DataFrame,
     key: str = "device_id",

@@ -100,6 +100,11 @@ def test_batch_lists_are_built_without_gathering_chunks_in_the_driver(spark):
     assert "Broadcast" not in flat._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_meet_what_came_before_their_chunk_in_one_join(spark):
+    assigned = batching.assign_batches(_readings_without_neighbours(spark))
+    assert assigned._jdf.queryExecution().sparkPlan().toString().count("SortMergeJoin") == 1
+
+
 def test_flatten_returns_every_clean_row_once(spark, sf001):
     flat = jobs.flatten_batches(spark, sf001)
     clean = gate_reports.route_clean(spark, sf001)
