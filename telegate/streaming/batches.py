@@ -74,8 +74,11 @@ def collect_micro_batch(
     last = F.max(F.unix_micros(WHEN)).over(whole)
     idle = last + int(timeout_seconds * 1_000_000) <= horizon
     closed = F.coalesce((last < horizon) & ((F.count("*").over(whole) == max_size) | idle), F.lit(False))
-    cut = assign_batches(pool, key, WHEN, max_size=max_size, timeout_seconds=timeout_seconds, stored=True)
-    cut = cut.withColumn("closed", closed).persist()
+    numbered = assign_batches(pool, key, WHEN, max_size=max_size, timeout_seconds=timeout_seconds, stored=True).persist()
+    # An open batch lies within ``max_size`` timeouts of the horizon, so only rows from there on are gathered by batch.
+    recent = F.coalesce(F.unix_micros(WHEN) > horizon - int(max_size * timeout_seconds * 1_000_000), F.lit(True))
+    latest = numbered.where(recent).withColumn("closed", closed).persist()
+    cut = numbered.where(~recent).withColumn("closed", F.lit(True)).unionByName(latest)
     try:
         before = state.where(F.col("kind") == SEQUENCE).select(F.col(key).alias("_key"), "n")
         number = (F.col("batch_index") + F.coalesce("n", F.lit(0))).cast("int")
@@ -91,7 +94,7 @@ def collect_micro_batch(
         )
         publish(kept.select(_state_schema(schema).fieldNames()), f"{location}/state/{BATCH_COLUMN}={batch_id}")
     finally:
-        for frame in (cut, pool, progress):
+        for frame in (latest, numbered, pool, progress):
             frame.unpersist()
     for name in folder_names(spark, f"{location}/state"):
         if name.startswith(BATCH_COLUMN) and int(name.partition("=")[2]) < batch_id - 1:
